@@ -1,4 +1,4 @@
-"""The model families: their settings, their search spaces, and their fits with Spark ML.
+"""The model families: their settings, their search spaces, and their fits.
 
 Repeaters are rare, so every family weighs the two labels equally in total.
 """
@@ -9,16 +9,23 @@ import logging
 import math
 import random
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import functions as F
 
 from secondcart.config import PERSON, SEED
-from secondcart.modeling.models import ChanceModel, LinearModel, PropensityModel, TreeModel
+from secondcart.modeling.models import (
+    BoostedModel,
+    ChanceModel,
+    ForestModel,
+    LinearModel,
+    PropensityModel,
+)
+from secondcart.modeling.sweep import LogisticSweep, Subset
 from secondcart.modeling.training_set import TrainingSet
 from secondcart.operators.sampling import uniform
-from secondcart.sources.scratch import enable_checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +42,6 @@ class Learner(ABC):
     def fit(self, training: TrainingSet) -> PropensityModel:
         """Fit a model. Rows that offer nothing to learn give one that scores everyone 0.5."""
         if training.balance.has_both and training.preparation.column_owners:
-            enable_checkpoints(training.rows.sparkSession)
             return self._fit(training)
         logger.warning("%s has no inputs or only one label to learn from", self.name)
         return LinearModel.undecided(training.preparation)
@@ -80,17 +86,10 @@ class Logistic(Learner):
         return Logistic(_log_uniform(generator, 0.001, 100), generator.choice(PENALTIES))
 
     def _fit(self, training: TrainingSet) -> LinearModel:
-        # Spark ML averages the loss over the weights, which add up to the number of rows.
-        fitted = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (self.c * training.balance.n_rows),
-            elasticNetParam=float(self.penalty == "l1"),
-            standardization=False,
-            maxIter=2000,
-            tol=1e-8,
-        ).fit(training.design())
-        coefficients = fitted.coefficients.toArray().tolist()
-        return LinearModel(training.preparation, coefficients, fitted.intercept)
+        everything = Subset(F.lit(True), training.preparation)
+        sweep = LogisticSweep(training.rows, [everything], [training.balance], [astuple(self)])
+        *coefficients, intercept = sweep.fit().ravel().tolist()
+        return LinearModel(training.preparation, coefficients, intercept)
 
 
 @dataclass(frozen=True)
@@ -111,7 +110,7 @@ class Forest(Learner):
             min_leaf_rows=generator.randint(10, 59),
         )
 
-    def _fit(self, training: TrainingSet) -> TreeModel:
+    def _fit(self, training: TrainingSet) -> ForestModel:
         forest = RandomForestClassifier(
             weightCol="weight",
             numTrees=self.n_trees,
@@ -121,8 +120,7 @@ class Forest(Learner):
             cacheNodeIds=True,
             seed=self.seed,
         )
-        # The copy leaves behind the training summary, which would ship the session to every task.
-        return TreeModel(training.preparation, forest.fit(training.design()).copy())
+        return ForestModel(training.preparation, forest.fit(training.design()))
 
 
 @dataclass(frozen=True)
@@ -149,7 +147,7 @@ class Boosting(Learner):
             min_leaf_rows=generator.randint(20, 79),
         )
 
-    def _fit(self, training: TrainingSet) -> TreeModel:
+    def _fit(self, training: TrainingSet) -> BoostedModel:
         booster = GBTClassifier(
             weightCol="weight",
             maxIter=self.max_trees,
@@ -163,7 +161,7 @@ class Boosting(Learner):
             booster.setValidationIndicatorCol("held_out")
         held_out = uniform(self.seed, PERSON) < self.stopping_share
         design = training.design().withColumn("held_out", held_out)
-        return TreeModel(training.preparation, booster.fit(design))
+        return BoostedModel(training.preparation, booster.fit(design))
 
 
 def _log_uniform(generator: random.Random, low: float, high: float) -> float:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import asdict, dataclass
+from typing import Any, ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.util import MLReadable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.config import LABEL, PERSON, Features
+from secondcart.modeling import kernels
 from secondcart.modeling.preparation import Preparation, with_all_features
 from secondcart.operators.sampling import uniform
-
-ENSEMBLE_TYPES = {
-    kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)
-}
+from secondcart.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,10 @@ class LinearModel(PropensityModel):
 
 
 @dataclass(frozen=True)
-class TreeModel(PropensityModel):
-    """A random forest or gradient-boosted trees from Spark ML."""
+class TreeModel(PropensityModel, ABC):
+    """An ensemble of trees from Spark ML."""
 
+    ensemble_type: ClassVar[type[MLReadable]]
     ensemble: GBTClassificationModel | RandomForestClassificationModel
 
     def importances(self) -> dict[str, float]:
@@ -96,11 +98,17 @@ class TreeModel(PropensityModel):
 
     def save(self, folder: str) -> dict[str, Any]:
         self.ensemble.save(f"{folder}/trees")
-        return {"ensemble_type": type(self.ensemble).__name__}
+        return {}
 
     @classmethod
     def load(cls, preparation: Preparation, state: Mapping[str, Any], folder: str) -> TreeModel:
-        return cls(preparation, ENSEMBLE_TYPES[state["ensemble_type"]].load(f"{folder}/trees"))
+        return cls(preparation, cls.ensemble_type.load(f"{folder}/trees"))
+
+
+class BoostedModel(TreeModel):
+    """Gradient-boosted trees."""
+
+    ensemble_type = GBTClassificationModel
 
     def _score(self, rows: DataFrame) -> DataFrame:
         vector = array_to_vector(self.preparation.columns())
@@ -109,6 +117,45 @@ class TreeModel(PropensityModel):
         return predicted.select("row.*", vector_to_array("probability")[1].alias("score"))
 
 
+class ForestModel(TreeModel):
+    """A random forest.
+
+    Spark ML walks hundreds of trees of linked objects for every row. Sending a whole Arrow batch
+    down one flat tree at a time gives the same scores about ten times faster.
+    """
+
+    ensemble_type = RandomForestClassificationModel
+
+    def _score(self, rows: DataFrame) -> DataFrame:
+        spark, width = rows.sparkSession, len(self.preparation.column_owners)
+        preparation, trees = asdict(self.preparation), self._flat_trees(spark)
+
+        @F.arrow_udf("double")
+        def vote(inputs: pa.Array) -> pa.Array:
+            return kernels.forest_scores(preparation, width, trees, inputs)
+
+        return rows.withColumn("score", vote(F.struct(*self.preparation.raw_columns())))
+
+    def _flat_trees(self, spark: SparkSession) -> list[dict[str, np.ndarray]]:
+        """The trees as arrays, from the table of nodes that Spark ML saves a forest as."""
+        folder = scratch_path(spark, "forest")
+        self.save(folder)
+        nodes = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*")
+        table = nodes.selectExpr(
+            "treeID AS tree",
+            "id",
+            "bigint(greatest(split.featureIndex, 0)) AS column",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "bigint(if(leftChild < 0, id, leftChild)) AS left",
+            "bigint(if(rightChild < 0, id, rightChild)) AS right",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS p",
+        ).toArrow()
+        return [
+            {name: values.to_numpy() for name, values in tree.items()}
+            for _, tree in table.to_pandas().sort_values("id").groupby("tree")
+        ]
+
+
 @dataclass(frozen=True)
 class ChanceModel(PropensityModel):
     """The floor that a real model must beat: 1 at random, at the training base rate, else 0."""
@@ -128,4 +175,6 @@ class ChanceModel(PropensityModel):
         return rows.withColumn("score", drawn.cast("double"))
 
 
-MODEL_TYPES = {kind.__name__: kind for kind in (LinearModel, TreeModel, ChanceModel)}
+MODEL_TYPES = {
+    kind.__name__: kind for kind in (LinearModel, ForestModel, BoostedModel, ChanceModel)
+}

@@ -124,6 +124,11 @@ class Preparation:
             [slots for slots in self.categorical if slots.name in features.categorical],
         )
 
+    def raw_columns(self) -> list[Column]:
+        """The inputs as they are, but as doubles and text."""
+        numbers = [F.col(scale.name).cast("double").alias(scale.name) for scale in self.numeric]
+        return numbers + [F.col(c.name).cast("string").alias(c.name) for c in self.categorical]
+
     def columns(self) -> Column:
         """A row's model columns as one array."""
         numbers = F.array(*[scale.standardised() for scale in self.numeric]).cast("array<double>")

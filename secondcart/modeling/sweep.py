@@ -1,95 +1,120 @@
-"""Many logistic regressions over shared rows, fitted in shared passes.
+"""Logistic regressions by Newton's method, any number of them in shared passes over the rows.
 
 A search or an elimination needs hundreds of fits that differ only in rows, columns and penalty.
-One by one, each would pass over the data dozens of times. Here a single Spark job sums the loss,
-gradient and curvature of all of them, and about ten Newton steps finish the lot. Only those sums,
+Spark ML would pass over the data some fifty times for each. Here one Spark job sums the loss,
+gradient and curvature of all of them, and about five such jobs finish the lot. Only those sums,
 whose size depends on the number of columns, leave the executors.
-
-The rows are a *design*: an integer ``part`` (such as a fold), a ``label`` and an array ``x``.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from secondcart.config import LABEL
 from secondcart.evaluation.metrics import ranking_metrics
-from secondcart.modeling.learners import Logistic
+from secondcart.modeling import kernels
+from secondcart.modeling.preparation import Preparation
 from secondcart.modeling.training_set import Balance
+from secondcart.operators.vectors import sum_over_partitions
 
 logger = logging.getLogger(__name__)
 
 # A fit ends with a Newton step that moves the log odds by less than this, as a weighted RMS.
 TOLERANCE = 1e-3
 MAX_PASSES = 50
-MAX_COORDINATE_SWEEPS = 100
+MAX_COORDINATE_SWEEPS = 500
 
 
 @dataclass(frozen=True)
-class Problem:
-    """One regression: its settings, the parts it is fitted on, and their label balance."""
+class Subset:
+    """The rows that meet a condition, and the preparation that gives their model columns."""
 
-    learner: Logistic
-    parts: Collection[int]
-    balance: Balance
+    condition: Column
+    preparation: Preparation
 
 
 class LogisticSweep:
-    """Solves problems that share a cached design of ``n_parts`` parts and ``width`` columns."""
+    """Fits every setting on every subset of some stored rows, each with balanced label weights.
+
+    A setting is the weight ``c`` of the loss, and the penalty, ``l1`` or ``l2``.
+    """
 
     def __init__(
-        self, design: DataFrame, n_parts: int, width: int, problems: Sequence[Problem]
+        self,
+        rows: DataFrame,
+        subsets: Sequence[Subset],
+        balances: Sequence[Balance],
+        settings: Sequence[tuple[float, str]],
     ) -> None:
-        self._design = design
-        self._sparse = np.array([problem.learner.penalty == "l1" for problem in problems])
-        self._mass = np.array([problem.learner.c * problem.balance.n_rows for problem in problems])
-        self._row_weights = np.zeros((len(problems), n_parts, 2))
-        for weights, problem in zip(self._row_weights, problems):
-            weights[list(problem.parts)] = problem.learner.c * np.array(problem.balance.weights)
-        # The last point measured, with the intercept in the last place, and the loss's shape there.
-        self._anchor = np.zeros((len(problems), width + 1))
+        self._rows, self._preparations = _task_inputs(rows, subsets)
+        self._grid = (len(subsets), len(settings))
+        self._subset, setting = np.indices(self._grid).reshape(2, -1)
+        c = np.array([c for c, _ in settings])[setting]
+        self._sparse = np.array([penalty == "l1" for _, penalty in settings])[setting]
+        self._label_weights = c[:, None] * np.array([b.weights for b in balances])[self._subset]
+        self._mass = c * np.array([b.n_rows for b in balances])[self._subset]
+
+        # Per problem: the last point measured, intercept last, and the shape of the loss there.
+        size = 1 + max(len(subset.preparation.column_owners) for subset in subsets)
+        self._anchor = np.zeros((len(c), size))
         self._gradient = np.zeros_like(self._anchor)
-        self._curvature = np.tile(np.eye(width + 1), (len(problems), 1, 1))
+        self._curvature = np.tile(np.eye(size), (len(c), 1, 1))
 
-    def fit(self, allowed: np.ndarray | None = None) -> np.ndarray:
-        """One row per problem: its coefficients, then its intercept.
+    def fit(self, allowed: np.ndarray | bool = True) -> np.ndarray:
+        """By subset and setting: the coefficients, then the intercept.
 
-        ``allowed`` says per problem which columns it may use. A later call starts from what the
-        earlier ones measured, so refitting with a few columns less takes a pass or two.
+        ``allowed`` says in the same layout which columns may be used. A later call starts from
+        what earlier ones measured, so refitting with a few columns less takes a pass or two.
         """
-        if allowed is None:
-            allowed = np.ones_like(self._anchor[:, :-1], dtype=bool)
-        pending = np.arange(len(self._anchor))
+        width = self._anchor.shape[1] - 1
+        allowed = np.broadcast_to(allowed, (*self._grid, width)).reshape(-1, width)
+        pending = np.arange(len(allowed))
         lowest = np.full(len(pending), np.inf)
         solution = self._newton_point(pending, allowed)
         for _ in range(MAX_PASSES):
             tried = solution[pending]
-            loss, gradient, curvature = _measure(self._design, self._row_weights[pending], tried)
+            loss, gradient, curvature = self._measure(pending, tried)
             objective = loss + self._penalty(pending, tried)
             better = objective <= lowest[pending]
-            improved, overshot = pending[better], pending[~better]
+            moved, overshot = pending[better], pending[~better]
 
-            lowest[improved], self._anchor[improved] = objective[better], tried[better]
-            self._gradient[improved], self._curvature[improved] = gradient[better], curvature[better]
-            solution[improved] = self._newton_point(improved, allowed[improved])
+            lowest[moved], self._anchor[moved] = objective[better], tried[better]
+            self._gradient[moved], self._curvature[moved] = gradient[better], curvature[better]
+            solution[moved] = self._newton_point(moved, allowed[moved])
             solution[overshot] = (solution[overshot] + self._anchor[overshot]) / 2
 
             step = (solution - self._anchor)[pending]
             movement = np.einsum("ki,kij,kj->k", step, self._curvature[pending], step)
             pending = pending[movement > TOLERANCE**2 * self._mass[pending]]
             if not pending.size:
-                return solution
-        logger.warning("%d regressions did not settle in %d passes", pending.size, MAX_PASSES)
-        solution[pending] = self._anchor[pending]
-        return solution
+                break
+        else:
+            logger.warning("%d regressions did not settle in %d passes", pending.size, MAX_PASSES)
+            solution[pending] = self._anchor[pending]
+        return solution.reshape(*self._grid, -1)
+
+    def _measure(self, problems: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One pass over the rows: the loss, its gradient and its curvature at each point."""
+        add_up = functools.partial(
+            kernels.log_loss_sums,
+            self._preparations,
+            self._subset[problems],
+            self._label_weights[problems],
+            points,
+        )
+        n_points, size = points.shape
+        above, below = np.triu_indices(size)
+        sums = sum_over_partitions(self._rows, add_up, (n_points, 1 + size + len(above)))
+        curvature = np.empty((n_points, size, size))
+        curvature[:, above, below] = curvature[:, below, above] = sums[:, size + 1 :]
+        return sums[:, 0], sums[:, 1 : size + 1], curvature
 
     def _penalty(self, problems: np.ndarray, points: np.ndarray) -> np.ndarray:
         sizes = np.abs(points[:, :-1])
@@ -110,79 +135,40 @@ class LogisticSweep:
         slopes = np.linalg.solve(square + np.eye(square.shape[1]), linear[..., None])[..., 0]
         sparse = self._sparse[problems]
         start = (anchor[:, :-1] * allowed)[sparse]
-        slopes[sparse] = _lasso(square[sparse], linear[sparse], start)
+        negligible = (TOLERANCE / 1000) ** 2 * self._mass[problems][sparse]
+        slopes[sparse] = _lasso(square[sparse], linear[sparse], start, negligible)
         intercept = pull[:, -1:] / own - (centre * slopes).sum(axis=1, keepdims=True)
         return np.hstack([slopes, intercept])
 
 
-def held_out_aucs(design: DataFrame, solutions: np.ndarray, parts: Sequence[int]) -> np.ndarray:
-    """The exact AUC of each solution on its entry of ``parts``; NaN where that lacks a label."""
-    judged_on = np.asarray(parts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, label = batch["part"].to_numpy(), batch["label"].to_numpy()
-            x = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
-            for value in np.unique(part):
-                rows, models = part == value, np.flatnonzero(judged_on == value)
-                yield pa.record_batch(
-                    {
-                        "model": np.repeat(models, rows.sum()),
-                        "label": np.tile(label[rows], len(models)),
-                        "score": (solutions[models, :-1] @ x[rows].T).ravel(),
-                    }
-                )
-
-    scored = design.mapInArrow(score, "model long, label int, score double")
-    aucs = np.full(len(solutions), np.nan)
-    for model, auc in ranking_metrics(scored, ["model"]).select("model", "auc").collect():
-        aucs[model] = auc
+def held_out_aucs(rows: DataFrame, subsets: Sequence[Subset], solutions: np.ndarray) -> np.ndarray:
+    """The exact AUC, on each subset, of each of its solutions; NaN where it lacks a label."""
+    inputs, preparations = _task_inputs(rows, subsets)
+    score = functools.partial(kernels.linear_scores, preparations, solutions[..., :-1])
+    scored = inputs.mapInArrow(score, "subset long, model long, label int, score double")
+    aucs = np.full(solutions.shape[:2], np.nan)
+    measured = ranking_metrics(scored, ["subset", "model"]).select("subset", "model", "auc")
+    for subset, model, auc in measured.collect():
+        aucs[subset, model] = auc
     return aucs
 
 
-def _measure(
-    design: DataFrame, row_weights: np.ndarray, points: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass over the design: the weighted log loss, its gradient and curvature at each point."""
-    n_points, size = points.shape
-    upper = np.triu_indices(size)
-    length = 1 + size + len(upper[0])
-
-    # Defined here and using only NumPy and Arrow, so executors need not have this package.
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_points, length))
-        for batch in batches:
-            part, label = batch["part"].to_numpy(), batch["label"].to_numpy()
-            columns = batch["x"].flatten().to_numpy().reshape(len(batch), -1)
-            for value in np.unique(part):
-                users = np.flatnonzero(row_weights[:, value].any(axis=1))
-                y = label[part == value]
-                x = np.column_stack([columns[part == value], np.ones(len(y))])
-                weight, log_odds = row_weights[users, value][:, y], points[users] @ x.T
-                softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-                chance = np.exp(log_odds - softplus)
-                sums[users, 0] += (weight * (softplus - y * log_odds)).sum(axis=1)
-                sums[users, 1 : size + 1] += (weight * (chance - y)) @ x
-                for user, spread in zip(users, np.sqrt(weight * chance * (1 - chance))):
-                    scaled = x * spread[:, None]
-                    sums[user, size + 1 :] += (scaled.T @ scaled)[upper]
-        seen = np.flatnonzero(sums.any(axis=1))
-        if seen.size:
-            yield pa.record_batch({"point": seen, "sums": list(sums[seen])})
-
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-    partial_sums = design.mapInArrow(add_up, "point long, sums array<double>")
-    sums = np.zeros((n_points, length))
-    for point, values in partial_sums.groupBy("point").agg(total).collect():
-        sums[point] = values
-    curvature = np.empty((n_points, size, size))
-    curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = sums[:, size + 1 :]
-    return sums[:, 0], sums[:, 1 : size + 1], curvature
-
-
-def _lasso(square: np.ndarray, linear: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _task_inputs(rows: DataFrame, subsets: Sequence[Subset]) -> tuple[DataFrame, list[dict]]:
+    """Each row travels once, raw and with its memberships, however many subsets hold it."""
+    inputs = rows.select(
+        F.col(LABEL).alias("label"),
+        *subsets[0].preparation.raw_columns(),
+        *[subset.condition.alias(f"in_{i}") for i, subset in enumerate(subsets)],
+    )
+    return inputs, [asdict(subset.preparation) for subset in subsets]
+
+
+def _lasso(
+    square: np.ndarray, linear: np.ndarray, start: np.ndarray, negligible: np.ndarray
+) -> np.ndarray:
     """Minimise w'Aw / 2 - b'w + |w| for a stack of small problems, by coordinate descent.
 
+    It stops once a sweep's step s has a ``negligible`` s'As.
     See Friedman, Hastie and Tibshirani (2010), Journal of Statistical Software 33(1).
     """
     slopes = start.copy()
@@ -192,7 +178,8 @@ def _lasso(square: np.ndarray, linear: np.ndarray, start: np.ndarray) -> np.ndar
         for j in range(slopes.shape[1]):
             others = np.einsum("ki,ki->k", square[:, j], slopes) - diagonal[:, j] * slopes[:, j]
             free = linear[:, j] - others
-            slopes[:, j] = (free - np.clip(free, -1, 1)) / diagonal[:, j]
-        if np.allclose(slopes, before, rtol=0, atol=1e-6):
+            slopes[:, j] = (free - free.clip(-1, 1)) / diagonal[:, j]
+        step = slopes - before
+        if (np.einsum("ki,kij,kj->k", step, square, step) <= negligible).all():
             break
     return slopes

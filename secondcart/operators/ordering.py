@@ -1,14 +1,14 @@
 """Exact ranks and running sums for groups too large for one task.
 
-A window sends a whole group to a single task. Here the sort order is first cut into slices of
-similar size, at boundaries taken from a sample. Each slice is summed on its own, and a small
-table of slice totals supplies what came before it. The sample affects the balance only, never
-the result.
+A window sends a whole group to a single task. Here a sample first shows which groups are large,
+and those are cut along the sort order into slices of similar size. Each slice is summed on its
+own, and a small table of slice totals supplies what came before it. The sample affects the
+balance only, never the result.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from secondcart.functions.numbers import as_column, or_zero
 from secondcart.sources.scratch import materialize
 
-MIN_SLICE_ROWS = 20_000
-MAX_SLICES = 8192
+# A slice is half of one core's share of the rows, within these bounds.
+MIN_SLICE_ROWS = 50_000
+MAX_SLICE_ROWS = 2_000_000
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
-_KEY, _SLICE, _SPANNING = "_key", "_slice", "_spanning"
+_SLICE, _SPANNING = "_slice", "_spanning"
 
 
 def running_sums(
@@ -42,21 +44,25 @@ def running_sums(
     """
     rows = materialize(rows, "ordered")
     n_rows = rows.count()
+    within_slice = _window_columns([_SLICE, *groups], order, sums, lag)
     if n_rows <= MIN_SLICE_ROWS:
-        one_slice = rows.coalesce(1)
-        return one_slice.withColumns(_window_columns(groups or [F.lit(0)], order, sums, lag))
+        one_slice = rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
+        return one_slice.withColumns(within_slice).drop(_SLICE)
 
-    sliced = _with_slices(rows, n_rows, groups, order)
-    carried = F.broadcast(_carried_between_slices(sliced, sums, lag))
-    same_place = F.struct(_SPANNING, _SLICE) == F.col("_place")
+    terms = [as_column(term).alias(f"_term{i}") for i, term in enumerate(order)]
+    key = F.struct(*groups, *terms)
+    boundaries = _sample_boundaries(rows, n_rows, groups, key)
+    if not boundaries:
+        return rows.withColumn(_SLICE, F.lit(0)).withColumns(within_slice).drop(_SLICE)
 
-    within_slice = _window_columns([_SLICE, *groups], order, sums, lag)
+    sliced = _with_slices(rows, groups, key, boundaries)
+    carried = F.broadcast(_carried_between_slices(sliced, sums, lag))
     results = {name: F.col(name) + or_zero(f"_carried_{name}") for name in within_slice}
     if lag:
         results[f"previous_{lag}"] = F.coalesce(f"previous_{lag}", "_carried_previous")
     return (
         sliced.withColumns(within_slice)
-        .join(carried, same_place, "left")
+        .join(carried, F.struct(_SPANNING, _SLICE) == F.col("_place"), "left")
         .select(*rows.columns, *[column.alias(name) for name, column in results.items()])
     )
 
@@ -80,41 +86,50 @@ def quantile_bucket(rank: Column, size: Column, buckets: int = 10) -> Column:
     return F.greatest(ceiling, F.lit(1)).cast("int")
 
 
+def _sample_boundaries(
+    rows: DataFrame, n_rows: int, groups: Sequence[str], key: Column
+) -> list[str]:
+    """Keys, as JSON, that cut every group larger than a slice; ``MAX_SLICES`` bounds the sample."""
+    core_share = n_rows / rows.sparkSession.sparkContext.defaultParallelism
+    slice_rows = max(MIN_SLICE_ROWS, min(core_share / 2, MAX_SLICE_ROWS), n_rows / MAX_SLICES)
+    spacing = min(SAMPLES_PER_SLICE, int(slice_rows))
+    sample = rows.select(key.alias("key")).sample(spacing / slice_rows, seed=0).orderBy("key")
+    drawn = sample.select(F.to_json("key"), *[F.col("key")[name] for name in groups])
+    lines = drawn.take(2 * spacing * (1 + int(n_rows / slice_rows)))
+    return [
+        line[0]
+        for _, group in itertools.groupby(lines, key=lambda line: line[1:])
+        for line in list(group)[spacing::spacing]
+    ]
+
+
 def _with_slices(
-    rows: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[str | Column]
+    rows: DataFrame, groups: Sequence[str], key: Column, boundaries: Sequence[str]
 ) -> DataFrame:
-    """Add each row's slice, and its group if that group may reach into a neighbouring slice."""
-    group = F.struct(*groups or [F.lit(0).alias("everything")])
-    terms = [as_column(term).alias(f"term{i}") for i, term in enumerate(order)]
-    keyed = rows.withColumns({_KEY: F.struct(group.alias("group"), *terms), _SLICE: F.lit(0)})
-    boundaries, n_boundaries = _boundaries(keyed, n_rows)
+    """Add each row's slice, and its group if that group may reach into a neighbouring slice.
 
-    # A binary search, one projection per step, for the number of boundaries at or below the key.
-    key, passed = F.col(_KEY), F.col(_SLICE)
-    for bit in reversed(range(n_boundaries.bit_length())):
-        reached = F.get(boundaries, passed + (2**bit - 1)) <= key
-        keyed = keyed.withColumn(_SLICE, passed + F.when(reached, 2**bit).otherwise(0))
-
-    # Only a group that owns a boundary can span slices: at most two groups per slice.
-    spans = key["group"].isin(*[F.get(boundaries, at)["group"] for at in (passed - 1, passed)])
-    return keyed.withColumn(_SPANNING, F.when(spans, key["group"])).drop(_KEY)
+    The boundaries are a constant of the plan, so a retried task slices as the first attempt did.
+    """
+    key_type = rows.select(key).dtypes[0][1]
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(boundaries)}]"), f"array<{key_type}>"))
+    searching = rows.withColumns({"_key": key.cast(key_type), "_cuts": cuts, _SLICE: F.lit(0)})
 
+    # A binary search, one projection per step, for the number of boundaries at or below the key.
+    for stride in (2**bit for bit in reversed(range(len(boundaries).bit_length()))):
+        step = f"{_SLICE} + if(get(_cuts, {_SLICE} + {stride - 1}) <= _key, {stride}, 0)"
+        searching = searching.withColumn(_SLICE, F.expr(step))
 
-def _boundaries(keyed: DataFrame, n_rows: int) -> tuple[Column, int]:
-    """A sorted array of keys that cut the rows about evenly, and its length.
+    def group_of(record: str) -> Column:
+        return F.struct(F.lit(0).alias("_any"), *[F.expr(record)[n].alias(n) for n in groups])
 
-    The array is a constant, and so the same for every task, also for one that is retried.
-    """
-    n_samples = SAMPLES_PER_SLICE * min(MAX_SLICES, math.ceil(n_rows / MIN_SLICE_ROWS))
-    sample = keyed.select(_KEY).sample(min(1.0, n_samples / n_rows), seed=0)
-    ordered = sample.orderBy(_KEY).select(F.to_json(_KEY)).take(2 * n_samples)
-    spaced = [text for (text,) in ordered[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
-    array_type = f"array<{keyed.schema[_KEY].dataType.simpleString()}>"
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(spaced)}]"), array_type)), len(spaced)
+    # Only a group that owns a boundary can span slices: at most two groups per slice.
+    neighbours = [group_of(f"get(_cuts, {_SLICE} - {back})") for back in (0, 1)]
+    spanning = F.when(group_of("_key").isin(*neighbours), group_of("_key"))
+    return searching.select(*rows.columns, _SLICE, spanning.alias(_SPANNING))
 
 
 def _window_columns(
-    partition: Sequence[str | Column],
+    partition: Sequence[str],
     order: Sequence[str | Column],
     sums: Mapping[str, Column],
     lag: str | None,

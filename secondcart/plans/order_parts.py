@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.config import ANALYSIS_RULES, RuleSet
-from secondcart.functions.numbers import MONEY, flag, money_sum
+from secondcart.functions.numbers import MONEY, flag, money_sum, ratio
 from secondcart.operators.grouping import most_frequent
 from secondcart.operators.joins import broadcast_if_small
 from secondcart.sources.tables import ShopTables
 
+# Order features that are the mean, over the items, of a product attribute.
+LISTING_MEANS = {
+    "avg_photos_qty": "product_photos_qty",
+    "avg_description_len": "product_description_lenght",
+    "avg_product_weight_g": "product_weight_g",
+    "avg_product_volume_cm3": "volume",
+}
+
 
 def item_totals(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
     """Size, price, freight, value and sellers. ``n_items`` is the highest line number."""
@@ -33,30 +41,59 @@ def item_totals(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFram
     )
 
 
-def top_categories(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
-    """The category with the highest spend, in English where known; ties go to the last name."""
-    translation = broadcast_if_small(tables["category_translation"])
+def product_summaries(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
+    """What was bought: the top category, category variety, and the items' mean listing and size.
+
+    The top category has the highest spend, under its English name where known; ties go to the last
+    name. Variety counts the original names.
+    """
+    volume = (
+        F.col("product_length_cm").cast("double")
+        * F.col("product_height_cm")
+        * F.col("product_width_cm")
+    )
+    english = F.coalesce("product_category_name_english", "product_category_name")
     catalog = (
         tables["products"]
-        .join(translation, "product_category_name", "left")
-        .select(
-            "product_id",
-            F.coalesce("product_category_name_english", "product_category_name").alias("category"),
+        .join(broadcast_if_small(tables["category_translation"]), "product_category_name", "left")
+        .withColumns({"category": english, "volume": volume})
+    )
+    tallies = {"spend": F.sum("price")}
+    for name, source in LISTING_MEANS.items():
+        tallies |= {f"{name}_sum": F.sum(source), f"{name}_count": F.count(source)}
+    per_original = (
+        tables["order_items"]
+        .join(catalog, "product_id", "left")
+        .groupBy("order_id", "category", "product_category_name")
+        .agg(*[tally.alias(name) for name, tally in tallies.items()])
+    )
+    # An order now has at most one row per category, and one shuffle serves both further steps.
+    per_category = (
+        per_original.repartition("order_id")
+        .groupBy("order_id", "category")
+        .agg(
+            F.count("product_category_name").alias("n_originals"),
+            money_sum("spend", rules.zero_empty_sums).alias("spend"),
+            *[F.sum(name).alias(name) for name in tallies if name != "spend"],
         )
     )
-    items = tables["order_items"].join(catalog, "product_id", "left")
-    if rules.skip_uncategorised:
-        items = items.where(F.col("category").isNotNull())
     # Null sorts lowest in a struct, so an unpriced or unnamed category loses.
-    best = F.max(F.struct("spend", "category"))
-    return (
-        items.groupBy("order_id", "category")
-        .agg(money_sum("price", rules.zero_empty_sums).alias("spend"))
-        .groupBy("order_id")
-        .agg(best["category"].alias("top_category"), best["spend"].alias("category_value"))
+    competes = F.col("category").isNotNull() if rules.skip_uncategorised else F.lit(True)
+    best = F.max(F.when(competes, F.struct("spend", "category")))
+    return per_category.groupBy("order_id").agg(
+        best["category"].alias("top_category"),
+        best["spend"].alias("category_value"),
+        F.sum("n_originals").alias("n_categories"),
+        *[ratio(F.sum(f"{n}_sum"), F.sum(f"{n}_count")).alias(n) for n in LISTING_MEANS],
     )
 
 
+def top_categories(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
+    """The top category and the spend on it, for orders with an item that competes."""
+    tops = product_summaries(tables, rules).select("order_id", "top_category", "category_value")
+    return tops.where(F.col("top_category").isNotNull()) if rules.skip_uncategorised else tops
+
+
 def payment_summaries(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
     """Total, installments and mix. The main type is that of the largest single payment."""
     largest = F.max(F.struct("payment_value", "payment_sequential", "payment_type"))
@@ -82,27 +119,6 @@ def review_scores(tables: ShopTables) -> DataFrame:
     )
 
 
-def product_profiles(tables: ShopTables) -> DataFrame:
-    """Category variety, and the mean listing quality, weight and volume of the items."""
-    volume = (
-        F.col("product_length_cm").cast("double")
-        * F.col("product_height_cm")
-        * F.col("product_width_cm")
-    )
-    return (
-        tables["order_items"]
-        .join(tables["products"].withColumn("volume", volume), "product_id", "left")
-        .groupBy("order_id")
-        .agg(
-            F.count_distinct("product_category_name").alias("n_categories"),
-            F.avg("product_photos_qty").alias("avg_photos_qty"),
-            F.avg("product_description_lenght").alias("avg_description_len"),
-            F.avg("product_weight_g").alias("avg_product_weight_g"),
-            F.avg("volume").alias("avg_product_volume_cm3"),
-        )
-    )
-
-
 def main_seller_states(tables: ShopTables) -> DataFrame:
     """The state that ships most of the items; ties go to the first code."""
     items = tables["order_items"].join(tables["sellers"], "seller_id")

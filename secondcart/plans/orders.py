@@ -133,22 +133,16 @@ def with_enrichment(
         with_distance(orders, tables),
         "order_id",
         order_parts.item_totals(tables, rules),
-        order_parts.top_categories(tables, rules),
+        order_parts.product_summaries(tables, rules),
         order_parts.payment_summaries(tables, rules),
         order_parts.review_scores(tables),
     ).withColumns(delivery_columns(rules))
 
 
 def with_checkout_features(orders: DataFrame, tables: ShopTables) -> DataFrame:
-    """Add what is known at checkout to orders that carry their item totals and payments."""
+    """Add what is known at checkout to orders with their item, product and payment summaries."""
     purchased = F.col(PURCHASED)
-    profiled = attach(
-        orders,
-        "order_id",
-        order_parts.product_profiles(tables),
-        order_parts.main_seller_states(tables),
-    )
-    return profiled.withColumns(
+    return attach(orders, "order_id", order_parts.main_seller_states(tables)).withColumns(
         {
             "freight_ratio": ratio("freight_value", "order_value"),
             "avg_item_price": ratio("price", "n_items"),
@@ -170,6 +164,11 @@ def enriched_orders(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> Data
 
 def checkout_features(tables: ShopTables) -> DataFrame:
     """One row per valid order with the sixteen features known at the moment of purchase."""
-    orders = with_item_totals(sales(tables), tables)
-    orders = attach(orders, "order_id", order_parts.payment_summaries(tables))
+    orders = attach(
+        sales(tables),
+        "order_id",
+        order_parts.item_totals(tables),
+        order_parts.product_summaries(tables),
+        order_parts.payment_summaries(tables),
+    )
     return with_checkout_features(orders, tables).select("order_id", *CHECKOUT_FEATURES)

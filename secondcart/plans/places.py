@@ -50,7 +50,8 @@ def with_distance(orders: DataFrame, tables: ShopTables) -> DataFrame:
     )
     measured = F.sum(F.when(F.col("km").isNotNull(), F.col("count")))
     # The join leaves the rows partitioned by order, so regrouping them needs no new shuffle.
-    return legs.groupBy("order_id", *orders.drop("order_id").columns).agg(
+    return legs.groupBy("order_id").agg(
+        *[F.any_value(name).alias(name) for name in orders.columns if name != "order_id"],
         measured.alias("n_measured"),
         ratio(F.sum(F.col("km") * F.col("count")), measured).alias("distance_km"),
     )

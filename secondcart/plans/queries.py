@@ -47,7 +47,7 @@ def order_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each basket: variety, listing quality, weight, volume and main seller state."""
     tables = ShopTables.at(spark, data_dir)
-    profiles = order_parts.product_profiles(tables)
+    profiles = order_parts.product_summaries(tables).drop("top_category", "category_value")
     return attach(profiles, "order_id", order_parts.main_seller_states(tables))
 
 

@@ -1,16 +1,16 @@
 WITH points AS (
-    SELECT * FROM padded_zip_lookup
-    QUALIFY row_number() OVER (PARTITION BY zip ORDER BY length(spelling) DESC) = 1
+    SELECT zip, cos(phi) * cos(theta) AS x, cos(phi) * sin(theta) AS y, sin(phi) AS z
+    FROM padded_zip_lookup
+    QUALIFY row_number() OVER (PARTITION BY zip ORDER BY length(spelling) DESC) = 1 AND has_point
 ),
-chords AS (
-    -- The straight line between two points on the unit sphere.
+arcs AS (
+    -- The angle between two unit vectors, from the lengths of their difference and their sum.
     SELECT
         order_id,
-        sqrt(
-            pow(cos(a.phi) * cos(a.theta) - cos(b.phi) * cos(b.theta), 2)
-            + pow(cos(a.phi) * sin(a.theta) - cos(b.phi) * sin(b.theta), 2)
-            + pow(sin(a.phi) - sin(b.phi), 2)
-        ) AS chord
+        2 * atan2(
+            sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2) + pow(a.z - b.z, 2)),
+            sqrt(pow(a.x + b.x, 2) + pow(a.y + b.y, 2) + pow(a.z + b.z, 2))
+        ) AS angle
     FROM order_items
     JOIN shop_orders USING (order_id)
     JOIN shop_customers USING (customer_id)
@@ -19,8 +19,7 @@ chords AS (
         ON a.zip = repeat('0', 5 - length(seller_zip_code_prefix)) || seller_zip_code_prefix
     JOIN points b
         ON b.zip = repeat('0', 5 - length(customer_zip_code_prefix)) || customer_zip_code_prefix
-    WHERE a.has_point AND b.has_point
 )
-SELECT order_id, count(*) AS n_measured, avg(2 * 6371 * asin(least(1, chord / 2))) AS distance_km
-FROM chords
+SELECT order_id, count(*) AS n_measured, avg(6371 * angle) AS distance_km
+FROM arcs
 GROUP BY order_id

@@ -1,4 +1,4 @@
-"""The full reload of a CSV delivery into typed stored tables."""
+"""Entry points for a delivery of CSV extracts."""
 
 from __future__ import annotations
 
