@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.sources.schemas import TABLES
 
@@ -60,6 +62,26 @@ def by_key(result: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that was run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
