@@ -9,13 +9,16 @@ import logging
 import math
 import random
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
-from typing import ClassVar
+from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.config import PERSON, SEED
+from secondcart.config import LABEL, PERSON, SEED
 from secondcart.modeling.models import (
     BoostedModel,
     ChanceModel,
@@ -25,6 +28,7 @@ from secondcart.modeling.models import (
 )
 from secondcart.modeling.sweep import LogisticSweep, Subset
 from secondcart.modeling.training_set import TrainingSet
+from secondcart.operators.reshape import stack
 from secondcart.operators.sampling import uniform
 
 logger = logging.getLogger(__name__)
@@ -41,7 +45,7 @@ class Learner(ABC):
 
     def fit(self, training: TrainingSet) -> PropensityModel:
         """Fit a model. Rows that offer nothing to learn give one that scores everyone 0.5."""
-        if training.balance.has_both and training.preparation.column_owners:
+        if training.can_teach:
             return self._fit(training)
         logger.warning("%s has no inputs or only one label to learn from", self.name)
         return LinearModel.undecided(training.preparation)
@@ -50,6 +54,16 @@ class Learner(ABC):
         """The same family with settings drawn at random from its search space."""
         return self
 
+    @classmethod
+    def score_trials(
+        cls, trials: Sequence[Self], training: TrainingSet, rows: DataFrame
+    ) -> DataFrame:
+        """Fit each trial, and give the ``trial`` position, ``label`` and ``score`` of ``rows``."""
+        return stack(
+            model.score_labelled(rows).select(F.lit(position).alias("trial"), "label", "score")
+            for position, model in enumerate(trial.fit(training) for trial in trials)
+        )
+
     @abstractmethod
     def _fit(self, training: TrainingSet) -> PropensityModel:
         """Fit on rows that hold both labels."""
@@ -110,6 +124,21 @@ class Forest(Learner):
             min_leaf_rows=generator.randint(10, 59),
         )
 
+    @classmethod
+    def score_trials(
+        cls, trials: Sequence[Forest], training: TrainingSet, rows: DataFrame
+    ) -> DataFrame:
+        """Grow one forest that contains all trials, and cut each of them out of it.
+
+        Fewer or shallower trees are what a fit of their own would give. Larger leaves are close to
+        it: a node with too few rows takes its parent's value, where a fit would split elsewhere.
+        """
+        limits = np.array([(t.n_trees, t.max_depth, t.min_leaf_rows) for t in trials])
+        most_trees, deepest, _ = limits.max(axis=0).tolist()
+        largest = cls(most_trees, deepest, int(limits[:, 2].min()), trials[0].seed)._fit(training)
+        scores = F.posexplode(largest.scores_within(rows.sparkSession, limits))
+        return rows.select(F.col(LABEL).alias("label"), scores.alias("trial", "score"))
+
     def _fit(self, training: TrainingSet) -> ForestModel:
         forest = RandomForestClassifier(
             weightCol="weight",
@@ -120,14 +149,14 @@ class Forest(Learner):
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return ForestModel(training.preparation, forest.fit(training.design()))
+        return ForestModel(training.preparation, forest.fit(training.design))
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
     """Gradient-boosted trees that stop once a held-out share of the rows no longer improves.
 
-    With fewer than ``min_stopping_rows`` held-out rows to go by, all trees are grown on all rows.
+    Spark ML grows trees level by level, so they get the greatest depth within ``max_leaves``.
     """
 
     name: ClassVar[str] = "boosting"
@@ -136,7 +165,6 @@ class Boosting(Learner):
     max_leaves: int = 31
     min_leaf_rows: int = 20
     stopping_share: float = 0.1
-    min_stopping_rows: int = 20
     seed: int = SEED
 
     def draw(self, generator: random.Random) -> Boosting:
@@ -152,15 +180,14 @@ class Boosting(Learner):
             weightCol="weight",
             maxIter=self.max_trees,
             stepSize=self.learning_rate,
-            maxDepth=round(math.log2(self.max_leaves)),
+            maxDepth=int(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,
+            validationIndicatorCol="held_out",
             validationTol=0.0,
             seed=self.seed,
         )
-        if training.balance.n_rows * self.stopping_share >= self.min_stopping_rows:
-            booster.setValidationIndicatorCol("held_out")
         held_out = uniform(self.seed, PERSON) < self.stopping_share
-        design = training.design().withColumn("held_out", held_out)
+        design = training.design.withColumn("held_out", held_out)
         return BoostedModel(training.preparation, booster.fit(design))
 
 

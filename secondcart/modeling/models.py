@@ -126,17 +126,23 @@ class ForestModel(TreeModel):
 
     ensemble_type = RandomForestClassificationModel
 
-    def _score(self, rows: DataFrame) -> DataFrame:
-        spark, width = rows.sparkSession, len(self.preparation.column_owners)
+    def scores_within(self, spark: SparkSession, limits: np.ndarray | None) -> Column:
+        """An array of a row's scores under each line of (trees, depth, rows per leaf) limits."""
         preparation, trees = asdict(self.preparation), self._flat_trees(spark)
+        width = len(self.preparation.column_owners)
 
-        @F.arrow_udf("double")
+        @F.arrow_udf("array<double>")
         def vote(inputs: pa.Array) -> pa.Array:
-            return kernels.forest_scores(preparation, width, trees, inputs)
+            scores = kernels.forest_scores(preparation, width, trees, limits, inputs)
+            starts = np.arange(0, scores.size + 1, scores.shape[1])
+            return pa.ListArray.from_arrays(starts, scores.ravel())
+
+        return vote(F.struct(*self.preparation.raw_columns()))
 
-        return rows.withColumn("score", vote(F.struct(*self.preparation.raw_columns())))
+    def _score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("score", self.scores_within(rows.sparkSession, None)[0])
 
-    def _flat_trees(self, spark: SparkSession) -> list[dict[str, np.ndarray]]:
+    def _flat_trees(self, spark: SparkSession) -> list[kernels.Tree]:
         """The trees as arrays, from the table of nodes that Spark ML saves a forest as."""
         folder = scratch_path(spark, "forest")
         self.save(folder)
@@ -144,6 +150,7 @@ class ForestModel(TreeModel):
         table = nodes.selectExpr(
             "treeID AS tree",
             "id",
+            "rawCount AS n_rows",
             "bigint(greatest(split.featureIndex, 0)) AS column",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
             "bigint(if(leftChild < 0, id, leftChild)) AS left",
@@ -152,7 +159,7 @@ class ForestModel(TreeModel):
         ).toArrow()
         return [
             {name: values.to_numpy() for name, values in tree.items()}
-            for _, tree in table.to_pandas().sort_values("id").groupby("tree")
+            for _, tree in table.to_pandas().set_index(["tree", "id"]).sort_index().groupby("tree")
         ]
 
 

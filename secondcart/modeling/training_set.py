@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -47,11 +48,6 @@ class Balance:
         """All labelled rows."""
         return self.n_negative + self.n_positive
 
-    @property
-    def has_both(self) -> bool:
-        """Whether there is anything to tell apart."""
-        return self.n_negative > 0 and self.n_positive > 0
-
     @property
     def weights(self) -> list[float]:
         """The row weights of labels 0 and 1, which give each label half of the total."""
@@ -79,10 +75,17 @@ class TrainingSet:
         )
         return cls(rows, *learned)
 
+    @property
+    def can_teach(self) -> bool:
+        """Whether there are two labels to tell apart, and any model column to do it with."""
+        counts = self.balance.n_negative, self.balance.n_positive
+        return all(counts) and bool(self.preparation.column_owners)
+
     def only(self, features: Features) -> TrainingSet:
         """The same rows with fewer inputs."""
         return replace(self, preparation=self.preparation.only(features))
 
+    @functools.cached_property
     def design(self) -> DataFrame:
         """The person, ``label``, ``weight`` and ``features`` vector of every row.
 

@@ -25,7 +25,9 @@ def melt(
     value: str = "value",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per input row and entry of ``values``: its key in ``name``, its value in ``value``."""
+    """One row per input row and entry of ``values``, with the entry's key in column ``name``."""
+    if not values:
+        return melt(rows, {"none": F.lit(0.0)}, name, value, keep).where(F.lit(False))
     labelled = [column.alias(label) for label, column in values.items()]
     return rows.unpivot(list(keep), labelled, name, value)
 

@@ -127,7 +127,7 @@ def snapshot_history(
     and month, which bounds the window by the calendar. Each such row then stands for all cutoffs
     until the person's next purchase.
     """
-    month = first_cutoff_seeing(F.col(PURCHASED), min(cutoffs, default=date.min))
+    month = first_cutoff_seeing(F.col(PURCHASED), min(cutoffs, default=date.max))
     months = purchases.groupBy(PERSON, month.alias("month")).agg(
         F.count("*").alias("n_orders"),
         money_sum("order_value").alias("spend"),

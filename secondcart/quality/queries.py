@@ -12,7 +12,7 @@ from secondcart.operators.joins import attach
 from secondcart.operators.reshape import stack
 from secondcart.plans import order_parts, orders
 from secondcart.quality import audits, integrity
-from secondcart.quality.catalog import patch_translations
+from secondcart.quality.catalog import ProductCatalog, append_products, patch_translations
 from secondcart.sources.schemas import ANALYSIS_TABLES, CORE_FOREIGN_KEYS, EXTRACT_TABLES
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
@@ -124,3 +124,14 @@ def translation_patch(spark: SparkSession, data_dir: str, *, store: str | None =
     tables = ShopTables.at(spark, data_dir)
     lookup = Store(spark, store).table("patched_translation")
     return patch_translations(tables["products"], tables["category_translation"], lookup)
+
+
+def append_to_catalog(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Append the delivered products to the stored catalog, rejecting untranslated categories.
+
+    The first delivery to a store starts its catalog and is taken as it is.
+    """
+    tables, catalog = ShopTables.at(spark, data_dir), ProductCatalog(Store(spark, store))
+    if not catalog.products.exists():
+        catalog.start(tables["products"])
+    return append_products(catalog, tables["products"], tables["category_translation"])

@@ -76,7 +76,7 @@ def test_logistic_reaches_the_optimum(training, train, validation, learner):
 def test_logistic_agrees_with_spark_ml(training):
     theirs = LogisticRegression(
         weightCol="weight", regParam=10 / training.balance.n_rows, standardization=False, tol=1e-10
-    ).fit(training.design())
+    ).fit(training.design)
     ours = Logistic(c=0.1).fit(training)
     assert np.allclose(ours.coefficients, theirs.coefficients.toArray(), atol=1e-3)
 
@@ -99,7 +99,7 @@ def test_one_label_gives_an_undecided_model(planted):
 
 def test_flat_forest_scores_equal_spark_ml(training):
     model = SMALL_FOREST.fit(training)
-    theirs = by_key(model.ensemble.copy().transform(training.design()), PERSON)
+    theirs = by_key(model.ensemble.copy().transform(training.design), PERSON)
     for row in model.score(training.rows).collect():
         assert row.score == pytest.approx(theirs[row[PERSON]].probability[1], abs=1e-12)
 
