@@ -101,13 +101,11 @@ def auc_by_snapshot(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def sketched_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: exact counts and an estimated AUC, from one pass of sketches and no sort."""
     midpoints = ", ".join(f"{(i + 0.5) / GRID_POINTS}D" for i in range(GRID_POINTS))
+    grid = F.percentile_approx("score", F.expr(f"array({midpoints})"), GRID_ACCURACY)
     grids = (
         scored.where(F.col("label").isin(0, 1))
         .groupBy(*groups, "label")
-        .agg(
-            F.count("*").alias("size"),
-            F.percentile_approx("score", F.expr(f"array({midpoints})"), GRID_ACCURACY).alias("grid"),
-        )
+        .agg(F.count("*").alias("size"), grid.alias("grid"))
         .select(*groups, "label", "size", F.explode("grid").alias("score"))
     )
     sizes = [

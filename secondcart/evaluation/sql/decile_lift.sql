@@ -8,7 +8,9 @@ WITH ranked AS (
     WINDOW list AS (PARTITION BY model_name)
 ),
 cut AS (
-    SELECT *, greatest(1, ceil((r - 1) * least(10, size) / greatest(size - 1, 1)))::INTEGER AS decile
+    SELECT
+        *,
+        greatest(1, ceil((r - 1) * least(10, size) / greatest(size - 1, 1)))::INTEGER AS decile
     FROM ranked
 )
 SELECT

@@ -11,7 +11,8 @@ totals AS (
         model_name,
         count(*) AS n,
         sum(label)::BIGINT AS n_positive,
-        (avg(mid_rank) FILTER (label = 1) - (n_positive + 1) / 2) / nullif(n - n_positive, 0) AS auc,
+        (avg(mid_rank) FILTER (label = 1) - (n_positive + 1) / 2) / nullif(n - n_positive, 0)
+            AS auc,
         avg(precision_here) FILTER (label = 1) AS average_precision,
         count(*) FILTER (score >= 0.5) AS n_flagged,
         count(*) FILTER (score >= 0.5 AND label = 1) AS hits

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import together
-from secondcart.config import DEFAULT_TIMELINE, PERSON, PURCHASED, SNAPSHOT, Timeline
+from secondcart.config import DEFAULT_TIMELINE, PERSON, SNAPSHOT, Timeline
 from secondcart.plans import orders
 from secondcart.plans.panel import LABEL_COLUMNS, cutoffs_of, place_first_buyers
 from secondcart.plans.sequences import revised_first_orders

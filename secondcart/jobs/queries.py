@@ -7,20 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secondcart.concurrency import together
 from secondcart.config import (
+    BACKTEST,
     DEFAULT_TIMELINE,
     HORIZON_DAYS,
     LABEL,
     PERSON,
+    PRODUCTION_FEATURES,
     REPORT_CUTOFF,
     SEED,
     SNAPSHOT,
+    TRAIN,
+    VALIDATION,
     Timeline,
 )
+from secondcart.jobs.findings import assess, split_metrics
 from secondcart.jobs.history import LabelHistory, backfill_snapshots
 from secondcart.jobs.study import run_study
 from secondcart.jobs.training import LAST_SCHEDULED_CUTOFF, retrain
+from secondcart.modeling.learners import Logistic
 from secondcart.modeling.search import N_TRIALS
+from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
+from secondcart.scoring.production import release_production_model
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
 
@@ -67,6 +76,34 @@ def repeat_purchase_study(
     return run_study(tables, target, timeline, report_cutoff, n_trials, seed).table(spark)
 
 
+def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the production model's metrics on validation and, once refitted, on the backtest."""
+    panel = modelling_rows(ShopTables.at(spark, data_dir), PRODUCTION_FEATURES)
+
+    def scored(split: str, *fitted_on: str) -> DataFrame:
+        training = TrainingSet.learn(in_splits(panel, *fitted_on), PRODUCTION_FEATURES)
+        return Logistic().fit(training).score_labelled(in_splits(panel, split))
+
+    validation, backtest = together(
+        spark, lambda: scored(VALIDATION, TRAIN), lambda: scored(BACKTEST, TRAIN, VALIDATION)
+    )
+    return split_metrics(validation, backtest)
+
+
+def kpi_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    report_cutoff: date = REPORT_CUTOFF,
+    store: str | None = None,
+) -> DataFrame:
+    """Release the production model and report its seven business KPIs, without a full study."""
+    tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
+    release = release_production_model(tables, target, timeline)
+    return assess(tables, release, target, report_cutoff).kpis(spark)
+
+
 def monthly_snapshot_backfill(
     spark: SparkSession,
     data_dir: str,

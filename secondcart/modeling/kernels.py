@@ -23,7 +23,7 @@ Tree = Mapping[str, np.ndarray]
 
 
 def model_columns(batch: pa.RecordBatch, preparation: Mapping[str, Any], width: int) -> np.ndarray:
-    """``Preparation.columns`` for a batch: one line per model column, with zeros up to ``width``."""
+    """``Preparation.columns`` for a batch: a line per model column, then zeros up to ``width``."""
     x, line = np.zeros((width, len(batch))), 0
     for scale in preparation["numeric"]:
         if scale["fill"] is not None:

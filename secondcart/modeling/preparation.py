@@ -25,7 +25,7 @@ from secondcart.operators.reshape import melt
 MIN_LEVEL_ROWS = 200
 
 # A model carries its levels with it. A column with more is an identifier, and is refused.
-MAX_LEVELS = 10_000
+MAX_LEVELS = 100_000
 
 
 @dataclass(frozen=True)
@@ -154,7 +154,7 @@ class Preparation:
 
 def with_all_features(rows: DataFrame, features: Features) -> DataFrame:
     """Add each absent feature column as missing throughout."""
-    types = dict.fromkeys(features.numeric, "double") | dict.fromkeys(features.categorical, "string")
+    types = {name: "double" if name in features.numeric else "string" for name in features.names}
     absent = {name: kind for name, kind in types.items() if name not in rows.columns}
     return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 

@@ -124,6 +124,6 @@ def modelling_rows(
     splits: Sequence[str] = SPLITS,
     timeline: Timeline = DEFAULT_TIMELINE,
 ) -> DataFrame:
-    """Just the splits and features of the panel that a job needs, computed once for many passes."""
-    wanted = in_splits(build_panel(tables, timeline), *splits)
-    return materialize(wanted.select(PERSON, SNAPSHOT, "split", LABEL, *features.names), "panel")
+    """The panel's wanted splits and features, and its spend, computed once for many passes."""
+    columns = dict.fromkeys((PERSON, SNAPSHOT, "split", LABEL, "monetary", *features.names))
+    return materialize(in_splits(build_panel(tables, timeline), *splits).select(*columns), "panel")

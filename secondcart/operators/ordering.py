@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from secondcart.functions.numbers import as_column, or_zero
 from secondcart.sources.scratch import materialize
 
-# A slice is half of one core's share of the rows, within these bounds.
+# A slice is a quarter of one core's share of the rows, within these bounds.
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 16_384
@@ -91,7 +91,7 @@ def _sample_boundaries(
 ) -> list[str]:
     """Keys, as JSON, that cut every group larger than a slice; ``MAX_SLICES`` bounds the sample."""
     core_share = n_rows / rows.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(MIN_SLICE_ROWS, min(core_share / 2, MAX_SLICE_ROWS), n_rows / MAX_SLICES)
+    slice_rows = max(MIN_SLICE_ROWS, min(core_share / 4, MAX_SLICE_ROWS), n_rows / MAX_SLICES)
     spacing = min(SAMPLES_PER_SLICE, int(slice_rows))
     sample = rows.select(key.alias("key")).sample(spacing / slice_rows, seed=0).orderBy("key")
     drawn = sample.select(F.to_json("key"), *[F.col("key")[name] for name in groups])

@@ -60,7 +60,8 @@ def with_distance(orders: DataFrame, tables: ShopTables) -> DataFrame:
 def exact_centroids(geolocation: DataFrame) -> DataFrame:
     """Per padded prefix: its points, their exact median on each axis, and a state and city."""
     points = geolocation.withColumn(ZIP, padded_zip(F.col(ZIP)))
-    by_axis = exact_quantiles(melt(points, _coordinates(), "axis", keep=[ZIP]), [ZIP, "axis"], MEDIAN)
+    coordinates = melt(points, _coordinates(), "axis", keep=[ZIP])
+    by_axis = exact_quantiles(coordinates, [ZIP, "axis"], MEDIAN)
     medians = by_axis.groupBy(ZIP).agg(
         *[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in AXES]
     )

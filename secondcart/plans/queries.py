@@ -52,7 +52,7 @@ def order_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_enrichment(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store one row per valid order: buyer, value, category, payment, review, delivery, distance."""
+    """Store each valid order's buyer, value, category, payment, review, delivery and distance."""
     enriched = orders.enriched_orders(ShopTables.at(spark, data_dir))
     return Store(spark, store).table("order_enrichment").replace(enriched)
 

@@ -13,7 +13,7 @@ from secondcart.operators.reshape import stack
 from secondcart.plans import order_parts, orders
 from secondcart.quality import audits, integrity
 from secondcart.quality.catalog import ProductCatalog, append_products, patch_translations
-from secondcart.sources.schemas import ANALYSIS_TABLES, CORE_FOREIGN_KEYS, EXTRACT_TABLES
+from secondcart.sources.schemas import CATEGORY_FOREIGN_KEY, CORE_FOREIGN_KEYS, EXTRACT_TABLES
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
 
@@ -47,8 +47,7 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the data dictionary: type and share of missing values per column, ranked by share."""
-    tables = ShopTables.at(spark, data_dir)
-    return audits.data_dictionary({name: tables[name] for name in ANALYSIS_TABLES})
+    return audits.data_dictionary(ShopTables.at(spark, data_dir))
 
 
 def integrity_report(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -69,6 +68,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.missing_parents(ShopTables.at(spark, data_dir), CORE_FOREIGN_KEYS)
 
 
+def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the categories that lack a translation, with the products that wait for each."""
+    missing = integrity.missing_parents(ShopTables.at(spark, data_dir), [CATEGORY_FOREIGN_KEY])
+    return missing.select("missing_key", "n_rows").toDF(CATEGORY_FOREIGN_KEY.column, "n_products")
+
+
 def duplicate_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated review ids, telling reviews of several orders from true duplicates."""
     reviews = ShopTables.at(spark, data_dir)["order_reviews"]

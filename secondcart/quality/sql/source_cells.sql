@@ -30,7 +30,8 @@ FROM (
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'category_translation' AS table_name, * FROM (
-        SELECT {text: COLUMNS(*)::VARCHAR, kind: typeof(COLUMNS(*))} AS "\0" FROM category_translation
+        SELECT {text: COLUMNS(*)::VARCHAR, kind: typeof(COLUMNS(*))} AS "\0"
+        FROM category_translation
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'zip_lookup' AS table_name, * FROM (

@@ -18,11 +18,11 @@ class Pace:
     Attributes:
         every: an interval such as ``5 minutes`` to keep running. Without it, the stream catches
             up with what has arrived and stops.
-        max_batch_bytes: bounds a micro-batch, and with it the rows of any one key in a task.
+        max_batch_bytes: bounds a micro-batch, and with it the work that a stop can undo.
     """
 
     every: str | None = None
-    max_batch_bytes: int = 64 * 2**30
+    max_batch_bytes: int = 2**40
 
 
 CATCH_UP = Pace()

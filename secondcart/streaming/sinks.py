@@ -18,7 +18,7 @@ from secondcart.functions.dates import month_start
 from secondcart.functions.numbers import money_sum
 from secondcart.jobs.history import record_first_orders
 from secondcart.modeling.models import PropensityModel
-from secondcart.operators.joins import flag_missing
+from secondcart.operators.joins import flag_missing, hot_keys, salted
 from secondcart.plans import order_parts, orders
 from secondcart.scoring.rankings import with_decision
 from secondcart.sources.scratch import cached, materialize
@@ -60,7 +60,7 @@ class StateTrend(Sink):
         self._table = store.keyed_table(self.name, "order_month", "customer_state")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables = self._tables.replacing(shop_orders=stream)
+        tables = _with_order_stream(self._tables, stream)
         sales = _with_value(orders.sales(tables).where(F.col(PURCHASED).isNotNull()), tables)
         totals = sales.groupBy(
             month_start(F.col(PURCHASED)).alias("order_month"),
@@ -82,7 +82,7 @@ class CustomerActivity(Sink):
         self._table = store.keyed_table(self.name, PERSON)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables = self._tables.replacing(shop_orders=stream)
+        tables = _with_order_stream(self._tables, stream)
         purchases = _with_value(orders.purchases(tables), tables)
         activity = purchases.groupBy(PERSON).agg(
             F.min(PURCHASED).alias("first_purchase_ts"),
@@ -165,6 +165,13 @@ class ListScoring(Sink):
         return self._store.spark.read.parquet(self._store.path(self.name))
 
 
+def _with_order_stream(tables: ShopTables, stream: DataFrame) -> ShopTables:
+    """A stateful stream has no adaptive execution, so the customers hot so far are salted."""
+    hot = hot_keys(tables["shop_orders"], "customer_id")
+    stream, customers = salted(stream, tables["shop_customers"], "customer_id", hot, "order_id")
+    return tables.replacing(shop_orders=stream, shop_customers=customers)
+
+
 def _with_value(sales: DataFrame, tables: ShopTables) -> DataFrame:
     """The items are totalled once, before the stream starts, instead of in every micro-batch."""
     values = order_parts.item_totals(tables).select("order_id", "order_value")

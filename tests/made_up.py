@@ -34,7 +34,7 @@ STATES = ["SP", "SP", "SP", "RJ", "BA", "RS", "AM", "DF", "sp", "SP ", "ZZ", "mi
 ZIPS = ["01037", "1037", "02000", "2000", "30110", "301100", "40020", "55555", "99999", " 1037", ""]
 # Two Unicode forms of one word, and two letters that sort differently by UTF-16 and by code point.
 CATEGORIES = ["toys", "Toys", "games", "caf\u00e9", "cafe\u0301", "\uff5a", "\U0001f600", "it's"]
-TEXTS = [None, "", " ", "NULL", 'a "b", c', "back\\", "one\ntwo", "one\r\ntwo", "\r\r\n", "\t\u00e7"]
+TEXTS = [None, "", " ", "NULL", 'a "b", c', "back\\", "a\nb", "a\r\nb", "\r\r\n", "\t\u00e7"]
 
 PLANTED_FEATURES = Features(
     numeric=("signal", "echo", "weak", "noise", "flat", "unknown", "left", "right", "both"),

@@ -96,16 +96,16 @@ def test_retraining_logs_backtests_and_registers(spark, store):
 
 def test_the_study_delivers_consistent_findings(spark, store):
     data_dir = sample_dir("sf0.01")
-    (found,) = queries.repeat_purchase_study(spark, data_dir, n_trials=2, store=store.root).collect()
+    (found,) = queries.repeat_purchase_study(spark, data_dir, store=store.root).collect()
     with duckdb_over(data_dir) as connection:
         panel = connection.sql(definition("first_buyer_panel")).df()
         master = connection.sql(definition("customer_master_table")).df()
     in_backtest = panel.is_repeat[panel.split == "backtest"]
-    rates = panel.is_repeat.mean(), in_backtest.mean(), master.is_churn.mean(), panel.monetary.mean()
-    assert found[:4] == pytest.approx(rates)
+    rates = panel.is_repeat.mean(), in_backtest.mean(), master.is_churn.mean()
+    assert found[:4] == pytest.approx((*rates, panel.monetary.mean()))
 
     def delivered(name):
-        return store.table(f"study_{name}").read().toPandas()
+        return store.table(name).read().toPandas()
 
     scores = delivered("backtest_scores").sort_values(["score", PERSON], ascending=[False, True])
     n_captured = scores.label.iloc[: len(scores) // 5].sum()
@@ -119,4 +119,4 @@ def test_the_study_delivers_consistent_findings(spark, store):
     assert set(artifact.model.features.names) == set(selected) and len(selected) == found.n_features
     assert list(delivered("model_comparison").query("chosen").model) == [found.chosen_model]
     assert set(delivered("final_metrics").split) == {"validation", "backtest"}
-    assert (len(delivered("kpis")), len(delivered("gains"))) == (7, len(in_backtest))
+    assert (len(delivered("kpis")), len(delivered("backtest_gains"))) == (7, len(in_backtest))

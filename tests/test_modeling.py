@@ -94,7 +94,7 @@ def test_logistic_survives_separable_rows_with_an_outlier(spark):
 
 def test_one_label_gives_an_undecided_model(planted):
     negatives = TrainingSet.learn(planted.where(F.col(LABEL) == 0), Features(("signal",)))
-    assert SMALL_FOREST.fit(negatives).score(planted).select("score").distinct().collect() == [(0.5,)]
+    assert {row.score for row in SMALL_FOREST.fit(negatives).score(planted).collect()} == {0.5}
 
 
 def test_flat_forest_scores_equal_spark_ml(training):
@@ -104,8 +104,20 @@ def test_flat_forest_scores_equal_spark_ml(training):
         assert row.score == pytest.approx(theirs[row[PERSON]].probability[1], abs=1e-12)
 
 
+def test_trials_cut_from_one_forest_equal_smaller_forests(training, validation):
+    trials = [Forest(20, 6, 10), Forest(5, 6, 10), Forest(20, 0, 10), Forest(20, 6, 50)]
+    scored = Forest.score_trials(trials, training, validation).toPandas()
+    cut = [rows for _, rows in scored.groupby("trial")]
+    whole, coarse = (trials[i].fit(training).score_labelled(validation).toPandas() for i in (0, 3))
+    assert np.allclose(sorted(cut[0].score), sorted(whole.score))
+    assert 1 == cut[2].score.nunique() < cut[1].score.nunique() < cut[0].score.nunique()
+    own_fit = brute_force.auc(coarse.label, coarse.score)
+    assert brute_force.auc(cut[3].label, cut[3].score) == pytest.approx(own_fit, abs=0.02)
+
+
 def test_every_family_beats_the_dummy_on_held_out_months(training, validation):
-    comparison = compare_models([Dummy(), Logistic(), SMALL_FOREST, Boosting()], training, validation)
+    candidates = [Dummy(), Logistic(), SMALL_FOREST, Boosting()]
+    comparison = compare_models(candidates, training, validation)
     table, scores = by_key(comparison.table(), "model"), comparison.scores.toPandas()
     assert abs(table["dummy"].auc - 0.5) < 0.05 and table["dummy"].auc_std is None
     for name in ("logistic", "forest", "boosting"):
@@ -148,7 +160,8 @@ def test_search_equals_fitting_every_fold_on_its_own(spark, training, train, val
     assert list(history.cv_auc) == pytest.approx(expected, abs=1e-4)
     assert list(history.running_best) == list(history.cv_auc.cummax())
     assert list(history.index[history.is_best]) == [history.cv_auc.idxmax()]
-    assert tuning.tuned_auc == pytest.approx(auc(train, validation.toPandas(), tuning.best), abs=1e-4)
+    refitted_auc = auc(train, validation.toPandas(), tuning.best)
+    assert tuning.tuned_auc == pytest.approx(refitted_auc, abs=1e-4)
 
 
 @pytest.mark.parametrize("trial", [Logistic(), Boosting(max_trees=3)], ids=lambda t: t.name)
@@ -160,7 +173,9 @@ def test_a_fold_without_a_positive_to_fit_on_counts_zero(training, trial):
     assert 0.65 < cv_auc * 3 / 2 < 0.9
 
 
-@pytest.mark.parametrize(("tuned_auc", "adopted"), [(0.6999995, True), (0.699, False), (None, False)])
+@pytest.mark.parametrize(
+    ("tuned_auc", "adopted"), [(0.6999995, True), (0.699, False), (None, False)]
+)
 def test_tuning_is_adopted_unless_validation_suffers(tuned_auc, adopted):
     tuning = Tuning(Logistic(), [Logistic(2.0), Logistic(3.0)], [0.6, 0.6], 3, 0.7, tuned_auc)
     assert tuning.learner == (Logistic(2.0) if adopted else Logistic())

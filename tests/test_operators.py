@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from secondcart.operators import ordering, quantiles
 from secondcart.operators.grouping import most_frequent
-from secondcart.operators.joins import broadcast_if_small
+from secondcart.operators.joins import broadcast_if_small, hot_keys, salted
 from secondcart.operators.sampling import sample_exactly, with_stratified_fold
 from secondcart.sources.scratch import materialize
 from tests import brute_force
@@ -82,7 +82,8 @@ def test_quantiles_are_exact(spark, monkeypatch, small_slices, narrowed_groups):
         "lone": np.array([7.0]),
     }
     names = [name for name, values in samples.items() for _ in values]
-    table = pa.table({"g": [*names, "empty"], "value": [*np.concatenate([*samples.values()]), None]})
+    pooled = np.concatenate(list(samples.values()))
+    table = pa.table({"g": [*names, "empty"], "value": [*pooled, None]})
     wanted = {"least": 0.0, **quantiles.QUARTILES, "close": 0.751, "most": 1.0}
     rows = spark.createDataFrame(table).repartition(7)
     result = by_key(quantiles.exact_quantiles(rows, ["g"], wanted), "g")
@@ -109,6 +110,16 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark, events):
         assert "BroadcastHashJoin" not in plan(broadcast_if_small(spark.range(5)))
 
 
+def test_salting_spreads_a_hot_key_and_keeps_the_join(events):
+    sizes = events.groupBy("g").count()
+    assert "hot" in hot_keys(events, "g")
+    facts, dimension = salted(events, sizes, "g", ["hot"], "id")
+    joined = facts.join(dimension, "g").where("g.g IS NOT NULL")
+    assert_same_rows(joined.drop("g").collect(), events.join(sizes, "g").drop("g").collect())
+    n_cores = events.sparkSession.sparkContext.defaultParallelism
+    assert facts.select("g").distinct().count() == dimension.count() == sizes.count() + n_cores - 1
+
+
 def test_sample_has_the_exact_size_and_ignores_the_layout(events):
     def drawn(rows, size, seed=42):
         return set(by_key(sample_exactly(rows, "id", size, seed), "id"))

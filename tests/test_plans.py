@@ -109,7 +109,13 @@ def test_who_enters_the_panel_and_when(buyers):
 
 
 def test_the_timeline_is_the_callers_to_choose(buyers):
-    timeline = Timeline(91, date(2016, 10, 5), date(2018, 8, 31), date(2017, 1, 1), date(2017, 2, 1))
+    timeline = Timeline(
+        horizon_days=91,
+        first_cutoff=date(2016, 10, 5),
+        last_cutoff=date(2018, 8, 31),
+        train_end=date(2017, 1, 1),
+        validation_end=date(2017, 2, 1),
+    )
     panel = panel_labels(buyers, timeline)
     rows = by_key(panel[PERSON, SNAPSHOT, LABEL, "split"], PERSON)
     assert rows["veteran"][1:] == (date(2016, 10, 31), 0, "train")

@@ -67,7 +67,9 @@ def test_a_person_is_thinned_to_two_orders_before_the_only_shuffle_by_person(tab
     assert re.search(r"WindowGroupLimit .* 2, Partial", below)
 
 
-@pytest.mark.parametrize("summarise", [order_parts.product_summaries, order_parts.main_seller_states])
+@pytest.mark.parametrize(
+    "summarise", [order_parts.product_summaries, order_parts.main_seller_states]
+)
 def test_a_hot_product_or_seller_is_split_across_tasks(spark, odd_rows, tmp_path, summarise):
     write_tables(tmp_path, {**odd_rows, "order_items": []})
     for file in range(6):

@@ -28,7 +28,8 @@ def csv_file(tmp_path):
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_csv_keeps_awkward_text(spark, csv_file, end):
-    records = ["\ufeffid,text", '1,"a, ""b"""', '2,"x\r\ny\rz"', "3, 007 ", "4,NULL", '5,""', ",c\\"]
+    header = "\ufeffid,text"
+    records = [header, '1,"a, ""b"""', '2,"x\r\ny\rz"', "3, 007 ", "4,NULL", '5,""', ",c\\"]
     assert read_csv(spark, csv_file(end.join(records)), SCHEMA).collect() == [
         (1, 'a, "b"'),
         (2, "x\ny\nz"),
