@@ -11,9 +11,9 @@ from secondcart.concurrency import together
 from secondcart.config import DEFAULT_TIMELINE, PERSON, SNAPSHOT, Timeline
 from secondcart.plans import orders
 from secondcart.plans.panel import LABEL_COLUMNS, cutoffs_of, place_first_buyers
-from secondcart.plans.sequences import revised_first_orders
+from secondcart.plans.sequences import record_first_orders
 from secondcart.plans.snapshots import snapshot_history
-from secondcart.sources.stored import KeyedTable, Store, VersionedFolder
+from secondcart.sources.stored import Store, VersionedFolder
 from secondcart.sources.tables import ShopTables
 
 # Snapshots that are computed in one pass and stored together. A stop loses at most this many.
@@ -44,11 +44,6 @@ def backfill_snapshots(
     return table.read().where(F.col(SNAPSHOT).isin(cutoffs))
 
 
-def record_first_orders(table: KeyedTable, purchases: DataFrame) -> None:
-    """Fold new purchases, in any order and any number of times, into each person's first two."""
-    table.upsert(revised_first_orders(purchases, table.read() if table.exists() else None))
-
-
 class LabelHistory:
     """The first-buyer labels, kept current from one delivery of orders to the next.
 

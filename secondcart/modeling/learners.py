@@ -36,6 +36,12 @@ logger = logging.getLogger(__name__)
 PENALTIES = ("l1", "l2")
 DEEPEST_TREE = 30
 
+# However deep a forest's trees may grow, this keeps the model's size from following the data's.
+MAX_FOREST_LEAVES = 4096
+
+# More trees only steady a forest's scores, so the folds compare trials on this share of them.
+SEARCH_TREE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -108,7 +114,7 @@ class Logistic(Learner):
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A random forest. Without the bound on depth, the model would grow with the data."""
+    """A random forest that tries the square root of the columns at each split."""
 
     name: ClassVar[str] = "forest"
     n_trees: int = 300
@@ -128,12 +134,13 @@ class Forest(Learner):
     def score_trials(
         cls, trials: Sequence[Forest], training: TrainingSet, rows: DataFrame
     ) -> DataFrame:
-        """Grow one forest that contains all trials, and cut each of them out of it.
+        """Grow one forest that contains a share of every trial's trees, and cut each out of it.
 
         Fewer or shallower trees are what a fit of their own would give. Larger leaves are close to
         it: a node with too few rows takes its parent's value, where a fit would split elsewhere.
         """
         limits = np.array([(t.n_trees, t.max_depth, t.min_leaf_rows) for t in trials])
+        limits[:, 0] = np.ceil(limits[:, 0] * SEARCH_TREE_SHARE)
         most_trees, deepest, _ = limits.max(axis=0).tolist()
         largest = cls(most_trees, deepest, int(limits[:, 2].min()), trials[0].seed)._fit(training)
         scores = F.posexplode(largest.scores_within(rows.sparkSession, limits))
@@ -145,6 +152,7 @@ class Forest(Learner):
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=1 / MAX_FOREST_LEAVES,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=self.seed,

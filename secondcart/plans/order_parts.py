@@ -52,25 +52,21 @@ def product_summaries(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> Da
         * F.col("product_height_cm")
         * F.col("product_width_cm")
     )
-    english = F.coalesce("product_category_name_english", "product_category_name")
-    catalog = (
-        tables["products"]
-        .join(broadcast_if_small(tables["category_translation"]), "product_category_name", "left")
-        .withColumns({"category": english, "volume": volume})
-    )
     tallies = {"spend": F.sum("price")}
     for name, source in LISTING_MEANS.items():
         tallies |= {f"{name}_sum": F.sum(source), f"{name}_count": F.count(source)}
     per_original = (
         tables["order_items"]
-        .join(catalog, "product_id", "left")
-        .groupBy("order_id", "category", "product_category_name")
+        .join(tables["products"].withColumn("volume", volume), "product_id", "left")
+        .groupBy("order_id", "product_category_name")
         .agg(*[tally.alias(name) for name, tally in tallies.items()])
+        .join(broadcast_if_small(tables["category_translation"]), "product_category_name", "left")
     )
     # An order now has at most one row per category, and one shuffle serves both further steps.
+    english = F.coalesce("product_category_name_english", "product_category_name")
     per_category = (
         per_original.repartition("order_id")
-        .groupBy("order_id", "category")
+        .groupBy("order_id", english.alias("category"))
         .agg(
             F.count("product_category_name").alias("n_originals"),
             money_sum("spend", rules.zero_empty_sums).alias("spend"),

@@ -33,19 +33,19 @@ def with_distance(orders: DataFrame, tables: ShopTables) -> DataFrame:
     """Add ``n_measured`` items and their mean ``distance_km`` from seller to customer.
 
     ``orders`` has one row per order, with its ``customer_zip_code_prefix``. Items are counted per
-    point of origin first, so even a huge order brings no more rows than the lookup has points.
+    seller prefix first, so the lookup's size bounds the rows of even a huge order.
     """
     points = broadcast_if_small(zip_points(tables["zip_lookup"]))
 
-    def located(rows: DataFrame, prefix: str, name: str) -> DataFrame:
+    def located(rows: DataFrame, prefix: str, name: str, how: str) -> DataFrame:
         padded = rows.withColumn("zip", padded_zip(F.col(prefix)))
-        return padded.join(points, "zip", "left").withColumnRenamed("point", name)
+        return padded.join(points, "zip", how).withColumnRenamed("point", name)
 
-    sellers = located(tables["sellers"], "seller_zip_code_prefix", "origin")
-    origins = tables["order_items"].join(sellers, "seller_id").groupBy("order_id", "origin").count()
+    items = tables["order_items"].join(tables["sellers"], "seller_id")
+    shipments = items.groupBy("order_id", "seller_zip_code_prefix").count()
     legs = (
-        located(orders, "customer_zip_code_prefix", "destination")
-        .join(origins, "order_id", "left")
+        located(orders, "customer_zip_code_prefix", "destination", "left")
+        .join(located(shipments, "seller_zip_code_prefix", "origin", "inner"), "order_id", "left")
         .withColumn("km", great_circle_km(F.col("origin"), F.col("destination")))
     )
     measured = F.sum(F.when(F.col("km").isNotNull(), F.col("count")))

@@ -11,7 +11,8 @@ from secondcart.functions.numbers import flag
 from secondcart.operators.ordering import running_sums
 from secondcart.operators.reshape import spread
 from secondcart.plans import orders
-from secondcart.sources.scratch import materialize
+from secondcart.sources.scratch import cached
+from secondcart.sources.stored import KeyedTable
 from secondcart.sources.tables import ShopTables
 
 
@@ -49,28 +50,31 @@ def first_orders(purchases: DataFrame) -> DataFrame:
     )
 
 
-def revised_first_orders(purchases: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The first two purchases of the persons in ``purchases``, counting those already ``known``.
+def record_first_orders(table: KeyedTable, purchases: DataFrame) -> None:
+    """Fold new purchases into a stored table of each person's first two.
 
-    ``known`` is an earlier result of this function. A purchase found in both counts once.
+    Neither the order of arrival nor a repeated delivery changes the outcome.
     """
+
+    def upsert(candidates: DataFrame) -> None:
+        table.upsert(first_orders(candidates).drop("order_id", PURCHASED))
+
     purchases = purchases.select(PERSON, "order_id", PURCHASED)
-    if known is not None:
-        arrivals = materialize(two_earliest(purchases).drop("order_rank"), "arrivals")
-        earlier = spread(
-            known.join(arrivals, PERSON, "left_semi"),
-            [
-                {
-                    PERSON: F.col(PERSON),
-                    "order_id": F.col(f"{nth}_order_id"),
-                    PURCHASED: F.col(f"{nth}_purchase_ts"),
-                }
-                for nth in ("first", "second")
-            ],
-        )
+    if not table.exists():
+        upsert(purchases)
+        return
+    slots = [
+        {
+            PERSON: F.col(PERSON),
+            "order_id": F.col(f"{nth}_order_id"),
+            PURCHASED: F.col(f"{nth}_purchase_ts"),
+        }
+        for nth in ("first", "second")
+    ]
+    with cached(two_earliest(purchases).drop("order_rank")) as arrivals:
+        known = spread(table.read().join(arrivals, PERSON, "left_semi"), slots).dropna()
         # At most four rows per person: one shuffle serves both the merge and the ranking.
-        purchases = arrivals.unionByName(earlier.dropna()).repartition(PERSON).distinct()
-    return first_orders(purchases).drop("order_id", PURCHASED)
+        upsert(arrivals.unionByName(known).repartition(PERSON).distinct())
 
 
 def order_sequence(purchases: DataFrame) -> DataFrame:

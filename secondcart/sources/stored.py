@@ -32,6 +32,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._highest_seen: int | None = None
 
     def folder(self, version: int) -> str:
         """Where a version's files lie."""
@@ -39,11 +40,11 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """A number that no earlier write has used, whether or not that write finished."""
-        return max(self._started(), default=0) + 1
+        return self._highest_started() + 1
 
     def latest(self) -> int | None:
         """The newest complete version, if there is one."""
-        for version in sorted(self._started(), reverse=True):
+        for version in range(self._highest_started(), 0, -1):
             if files.exists(self.spark, f"{self.folder(version)}/{MANIFEST}"):
                 return version
         return None
@@ -63,9 +64,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         return files.read_json(self.spark, f"{self.folder(version)}/{MANIFEST}")
 
-    def _started(self) -> list[int]:
-        entries = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return [int(number) for prefix, _, number in entries if prefix == VERSION]
+    def _highest_started(self) -> int:
+        """The folder is listed only once, as a long-running stream leaves many versions in it."""
+        if self._highest_seen is None:
+            entries = (name.partition("=") for name in files.list_names(self.spark, self.path))
+            numbers = [int(number) for prefix, _, number in entries if prefix == VERSION]
+            self._highest_seen = max(numbers, default=0)
+        while files.exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
 
 
 class StoredTable(VersionedFolder):

@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from secondcart.config import HORIZON_DAYS, PERSON, PURCHASED
 from secondcart.functions.dates import month_start
 from secondcart.functions.numbers import money_sum
-from secondcart.jobs.history import record_first_orders
 from secondcart.modeling.models import PropensityModel
 from secondcart.operators.joins import flag_missing, hot_keys, salted
 from secondcart.plans import order_parts, orders
+from secondcart.plans.sequences import record_first_orders
 from secondcart.scoring.rankings import with_decision
 from secondcart.sources.scratch import cached, materialize
 from secondcart.sources.stored import KeyedTable, Store

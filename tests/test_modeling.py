@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from secondcart.config import DEFAULT_TIMELINE, LABEL, PERSON, SNAPSHOT, Features
-from secondcart.modeling import kernels, preparation
+from secondcart.modeling import kernels, learners, preparation
 from secondcart.modeling.comparison import choose_model, compare_models
 from secondcart.modeling.learners import Boosting, Dummy, Forest, Logistic
 from secondcart.modeling.preparation import learn_preparation
@@ -104,7 +104,8 @@ def test_flat_forest_scores_equal_spark_ml(training):
         assert row.score == pytest.approx(theirs[row[PERSON]].probability[1], abs=1e-12)
 
 
-def test_trials_cut_from_one_forest_equal_smaller_forests(training, validation):
+def test_trials_cut_from_one_forest_equal_smaller_forests(training, validation, monkeypatch):
+    monkeypatch.setattr(learners, "SEARCH_TREE_SHARE", 1.0)
     trials = [Forest(20, 6, 10), Forest(5, 6, 10), Forest(20, 0, 10), Forest(20, 6, 50)]
     scored = Forest.score_trials(trials, training, validation).toPandas()
     cut = [rows for _, rows in scored.groupby("trial")]
