@@ -165,9 +165,12 @@ class Boosting(Learner):
     """Gradient-boosted trees that stop once a held-out share of the rows no longer improves.
 
     Spark ML grows trees level by level, so they get the greatest depth within ``max_leaves``.
+    It stops at the first tree that does not help, which on few rows is mostly chance. A fit that
+    stops short of ``min_trees`` is therefore done again with that many, on all rows.
     """
 
     name: ClassVar[str] = "boosting"
+    min_trees: int = 10
     max_trees: int = 100
     learning_rate: float = 0.1
     max_leaves: int = 31
@@ -183,6 +186,13 @@ class Boosting(Learner):
             min_leaf_rows=generator.randint(20, 79),
         )
 
+    @classmethod
+    def score_trials(
+        cls, trials: Sequence[Boosting], training: TrainingSet, rows: DataFrame
+    ) -> DataFrame:
+        """Judge each trial wherever it stops, which spares hundreds of second fits."""
+        return super().score_trials([replace(t, min_trees=1) for t in trials], training, rows)
+
     def _fit(self, training: TrainingSet) -> BoostedModel:
         booster = GBTClassifier(
             weightCol="weight",
@@ -190,13 +200,16 @@ class Boosting(Learner):
             stepSize=self.learning_rate,
             maxDepth=int(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,
-            validationIndicatorCol="held_out",
             validationTol=0.0,
             seed=self.seed,
         )
         held_out = uniform(self.seed, PERSON) < self.stopping_share
         design = training.design.withColumn("held_out", held_out)
-        return BoostedModel(training.preparation, booster.fit(design))
+        ensemble = booster.fit(design, {booster.validationIndicatorCol: "held_out"})
+        fewest = min(self.min_trees, self.max_trees)
+        if ensemble.getNumTrees < fewest:
+            ensemble = booster.fit(design, {booster.maxIter: fewest})
+        return BoostedModel(training.preparation, ensemble)
 
 
 def _log_uniform(generator: random.Random, low: float, high: float) -> float:
