@@ -14,9 +14,8 @@ WITH compared AS (
 )
 SELECT
     field,
-    count(*) AS n_compared,
-    count(*) FILTER (differs) AS n_different,
-    avg(differs::INTEGER) AS share_different
-FROM compared
-WHERE in_both OR field = 'presence'
+    count(*) FILTER (counts) AS n_compared,
+    count(*) FILTER (counts AND differs) AS n_different,
+    avg(differs::INTEGER) FILTER (counts) AS share_different
+FROM (SELECT *, in_both OR field = 'presence' AS counts FROM compared)
 GROUP BY field
