@@ -121,13 +121,16 @@ class ForestModel(TreeModel):
     """A random forest.
 
     Spark ML walks hundreds of trees of linked objects for every row. Sending a whole Arrow batch
-    down one flat tree at a time gives the same scores about ten times faster.
+    down one flat tree at a time gives the same scores several times faster.
     """
 
     ensemble_type = RandomForestClassificationModel
 
     def scores_within(self, spark: SparkSession, limits: np.ndarray | None) -> Column:
-        """An array of a row's scores under each line of (trees, depth, rows per leaf) limits."""
+        """An array of a row's scores, one per line of (trees, depth, rows per leaf) ``limits``.
+
+        Without limits it holds just the score of the whole forest.
+        """
         preparation, trees = asdict(self.preparation), self._flat_trees(spark)
         width = len(self.preparation.column_owners)
 

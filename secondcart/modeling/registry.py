@@ -20,6 +20,7 @@ from secondcart.modeling.preparation import Preparation
 from secondcart.sources import files
 from secondcart.sources.stored import VersionedFolder
 
+MODEL_FILE = "model.json"
 TARGET_FILE = "target.json"
 EXAMPLE_ROWS = 5
 RELOAD_TOLERANCE = 1e-8
@@ -47,20 +48,29 @@ class Artifact:
 class ModelRegistry(VersionedFolder):
     """The versions of one model."""
 
-    def register(self, model: PropensityModel, target: Mapping[str, Any], rows: DataFrame) -> int:
-        """Save a model with its target specification and an input example taken from ``rows``."""
+    def register(
+        self,
+        model: PropensityModel,
+        target: Mapping[str, Any],
+        rows: DataFrame,
+        verify_on: DataFrame,
+    ) -> Artifact:
+        """Save a model with its target specification and an input example taken from ``rows``.
+
+        The saved copy is loaded again and returned. Unless it scores every row of ``verify_on`` as
+        the model does, ``ReloadMismatch`` is raised and the version stays unseen.
+        """
         version = self.next_version()
         folder = self.folder(version)
         files.write_json(self.spark, f"{folder}/{TARGET_FILE}", dict(target))
         numbers = [F.col(name).cast("double") for name in model.features.numeric]
         example = rows.select(*numbers, *model.features.categorical).take(EXAMPLE_ROWS)
-        manifest = {
+        description = {
             "model_type": type(model).__name__,
             "features": model.features.names,
             "preparation": asdict(model.preparation),
             "state": model.save(folder),
             "input_example": [row.asDict() for row in example],
-            "saved_at": datetime.now(timezone.utc).isoformat(),
             "software": {
                 "secondcart": secondcart.__version__,
                 "spark": self.spark.version,
@@ -68,15 +78,27 @@ class ModelRegistry(VersionedFolder):
                 "numpy": np.__version__,
             },
         }
-        self.commit(version, manifest)
-        return version
+        files.write_json(self.spark, f"{folder}/{MODEL_FILE}", description)
+        artifact = self._read(version)
+        agrees = F.abs(F.col("score") - F.col("reloaded_score")) <= RELOAD_TOLERANCE
+        both = with_reloaded_score(model.score(verify_on), artifact.model)
+        if n_different := both.where(~agrees.eqNullSafe(True)).count():
+            raise ReloadMismatch(f"the reloaded model scores {n_different} rows differently")
+        self.commit(version, {"saved_at": datetime.now(timezone.utc).isoformat()})
+        return artifact
 
     def load(self, version: int | None = None) -> Artifact:
-        """A saved version, by default the newest."""
+        """A complete version, by default the newest."""
         version = version or self.latest()
-        manifest, folder = self.manifest(version), self.folder(version)
-        preparation = Preparation.from_dict(manifest["preparation"])
-        model = MODEL_TYPES[manifest["model_type"]].load(preparation, manifest["state"], folder)
+        if version is None or not self.is_complete(version):
+            raise FileNotFoundError(f"no such saved model at {self.path}")
+        return self._read(version)
+
+    def _read(self, version: int) -> Artifact:
+        folder = self.folder(version)
+        saved = files.read_json(self.spark, f"{folder}/{MODEL_FILE}")
+        preparation = Preparation.from_dict(saved["preparation"])
+        model = MODEL_TYPES[saved["model_type"]].load(preparation, saved["state"], folder)
         return Artifact(model, files.read_json(self.spark, f"{folder}/{TARGET_FILE}"), version)
 
 
@@ -114,11 +136,6 @@ def describe_target(
 
 
 def with_reloaded_score(scored: DataFrame, reloaded: PropensityModel) -> DataFrame:
-    """Score rows that already hold a ``score`` again, and fail if any row's two scores differ."""
+    """Add ``reloaded_score`` to rows that already hold a ``score``."""
     both = reloaded.score(scored.withColumnRenamed("score", "_original"))
-    both = both.withColumnsRenamed({"score": "reloaded_score", "_original": "score"})
-    agrees = F.abs(F.col("score") - F.col("reloaded_score")) <= RELOAD_TOLERANCE
-    n_different = both.where(~agrees.eqNullSafe(True)).count()
-    if n_different:
-        raise ReloadMismatch(f"the reloaded model scores {n_different} rows differently")
-    return both
+    return both.withColumnsRenamed({"score": "reloaded_score", "_original": "score"})

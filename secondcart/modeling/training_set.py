@@ -22,7 +22,7 @@ from secondcart.config import (
     Timeline,
 )
 from secondcart.modeling.preparation import Preparation, learn_preparation
-from secondcart.plans.panel import build_panel
+from secondcart.plans.published import current_panel
 from secondcart.sources.scratch import enable_checkpoints, materialize
 from secondcart.sources.tables import ShopTables
 
@@ -126,4 +126,5 @@ def modelling_rows(
 ) -> DataFrame:
     """The panel's wanted splits and features, and its spend, computed once for many passes."""
     columns = dict.fromkeys((PERSON, SNAPSHOT, "split", LABEL, "monetary", *features.names))
-    return materialize(in_splits(build_panel(tables, timeline), *splits).select(*columns), "panel")
+    wanted = in_splits(current_panel(tables, timeline), *splits)
+    return materialize(wanted.select(*columns), "panel")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.config import DEFAULT_TIMELINE, HORIZON_DAYS, REPORT_CUTOFF, Timeline
 from secondcart.operators.joins import attach
-from secondcart.plans import order_parts, orders, places, sequences, warehouse
+from secondcart.plans import order_parts, orders, places, published, sequences, warehouse
 from secondcart.plans.panel import panel_labels
-from secondcart.plans.panel_audit import audit_panel, publish_panel
+from secondcart.plans.panel_audit import audit_panel
 from secondcart.plans.snapshots import master_table
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
@@ -53,8 +53,7 @@ def order_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_enrichment(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Store each valid order's buyer, value, category, payment, review, delivery and distance."""
-    enriched = orders.enriched_orders(ShopTables.at(spark, data_dir))
-    return Store(spark, store).table("order_enrichment").replace(enriched)
+    return published.publish_enriched_orders(ShopTables.at(spark, data_dir), Store(spark, store))
 
 
 def order_engineered_features(
@@ -94,16 +93,9 @@ def customer_master_table(
     *,
     cutoff: date = REPORT_CUTOFF,
     horizon_days: int = HORIZON_DAYS,
-    enriched_store: str | None = None,
 ) -> DataFrame:
-    """Build the customer table at a cutoff: features up to it, labels from the horizon after it.
-
-    With ``enriched_store``, the enriched orders stored there are used instead of built anew.
-    """
-    if enriched_store:
-        enriched = Store(spark, enriched_store).table("order_enrichment").read()
-    else:
-        enriched = order_enrichment(spark, data_dir)
+    """Build the customer table at a cutoff: features up to it, labels from the horizon after it."""
+    enriched = published.current_enriched_orders(ShopTables.at(spark, data_dir))
     return master_table(enriched, cutoff, horizon_days)
 
 
@@ -122,7 +114,7 @@ def first_buyer_panel(
     store: str | None = None,
 ) -> DataFrame:
     """Build, audit and store the modelling panel with all candidate features."""
-    return publish_panel(ShopTables.at(spark, data_dir), Store(spark, store), timeline)
+    return published.publish_panel(ShopTables.at(spark, data_dir), Store(spark, store), timeline)
 
 
 def panel_split_audit(

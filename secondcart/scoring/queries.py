@@ -23,6 +23,7 @@ from secondcart.config import (
     VALIDATION,
     Timeline,
 )
+from secondcart.modeling.registry import with_reloaded_score
 from secondcart.modeling.training_set import in_splits
 from secondcart.operators.reshape import report_table
 from secondcart.plans.panel import cutoffs_of
@@ -48,7 +49,8 @@ def final_model_export(
     """Refit the production model on train and validation, save it, and verify the saved copy."""
     tables = ShopTables.at(spark, data_dir)
     release = release_production_model(tables, Store(spark, store), timeline)
-    return release.backtest.select(PERSON, SNAPSHOT, LABEL, "score", "reloaded_score")
+    both = with_reloaded_score(release.backtest, release.artifact.model)
+    return both.select(PERSON, SNAPSHOT, LABEL, "score", "reloaded_score")
 
 
 def permutation_importance(

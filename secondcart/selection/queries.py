@@ -10,7 +10,7 @@ from secondcart.modeling.learners import Forest, Learner
 from secondcart.modeling.preparation import NumericScale, learn_preparation
 from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
 from secondcart.operators.reshape import report_table
-from secondcart.plans.panel import build_panel
+from secondcart.plans.published import current_panel
 from secondcart.selection import association, collinearity, funnel
 from secondcart.selection.collinearity import HIGH_CORRELATION, MAX_INFLATION, Correlations
 from secondcart.selection.elimination import eliminate
@@ -19,7 +19,7 @@ from secondcart.sources.tables import ShopTables
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numeric candidates that do not vary."""
-    train = in_splits(build_panel(ShopTables.at(spark, data_dir)), TRAIN)
+    train = in_splits(current_panel(ShopTables.at(spark, data_dir)), TRAIN)
     return association.value_ranges(train, CANDIDATE_FEATURES.numeric)
 
 
@@ -64,7 +64,7 @@ def vif_pruning(spark: SparkSession, data_dir: str, *, limit: float = MAX_INFLAT
 
 def category_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate each categorical candidate against the label, and code its levels."""
-    train = in_splits(build_panel(ShopTables.at(spark, data_dir)), TRAIN)
+    train = in_splits(current_panel(ShopTables.at(spark, data_dir)), TRAIN)
     return association.level_counts(train, CANDIDATE_FEATURES.categorical)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from secondcart.sources import files
+from secondcart.sources.schemas import ANALYSIS_TABLES
 from secondcart.sources.scratch import scratch_path
 
 VERSION = "version"
@@ -44,10 +45,11 @@ class VersionedFolder:
 
     def latest(self) -> int | None:
         """The newest complete version, if there is one."""
-        for version in range(self._highest_started(), 0, -1):
-            if files.exists(self.spark, f"{self.folder(version)}/{MANIFEST}"):
-                return version
-        return None
+        return next(filter(self.is_complete, range(self._highest_started(), 0, -1)), None)
+
+    def is_complete(self, version: int) -> bool:
+        """Whether a version's write has finished."""
+        return files.exists(self.spark, f"{self.folder(version)}/{MANIFEST}")
 
     def exists(self) -> bool:
         """Whether any version is complete."""
@@ -87,25 +89,30 @@ class StoredTable(VersionedFolder):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], object] | None = None,
+        origin: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``check`` sees the written rows before any reader does. If it raises, the table keeps its
-        former rows.
+        former rows. ``origin`` records what the rows were made from.
         """
         version = self._write(rows, partition_by)
         if check:
             written = self.spark.read.schema(rows.schema).parquet(self.folder(version))
             check(written.select(*rows.columns))
-        self._publish(version, rows, [f"{VERSION}={version}"])
+        self._publish(version, rows, [f"{VERSION}={version}"], origin)
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. A stream passes its ``batch_id``, so that a replayed batch adds nothing."""
-        if batch_id is not None and self.exists() and self.manifest()["batch_id"] == batch_id:
+    def append(self, rows: DataFrame, origin: str | None = None) -> None:
+        """Add ``rows``, unless the last write had the same ``origin``, as a replayed batch does."""
+        if origin and self.comes_from(origin):
             return
         version = self._write(rows)
-        self._publish(version, rows, [*self._live(), f"{VERSION}={version}"], batch_id)
+        self._publish(version, rows, [*self._live(), f"{VERSION}={version}"], origin)
+
+    def comes_from(self, origin: str) -> bool:
+        """Whether the table exists and its last write recorded this origin."""
+        return self.exists() and self.manifest()["origin"] == origin
 
     def replace_partitions(self, rows: DataFrame, column: str, days: Collection[date]) -> None:
         """Make ``rows`` the content of some partitions of a date column, and keep all others."""
@@ -129,10 +136,10 @@ class StoredTable(VersionedFolder):
         return version
 
     def _publish(
-        self, version: int, rows: DataFrame, folders: list[str], batch_id: int | None = None
+        self, version: int, rows: DataFrame, folders: list[str], origin: str | None = None
     ) -> None:
         schema = rows.schema.jsonValue()
-        self.commit(version, {"folders": folders, "batch_id": batch_id, "schema": schema})
+        self.commit(version, {"folders": folders, "origin": origin, "schema": schema})
 
     def _scan(self) -> DataFrame:
         manifest = self.manifest()
@@ -182,6 +189,11 @@ class Store:
         """The table called ``name``, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
+    def origin(self, *settings: object) -> str:
+        """Describes a derived table's making. It changes when an extract is loaded here anew."""
+        versions = {name: self.table(name).latest() for name in ANALYSIS_TABLES}
+        return f"{settings} on {versions}"
+
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:
         """The table called ``name`` that is maintained by upserts on ``keys``."""
         return KeyedTable(self.spark, self.path(name), keys)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from secondcart.sources import files
 from secondcart.sources.csv_files import read_csv
 from secondcart.sources.schemas import TABLES
-from secondcart.sources.stored import StoredTable
+from secondcart.sources.stored import Store, StoredTable
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,17 +29,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class ShopTables:
     """Gives each source table by name, opening it on first use."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: Callable[[str], DataFrame], home: Store | None = None) -> None:
         self._open = functools.cache(open_table)
+        self._home = home
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> ShopTables:
         """The tables that lie in ``folder``."""
-        return cls(functools.partial(read_table, spark, str(folder)))
+        return cls(functools.partial(read_table, spark, str(folder)), Store(spark, str(folder)))
 
     def replacing(self, **stand_ins: DataFrame) -> ShopTables:
         """The same tables with some exchanged, for instance for a stream or a single delivery."""
         return ShopTables(lambda name: stand_ins[name] if name in stand_ins else self[name])
 
+    def published(self, name: str, *settings: object) -> DataFrame | None:
+        """A derived table that was stored in the folder with these settings since its last load."""
+        table = self._home and self._home.table(name)
+        if table and table.exists() and table.comes_from(self._home.origin(*settings)):
+            return table.read()
+        return None
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)

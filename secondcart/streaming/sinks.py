@@ -142,8 +142,8 @@ class ItemValidation(Sink):
             items = flag_missing(items, self._tables[parent], column, flag)
         accepted = ~F.greatest(*[flag for flag, _, _ in ITEM_CHECKS])
         with cached(items.withColumn("accepted", accepted)) as checked:
-            self.accepted.append(checked.where("accepted"), batch_id)
-            self.quarantined.append(checked.where("NOT accepted"), batch_id)
+            self.accepted.append(checked.where("accepted"), origin=f"batch {batch_id}")
+            self.quarantined.append(checked.where("NOT accepted"), origin=f"batch {batch_id}")
 
     def read(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantined.read())

@@ -1,6 +1,8 @@
 """The scheduled flows from end to end, including reruns and restarts."""
 
-from datetime import date, datetime
+import json
+from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -89,9 +91,9 @@ def test_retraining_logs_backtests_and_registers(spark, store):
     top_share = backtest.is_repeat[backtest.decile >= 8].sum() / backtest.is_repeat.sum()
     assert run["top_deciles_capture"].number_value == pytest.approx(top_share)
 
-    manifest = ModelRegistry(spark, store.path("model")).manifest()
-    assert list(manifest["input_example"][0]) == manifest["features"]
-    assert datetime.fromisoformat(manifest["saved_at"]).tzinfo
+    saved = json.loads(Path(store.path("model/version=1/model.json")).read_text())
+    assert list(saved["input_example"][0]) == saved["features"]
+    assert saved["software"]["spark"] == spark.version
 
 
 def test_the_study_delivers_consistent_findings(spark, store):

@@ -12,6 +12,7 @@ from secondcart.config import DEFAULT_TIMELINE, LABEL, PERSON, SNAPSHOT, Feature
 from secondcart.modeling import kernels, learners, preparation
 from secondcart.modeling.comparison import choose_model, compare_models
 from secondcart.modeling.learners import Boosting, Dummy, Forest, Logistic
+from secondcart.modeling.models import LinearModel
 from secondcart.modeling.preparation import learn_preparation
 from secondcart.modeling.registry import (
     ModelRegistry,
@@ -182,17 +183,24 @@ def test_tuning_is_adopted_unless_validation_suffers(tuned_auc, adopted):
     assert tuning.learner == (Logistic(2.0) if adopted else Logistic())
 
 
-def test_every_saved_version_stays_loadable(spark, planted, training, validation, store):
+def test_verified_versions_stay_loadable(spark, planted, training, validation, store, monkeypatch):
     registry = ModelRegistry(spark, store.path("model"))
     timeline = replace(DEFAULT_TIMELINE, horizon_days=60)
     target = describe_target(planted, timeline, Logistic(), PLANTED_FEATURES)
-    learners = (Dummy(), SMALL_FOREST, Boosting(max_trees=3), Logistic())
-    models = [learner.fit(training) for learner in learners]
-    assert [registry.register(model, target, planted) for model in models] == [1, 2, 3, 4]
+    families = (Dummy(), SMALL_FOREST, Boosting(max_trees=3), Logistic())
+    models = [learner.fit(training) for learner in families]
+    for model in models:
+        registry.register(model, target, planted, verify_on=validation)
     for version, model in enumerate(models, 1):
-        with_reloaded_score(model.score(validation), registry.load(version).model)
+        both = with_reloaded_score(model.score(validation), registry.load(version).model)
+        assert all(row.score == row.reloaded_score for row in both.collect())
+
+    blank = LinearModel.undecided(training.preparation).save("unused")
+    monkeypatch.setattr(LinearModel, "save", lambda model, folder: blank)
     with pytest.raises(ReloadMismatch):
-        with_reloaded_score(models[0].score(validation), registry.load().model)
+        registry.register(models[-1], target, planted, verify_on=validation)
+    with pytest.raises(FileNotFoundError):
+        registry.load(5)
 
     artifact = load_first(spark, [store.path("absent"), registry.path])
     assert (artifact.version, artifact.timeline) == (4, timeline)

@@ -16,12 +16,15 @@ from secondcart.config import (
     Timeline,
 )
 from secondcart.functions.dates import midnight
-from secondcart.plans import order_parts, orders, panel_audit, queries, warehouse
+from secondcart.plans import order_parts, orders, published, queries, warehouse
 from secondcart.plans.panel import panel_labels
-from secondcart.plans.panel_audit import PanelError, audit_panel, publish_panel
+from secondcart.plans.panel_audit import PanelError, audit_panel
+from secondcart.plans.published import PANEL_TABLE, publish_panel
 from secondcart.plans.sequences import labelled_first_orders
 from secondcart.plans.snapshots import master_table
+from secondcart.selection.queries import constant_features
 from secondcart.sources.scratch import materialize
+from secondcart.sources.tables import ShopTables
 from tests.made_up import histories, shop
 from tests.support import assert_same_rows, by_key
 
@@ -158,19 +161,30 @@ def test_a_leaky_panel_is_not_published(buyers, store, monkeypatch):
     good = publish_panel(buyers, store)
     assert len({file.split("/")[-2] for file in good.inputFiles()}) == 4
 
-    monkeypatch.setattr(panel_audit, "build_panel", lambda *_: good.withColumn(LABEL, F.lit(0)))
+    monkeypatch.setattr(published, "build_panel", lambda *_: good.withColumn(LABEL, F.lit(0)))
     with pytest.raises(PanelError):
         publish_panel(buyers, store)
-    assert_same_rows(store.table(panel_audit.PANEL_TABLE).read().collect(), good.collect())
+    assert_same_rows(store.table(PANEL_TABLE).read().collect(), good.collect())
 
-    monkeypatch.setattr(panel_audit, "build_panel", lambda *_: good)
+    monkeypatch.setattr(published, "build_panel", lambda *_: good)
     assert publish_panel(buyers, store).count() == 6
 
 
+def test_a_stored_panel_serves_until_the_next_load(spark, odd_dir, store):
+    queries.first_buyer_panel(spark, odd_dir, store=store.root)
+    from_store, from_sources = (constant_features(spark, path) for path in (store.root, odd_dir))
+    assert_same_rows(from_store.collect(), from_sources.collect())
+
+    tables = ShopTables.at(spark, store.root)
+    assert tables.published(PANEL_TABLE, Timeline(horizon_days=60)) is None
+    store.table("sellers").replace(shop(spark)["sellers"])
+    assert tables.published(PANEL_TABLE, Timeline()) is None
+
+
 def test_later_orders_change_no_feature(spark, odd_dir, store):
     cutoff, labels = date(2017, 9, 30), ("purchased_next_h", "is_churn", LABEL)
     enriched = queries.order_enrichment(spark, odd_dir, store=store.root)
-    full = queries.customer_master_table(spark, odd_dir, cutoff=cutoff, enriched_store=store.root)
+    full = queries.customer_master_table(spark, store.root, cutoff=cutoff)
     blind = master_table(enriched.where(F.col(PURCHASED) <= midnight(cutoff)), cutoff)
     assert_same_rows(full.drop(*labels).collect(), blind.drop(*labels).collect())
 

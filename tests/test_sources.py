@@ -108,8 +108,8 @@ def test_a_write_that_fails_its_check_stays_unseen(spark, store):
 
 def test_a_replayed_batch_is_appended_once(spark, store):
     table = store.table("log")
-    for batch_id in (0, 1, 1):
-        table.append(spark.range(2), batch_id)
+    for origin in ("batch 0", "batch 1", "batch 1"):
+        table.append(spark.range(2), origin)
     assert table.read().count() == 4
 
 

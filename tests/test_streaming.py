@@ -35,8 +35,8 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
 
     append = StoredTable.append
 
-    def append_and_crash(*arguments):
-        append(*arguments)
+    def append_and_crash(*arguments, **options):
+        append(*arguments, **options)
         raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
