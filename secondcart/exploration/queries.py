@@ -15,7 +15,7 @@ from secondcart.operators.joins import attach
 from secondcart.operators.quantiles import MEDIAN, exact_quantiles
 from secondcart.operators.reshape import melt, stack, whole_report
 from secondcart.plans import order_parts, orders
-from secondcart.plans.panel import panel_labels
+from secondcart.plans.published import current_labels
 from secondcart.plans.sequences import first_orders, labelled_first_orders
 from secondcart.plans.snapshots import activity_at
 from secondcart.sources.scratch import materialize
@@ -168,7 +168,8 @@ def category_repeat_rate(
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the size and repeat rate of the modelling population from snapshot to snapshot."""
-    rates = retention.repeat_rates(panel_labels(ShopTables.at(spark, data_dir)), SNAPSHOT, "split")
+    labels = current_labels(ShopTables.at(spark, data_dir))
+    rates = retention.repeat_rates(labels, SNAPSHOT, "split")
     return rates.withColumnRenamed("n_repeat", "n_positive")
 
 

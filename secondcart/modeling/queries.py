@@ -22,7 +22,7 @@ from secondcart.modeling.search import N_TRIALS, fold_layout, tune
 from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
 from secondcart.operators.reshape import spread
 from secondcart.operators.sampling import sample_exactly, with_stratified_fold
-from secondcart.plans.panel import panel_labels
+from secondcart.plans.published import current_labels
 from secondcart.sources.tables import ShopTables
 
 
@@ -108,7 +108,7 @@ def hyperparameter_search(
 
 
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = panel_labels(ShopTables.at(spark, data_dir))
+    labels = current_labels(ShopTables.at(spark, data_dir))
     return in_splits(labels, TRAIN).select(PERSON, SNAPSHOT, LABEL)
 
 

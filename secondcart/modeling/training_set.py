@@ -23,7 +23,7 @@ from secondcart.config import (
 )
 from secondcart.modeling.preparation import Preparation, learn_preparation
 from secondcart.plans.published import current_panel
-from secondcart.sources.scratch import enable_checkpoints, materialize
+from secondcart.sources.scratch import checkpointed, materialize
 from secondcart.sources.tables import ShopTables
 
 # Learners pass over their rows many times: tasks should be neither tiny nor too big to cache.
@@ -92,9 +92,8 @@ class TrainingSet:
         The person's id decides a row's partition and place in it, so a seeded learner draws the
         same rows on every run. The checkpoint keeps them there after the loss of an executor.
         """
-        enable_checkpoints(self.rows.sparkSession)
         n_tasks = tasks_for(self.rows.sparkSession, self.balance.n_rows)
-        return (
+        return checkpointed(
             self.rows.repartition(n_tasks, PERSON)
             .sortWithinPartitions(PERSON)
             .select(
@@ -103,7 +102,6 @@ class TrainingSet:
                 self.balance.weight().alias("weight"),
                 array_to_vector(self.preparation.columns()).alias("features"),
             )
-            .checkpoint()
         )
 
 

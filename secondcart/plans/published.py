@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from secondcart.config import DEFAULT_TIMELINE, SNAPSHOT, Timeline
 from secondcart.plans.orders import enriched_orders
-from secondcart.plans.panel import build_panel
+from secondcart.plans.panel import LABEL_COLUMNS, build_panel, panel_labels
 from secondcart.plans.panel_audit import audit_panel
 from secondcart.sources.scratch import materialize
 from secondcart.sources.stored import Store
@@ -41,3 +41,9 @@ def current_enriched_orders(tables: ShopTables) -> DataFrame:
 def current_panel(tables: ShopTables, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
     """The panel stored in the data folder for this timeline, or else the plan that builds it."""
     return tables.published(PANEL_TABLE, timeline) or build_panel(tables, timeline)
+
+
+def current_labels(tables: ShopTables, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
+    """As ``current_panel``, for jobs that need no features."""
+    panel = tables.published(PANEL_TABLE, timeline) or panel_labels(tables, timeline)
+    return panel.select(*LABEL_COLUMNS)

@@ -11,7 +11,7 @@ from secondcart.functions.numbers import flag
 from secondcart.operators.ordering import running_sums
 from secondcart.operators.reshape import spread
 from secondcart.plans import orders
-from secondcart.sources.scratch import cached
+from secondcart.sources.scratch import checkpointed
 from secondcart.sources.stored import KeyedTable
 from secondcart.sources.tables import ShopTables
 
@@ -55,26 +55,21 @@ def record_first_orders(table: KeyedTable, purchases: DataFrame) -> None:
 
     Neither the order of arrival nor a repeated delivery changes the outcome.
     """
-
-    def upsert(candidates: DataFrame) -> None:
-        table.upsert(first_orders(candidates).drop("order_id", PURCHASED))
-
-    purchases = purchases.select(PERSON, "order_id", PURCHASED)
-    if not table.exists():
-        upsert(purchases)
-        return
-    slots = [
-        {
-            PERSON: F.col(PERSON),
-            "order_id": F.col(f"{nth}_order_id"),
-            PURCHASED: F.col(f"{nth}_purchase_ts"),
-        }
-        for nth in ("first", "second")
-    ]
-    with cached(two_earliest(purchases).drop("order_rank")) as arrivals:
+    candidates = purchases.select(PERSON, "order_id", PURCHASED)
+    if table.exists():
+        arrivals = checkpointed(two_earliest(candidates).drop("order_rank"))
+        slots = [
+            {
+                PERSON: F.col(PERSON),
+                "order_id": F.col(f"{nth}_order_id"),
+                PURCHASED: F.col(f"{nth}_purchase_ts"),
+            }
+            for nth in ("first", "second")
+        ]
         known = spread(table.read().join(arrivals, PERSON, "left_semi"), slots).dropna()
         # At most four rows per person: one shuffle serves both the merge and the ranking.
-        upsert(arrivals.unionByName(known).repartition(PERSON).distinct())
+        candidates = arrivals.unionByName(known).repartition(PERSON).distinct()
+    table.upsert(first_orders(candidates).drop("order_id", PURCHASED))
 
 
 def order_sequence(purchases: DataFrame) -> DataFrame:

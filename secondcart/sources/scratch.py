@@ -5,8 +5,6 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,16 +49,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for repeated passes. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions as they are.
 
-
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative learners cut their lineage, unless the session already has a folder for it."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    Spark can drop it once it is no longer used, so it suits work that repeats within one run.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()

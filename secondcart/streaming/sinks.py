@@ -21,7 +21,7 @@ from secondcart.operators.joins import flag_missing, hot_keys, salted
 from secondcart.plans import order_parts, orders
 from secondcart.plans.sequences import record_first_orders
 from secondcart.scoring.rankings import with_decision
-from secondcart.sources.scratch import cached, materialize
+from secondcart.sources.scratch import checkpointed, materialize
 from secondcart.sources.stored import KeyedTable, Store
 from secondcart.sources.tables import ShopTables
 
@@ -141,9 +141,10 @@ class ItemValidation(Sink):
         for flag, column, parent in ITEM_CHECKS:
             items = flag_missing(items, self._tables[parent], column, flag)
         accepted = ~F.greatest(*[flag for flag, _, _ in ITEM_CHECKS])
-        with cached(items.withColumn("accepted", accepted)) as checked:
-            self.accepted.append(checked.where("accepted"), origin=f"batch {batch_id}")
-            self.quarantined.append(checked.where("NOT accepted"), origin=f"batch {batch_id}")
+        # Unlike a cache, a checkpoint leaves the last join free to split a hot seller.
+        checked = checkpointed(items.withColumn("accepted", accepted))
+        self.accepted.append(checked.where("accepted"), origin=f"batch {batch_id}")
+        self.quarantined.append(checked.where("NOT accepted"), origin=f"batch {batch_id}")
 
     def read(self) -> DataFrame:
         return self.accepted.read().unionByName(self.quarantined.read())
