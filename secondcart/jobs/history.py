@@ -29,9 +29,10 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Store the timeline's snapshots that are missing, or all with ``rebuild``, and return them.
 
-    Each snapshot is a partition of its own; those outside the timeline are left alone.
+    Each horizon has its own table, and each snapshot its own partition. Those outside the timeline
+    are left alone.
     """
-    table = store.table("customer_snapshots")
+    table = store.table(f"customer_snapshots_{timeline.horizon_days}d")
     cutoffs = cutoffs_of(tables, timeline)
     missing = cutoffs if rebuild else sorted(set(cutoffs) - table.partitions())
     passes = [missing[start : start + per_pass] for start in range(0, len(missing), per_pass)]

@@ -29,7 +29,8 @@ WITH aged AS (
 tallies AS (
     SELECT
         customer_unique_id, is_past, customer_state, top_category, payment_type,
-        is_past AND grouping_id() = 7 AS is_total,
+        is_past AND grouping(customer_state) + grouping(top_category) + grouping(payment_type) = 3
+            AS is_total,
         is_past AND customer_unique_id IS NOT NULL AS may_vote,
         count(*) AS n_orders,
         extract(DAY FROM min(age)) AS recency_days,

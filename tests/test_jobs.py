@@ -1,6 +1,7 @@
 """The scheduled flows from end to end, including reruns and restarts."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -37,6 +38,8 @@ def test_a_stopped_backfill_completes_only_what_is_missing(spark, odd_dir, store
 
     complete = backfill_snapshots(tables, store)
     assert passes == [7, 7, 11, 1]
+    shorter = backfill_snapshots(tables, store, replace(june, horizon_days=10))
+    assert shorter.where("is_churn = 1").count() > rebuilt.where("is_churn = 1").count()
     assert_matches_sql(complete, definition("monthly_snapshot_backfill"), odd_dir)
 
 
