@@ -12,8 +12,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from secondcart.sources.schemas import TABLES
-
 DUCKDB_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -29,10 +27,9 @@ def sample_dir(name: str) -> str:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(pattern)).create_view(name)
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
