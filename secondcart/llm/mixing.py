@@ -111,11 +111,13 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     def node(depth: int) -> Column:
         return F.array(*[F.col("leaf")[name] for name in LEVELS[:depth]]).cast("array<string>")
 
-    above = leaves.sparkSession.range(1).select(node(0).alias("node"), F.lit(total).alias("budget"))
-    for depth in depths:
+    def nodes(depth: int) -> DataFrame:
         family = node(depth - 1).alias("parent"), node(depth).alias("node")
-        nodes = wanted.groupBy(*family, recipe.weight(depth).alias("weight")).agg(capacity)
-        above = _share_out(nodes.join(above.toDF("parent", "parent_budget"), "parent"))
+        return wanted.groupBy(*family, recipe.weight(depth).alias("weight")).agg(capacity)
+
+    above = _share_out(nodes(1).withColumn("parent_budget", F.lit(total)))
+    for depth in depths[1:]:
+        above = _share_out(nodes(depth).join(above.toDF("parent", "parent_budget"), "parent"))
     return wanted.join(above, node(len(LEVELS)) == F.col("node")).drop("node")
 
 
