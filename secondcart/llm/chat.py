@@ -50,9 +50,9 @@ def rotate_perspectives(
     """Render rows of ``conv_id``, ``turn``, speaker and ``text`` from every ``perspective``.
 
     A result row holds the rendered ``text``, a ``turn_mask`` that is true for the participant's own
-    turns, and the ``loss_spans`` to train on, as code points from 0 with the end excluded. Dialogues
-    of more than ``max_part_turns`` come in several rows, whose texts in the order of ``part`` make
-    up the whole rendering. No task ever holds more than one such part.
+    turns, and the ``loss_spans`` to train on, as code points from 0 with the end excluded. A
+    dialogue of more than ``max_part_turns`` comes in several rows, whose texts in the order of
+    ``part`` make up the whole rendering, so even an endless one is never gathered in one task.
 
     A null text is empty, and a null speaker is called ``unknown``. Turns without a number come
     last, and equal numbers are ordered by speaker and content. A row that is repeated exactly

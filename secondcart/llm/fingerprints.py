@@ -18,7 +18,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from secondcart.llm.batches import derive, lists_of, offsets_of, ranges
 from secondcart.llm.corpus import identified, whole_text
@@ -56,7 +55,7 @@ def compare_texts(
 
     Besides ``keep``, ``n_chars`` and ``fingerprint``, each other text becomes a struct of its own
     ``fingerprint``, the code points in the ``shared_prefix`` and in the ``shared_suffix`` after
-    it, and their ``likeness``: that shared part of the longer text, which is 1 only for equal texts.
+    it, and their ``likeness``: the share of the longer text that these make up, 1 if equal.
     """
 
     def kernel(batch: pa.RecordBatch) -> list:
@@ -106,8 +105,8 @@ def match_spans(docs: DataFrame, probes: DataFrame) -> DataFrame:
         left, right = hashes.starts + within
         room = (hashes.lengths - within).min(axis=0) * exists
         fitting = np.clip(length, 0, room)
-        equal = exists & (fitting == length) & (hashes.of(left, fitting) == hashes.of(right, fitting))
-        return [equal, hashes.extension(left, right, room)]
+        same = hashes.of(left, fitting) == hashes.of(right, fitting)
+        return [exists & (fitting == length) & same, hashes.extension(left, right, room)]
 
     rows = rows.select(*asked, whole_text("left"), whole_text("right"))
     return derive(rows, asked, "equal boolean, extension long", lambda: kernel)

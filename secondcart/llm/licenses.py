@@ -74,9 +74,10 @@ def scan_licenses(
     ``matches`` lists every block that matches a template. ``labels`` has the labels of both, sorted
     and joined by commas, and ``score`` is the best containment: 1 for a phrase, 0 for nothing.
     """
-    spelled = [(label, WORD.findall(text.encode().lower())) for label, text in (*templates, *phrases)]
+    given = (*templates, *phrases)
+    spelled = [(label, WORD.findall(text.encode().lower())) for label, text in given]
     if not (templates and all(words for _, words in spelled) and 0 < min_containment <= 1):
-        raise ValueError("a scan needs templates, words in every wording and a containment in (0, 1]")
+        raise ValueError("a scan needs templates, no empty wording and a containment in (0, 1]")
     vocabulary = sorted({word for _, words in spelled for word in words})
     term_of = {word: term for term, word in enumerate(vocabulary)}
     wordings = [Wording(label, [term_of[word] for word in words]) for label, words in spelled]
@@ -114,7 +115,8 @@ def scan_licenses(
 def _ranks(findings: DataFrame, n_terms: int) -> list[int]:
     """Each term's place in the global order: by the number of documents that hold it."""
     frequencies = np.zeros(n_terms, np.int64)
-    for term, count in findings.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
+    occurrences = findings.select(F.explode("terms").alias("term"))
+    for term, count in occurrences.groupBy("term").count().collect():
         frequencies[term] = count
     return np.argsort(np.argsort(frequencies, kind="stable")).tolist()
 

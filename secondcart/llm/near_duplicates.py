@@ -147,7 +147,8 @@ def _exact_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) -> Dat
         return bar.denominator * shared >= bar.numerator * (both - shared)
 
     wanted = with_ids_in(texts.withColumnRenamed("doc_id", "node"), suspects.select("node"))
-    sets = materialize(derive(wanted, ["node"], "payload array<long>", lambda: full_sets), "shingles")
+    shingled = derive(wanted, ["node"], "payload array<long>", lambda: full_sets)
+    sets = materialize(shingled, "shingles")
     fills = F.ceil(F.size("payload") / TYPICAL_SHINGLES) / minhash.block_rows
     members = suspects.join(sets.select("node", F.least(fills, F.lit(1)).alias("fills")), "node")
     return spanning_links(members.withColumnRenamed("component", "group"), sets, similar)

@@ -87,7 +87,8 @@ class SubstringTables:
         for shift, flips, starts, sizes, rows in self._tables:
             probed = (code >> shift) % len(sizes) ^ flips
             found = rows[ranges(starts[probed], sizes[probed])]
-            near[found] = np.bitwise_count(self._codes[found] ^ code.view(np.uint64)) <= self._radius
+            distances = np.bitwise_count(self._codes[found] ^ code.view(np.uint64))
+            near[found] = distances <= self._radius
         return np.flatnonzero(near)
 
 

@@ -93,7 +93,8 @@ def quality_scores(
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_quality_model(docs, labels.where(~held_out), max_fit_docs=max_fit_docs)
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def bpe_round_trip(

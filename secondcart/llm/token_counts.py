@@ -27,6 +27,7 @@ from secondcart.llm.vocabularies import share_vocabulary
 # A task forgets the words it has counted once it knows this many.
 MAX_REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 4096
+SLICE_BYTES = 2**22
 
 
 def count_tokens(
@@ -47,14 +48,14 @@ def count_tokens(
         return lambda rows: [counter.count(rows["text"])]
 
     texts = docs.select("doc_id", whole_text())
-    short = texts.where(chunking.fits_one).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    short = texts.where(chunking.fits_one).withColumn("n_bytes", F.octet_length("text"))
+    counted = derive(short, ["doc_id", "n_bytes"], "n_tokens long", start_counting, SLICE_BYTES)
     pieces = stitch(
         texts.where(~chunking.fits_one),
         lambda: kind(vocabulary.value).scan,
         Chunking(chunking.stride, chunking.overlap, margin),
     )
-    spliced = per_row(pieces, F.sum(F.octet_length("piece")), F.sum("n_units"))
-    return derive(short, ["doc_id", "n_bytes"], "n_tokens long", start_counting, 2**22).union(spliced)
+    return counted.union(per_row(pieces, F.sum(F.octet_length("piece")), F.sum("n_units")))
 
 
 class TokenizersCounter:
@@ -68,9 +69,10 @@ class TokenizersCounter:
         specials = tokenizer.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in specials), default=0)
 
-        splitter = json.loads(tokenizer.pre_tokenizer.__getstate__() or "{}")
+        splitter = json.loads(definition)["pre_tokenizer"] or {}
         self._splits_at_spaces = (
-            splitter.get("use_regex")
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and tokenizer.normalizer is None
             and not any(t.lstrip or t.rstrip or " " in t.content for t in specials)

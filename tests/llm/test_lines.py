@@ -51,8 +51,9 @@ def test_dropping_updates_the_text_and_its_length_and_nothing_else(spark):
     docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.lit(-1).cast("long"))
     cleaned = lines.drop_repeated_lines(docs)
     assert cleaned.dtypes == docs.dtypes
-    found = [(r.text, r.n_chars, r.keep) for _, r in sorted(by_key(cleaned, "doc_id").items())]
-    assert found == [(FOOTER, -1, "extra"), ("é", 1, "extra"), ("", 0, "extra"), (None, -1, "extra")]
+    found = [row for _, row in sorted(by_key(cleaned, "doc_id").items())]
+    assert [(r.text, r.n_chars) for r in found] == [(FOOTER, -1), ("é", 1), ("", 0), (None, -1)]
+    assert {row.keep for row in found} == {"extra"}
 
 
 def test_an_empty_table_has_no_lines(spark):

@@ -29,7 +29,8 @@ TEXTS = "doc_id long, text string, lang string, source string"
     ids=["no shortage", "sibling source", "other language", "other domain", "all run dry"],
 )
 def test_a_shortage_goes_to_the_nearest_relatives_first(spark, total, expected):
-    supplies = [("en", "a", 10), ("en", "b", 50), ("de", "c", 100), (None, "d", 500), ("de", "e", 9)]
+    supplies = [("en", "a", 10), ("en", "b", 50), ("de", "c", 100), (None, "d", 500)]
+    supplies.append(("de", "e", 9))
     docs = table(spark, [(i, *leaf) for i, leaf in enumerate(supplies)], SIZED)
     weights = {"web/en": 3, "en": 99, "e": 0}
     recipe = Recipe({"d": "books"}, weights=weights, total_tokens=total, max_epochs=2)
@@ -46,7 +47,7 @@ def test_each_leaf_takes_exactly_the_prefix_of_its_seeded_epochs(spark):
     recipe = Recipe({"a": "books"}, weights={"web": 2.7}, total_tokens=200_003, max_epochs=2.5)
     mixture = mix(docs, recipe, F.col("size"))
 
-    reads = docs.where("size > 0").withColumn("epoch", F.explode(F.lit([0, 1, 2]).cast("array<long>")))
+    reads = docs.where("size > 0").selectExpr("*", "explode(sequence(0L, 2L)) AS epoch")
     order = reads.withColumn("place", uniform(recipe.seed, "epoch", "doc_id"))
     stream, budgets = order.orderBy("epoch", "place").collect(), mixture.budgets.collect()
     expected = []

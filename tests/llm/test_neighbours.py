@@ -84,6 +84,6 @@ def test_the_query_reaches_its_recall_on_the_sample(spark):
     rows = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     vectors = dict(rows.collect())
     truth = brute_force(vectors, [i for i in vectors if i % 20 == 0], 20)
-    found = {(r.query_id, r.vec_id) for r in queries.embedding_neighbours(spark, data_dir).collect()}
+    found = set(queries.embedding_neighbours(spark, data_dir)["query_id", "vec_id"].collect())
     assert len(found) == len(truth)
     assert np.mean([(query, i) in found for query, _, i, _ in truth]) >= 0.95

@@ -36,7 +36,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert len(long_lines) == len(set(long_lines))
     assert {-1, -2} <= set(cleaned) and {-1, -2} & set(distinct) == {-2}
     assert mixed.items() < distinct.items() < cleaned.items()
-    before, after = (sum(len((r.text or "").split()) for r in d.values()) for d in (distinct, mixed))
+    before, after = (
+        sum(len((row.text or "").split()) for row in kept.values()) for kept in (distinct, mixed)
+    )
     assert 0.8 <= after / before < 0.9
     decoded = byte_bpe.decode(outputs[-1], vocabulary_path(queries.ENCODING_RANKS))
     texts = decoded.select("doc_id", F.col("decoded").cast("string")).collect()

@@ -25,7 +25,8 @@ def junk(seed, n_words):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [(i, (prose if i % 3 else junk)(i, 20 + i % 200)) for i in range(100, 400)]
-    labels = [(i, int(i % 3 > 0)) for i, _ in texts] + [(0, 0), (4, 1), (4, 1), (3, None), (None, 1)]
+    labels = [(i, int(i % 3 > 0)) for i, _ in texts]
+    labels += [(0, 0), (4, 1), (4, 1), (3, None), (None, 1)]
     docs = documents(spark, texts + awkward_rows())
     return fit_quality_model(docs, table(spark, labels, LABELS), n_steps=100)
 

@@ -76,7 +76,8 @@ def test_stitched_ids_equal_the_library_and_decode_to_the_text(spark, ranks_path
     encoded = byte_bpe.encode(documents(spark, hard_rows()), ranks_path, chunking=SMALL_CHUNKS)
     found = byte_bpe.decode(encoded.withColumn("kept_ids", encoded.ids), ranks_path)
     texts = [(doc_id, text or "") for doc_id, text in hard_rows()]
-    assert_same_rows(found.collect(), [(i, library.encode_ordinary(t), t.encode()) for i, t in texts])
+    expected = [(doc_id, library.encode_ordinary(text), text.encode()) for doc_id, text in texts]
+    assert_same_rows(found.collect(), expected)
 
 
 def test_a_run_of_blanks_too_long_for_the_library_makes_the_round_trip(spark, ranks_path):
