@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.concurrency import together
 from secondcart.config import DEFAULT_TIMELINE, PERSON, SNAPSHOT, Timeline
+from secondcart.functions.dates import first_cutoff_seeing
 from secondcart.plans import orders
 from secondcart.plans.panel import LABEL_COLUMNS, cutoffs_of, place_first_buyers
 from secondcart.plans.sequences import record_first_orders
 from secondcart.plans.snapshots import snapshot_history
+from secondcart.sources.scratch import materialize
 from secondcart.sources.stored import Store, VersionedFolder
 from secondcart.sources.tables import ShopTables
 
@@ -65,28 +67,45 @@ class LabelHistory:
     def refresh(self, delivery: ShopTables, run: int) -> DataFrame:
         """Merge in a delivery's orders, and return the labels. Repeating a run changes nothing.
 
-        Only changed persons are written: those whose label window has closed, and those whom a
-        late order corrects or takes out of the panel.
+        Only two kinds of persons are looked at: those whose label window has closed, and those
+        whom a late order may correct or take out of the panel. Only changes are written.
         """
-        data_end, _ = together(
-            self._deliveries.spark,
-            lambda: self._advance_data_end(orders.data_end(delivery["shop_orders"]), run),
-            lambda: record_first_orders(self._firsts, orders.purchases(delivery)),
-        )
+        before = self._deliveries.manifest() if self._deliveries.exists() else {}
+        tables = orders.for_delivery(delivery, delivery["shop_orders"])
+        purchases = materialize(orders.purchases(tables), "purchases")
+        record_first_orders(self._firsts, purchases)
+
+        known_end = before.get("data_end") and datetime.fromisoformat(before["data_end"])
+        ends = known_end, orders.data_end(tables["shop_orders"])
+        data_end = max(filter(None, ends), default=None)
         cutoffs = self._timeline.cutoffs(data_end)
-        labels = place_first_buyers(self._firsts.read(), cutoffs, self._timeline).select(
-            *LABEL_COLUMNS, F.lit(run).alias("added_in_run"), F.lit(False).alias("withdrawn")
-        )
-        self._labels.upsert(_changes(labels, self.read()) if self._labels.exists() else labels)
+        if not self._labels.exists():
+            changes = self._label(self._firsts.read(), cutoffs, run)
+        elif before.get("timeline") != repr(self._timeline):
+            changes = _changes(self._label(self._firsts.read(), cutoffs, run), self.read())
+        else:
+            due = self._due(purchases, cutoffs[len(self._timeline.cutoffs(known_end)) :])
+            firsts, stored = (
+                table.read_around(due).join(due, PERSON, "left_semi")
+                for table in (self._firsts, self._labels)
+            )
+            changes = _changes(self._label(firsts, cutoffs, run), stored.where("NOT withdrawn"))
+        self._labels.upsert(changes)
+
+        done = {"run": run, "data_end": data_end, "timeline": repr(self._timeline)}
+        self._deliveries.commit(self._deliveries.next_version(), done)
         return self.read()
 
-    def _advance_data_end(self, delivered: datetime | None, run: int) -> datetime | None:
-        ends = [delivered] if delivered else []
-        if self._deliveries.exists() and (known := self._deliveries.manifest()["data_end"]):
-            ends.append(datetime.fromisoformat(known))
-        latest = max(ends, default=None)
-        self._deliveries.commit(self._deliveries.next_version(), {"run": run, "data_end": latest})
-        return latest
+    def _due(self, purchases: DataFrame, closed: Sequence[date]) -> DataFrame:
+        """The persons with a new purchase, and those who may enter at a newly ``closed`` cutoff."""
+        entry = first_cutoff_seeing(F.col("first_purchase_ts"), self._timeline.first_cutoff)
+        entering = self._firsts.revisions().where(entry.isin(*closed)).select(PERSON)
+        return materialize(purchases.select(PERSON).union(entering).distinct(), "due")
+
+    def _label(self, firsts: DataFrame, cutoffs: Sequence[date], run: int) -> DataFrame:
+        return place_first_buyers(firsts, cutoffs, self._timeline).select(
+            *LABEL_COLUMNS, F.lit(run).alias("added_in_run"), F.lit(False).alias("withdrawn")
+        )
 
 
 def _changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.sources import files
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
-# A key with this share of the rows counts as hot, so there are at most a hundred of them.
-HOT_SHARE = 0.01
+# The hashes of this many keys take 32 MB, and some 200 MB as a hash table.
+MAX_NARROWING_KEYS = 4_000_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -29,27 +27,16 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if size else lookup
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Every value of ``key`` that is hot, and possibly some more, from one pass and no sort."""
-    return rows.freqItems([key], HOT_SHARE).first()[0]
-
-
-def salted(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, with ``key`` turned into a pair of the key and a salt.
+def narrowed(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """Thin out ``rows``, without shuffling them, before they are joined with ``wanted``.
 
-    The facts of a ``hot`` key are dealt over all cores by their ``spread_by`` column, and only
-    those keys' dimension rows are repeated. This is for plans without adaptive execution.
+    All rows with a wanted key remain, and possibly others. ``wanted`` is counted, so it should be
+    stored. If it is too large for its keys to be broadcast, nothing is removed.
     """
-    n_salts = facts.sparkSession.sparkContext.defaultParallelism
-    copies = F.when(F.col(key).isin(*hot), n_salts).otherwise(1)
-
-    def paired(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.withColumn("salt", salt).withColumn(key, F.struct(key, "salt")).drop("salt")
-
-    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
-    return paired(facts, F.pmod(F.hash(spread_by), copies)), paired(dimension, every_salt)
+    if wanted.count() > MAX_NARROWING_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
 
 
 def attach(spine: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ aggregates on the map side, which keeps an order with very many rows off any sin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.config import ANALYSIS_RULES, RuleSet
 from secondcart.functions.numbers import MONEY, flag, money_sum, ratio
-from secondcart.operators.grouping import most_frequent
+from secondcart.operators.grouping import heaviest
 from secondcart.operators.joins import broadcast_if_small
+from secondcart.plans.places import with_point
 from secondcart.sources.tables import ShopTables
 
 # Order features that are the mean, over the items, of a product attribute.
@@ -26,18 +27,41 @@ LISTING_MEANS = {
 
 def item_totals(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
     """Size, price, freight, value and sellers. ``n_items`` is the highest line number."""
-    price = money_sum("price", rules.zero_empty_sums)
-    freight = money_sum("freight_value", rules.zero_empty_sums)
-    return (
+    n_sellers = F.count_distinct("seller_id").alias("n_sellers")
+    return tables["order_items"].groupBy("order_id").agg(*_totals(rules), n_sellers)
+
+
+def shipment_summaries(tables: ShopTables, rules: RuleSet = ANALYSIS_RULES) -> DataFrame:
+    """``item_totals``, the main ``seller_state`` and the ``origins``, from one join with sellers.
+
+    The main state ships most of the items; ties go to the first code. An origin is a known point
+    with the number of items it ships, so the lookup's size bounds the list of even a huge order.
+    """
+    sums = [
+        F.max("order_item_id").alias("order_item_id"),
+        *[F.sum(name).alias(name) for name in ("price", "freight_value", "n_rows")],
+    ]
+    n_sellers = F.sum("n_sellers").alias("n_sellers")
+    per_place = (
         tables["order_items"]
-        .groupBy("order_id")
-        .agg(
-            F.max("order_item_id").alias("n_items"),
-            price.alias("price"),
-            freight.alias("freight_value"),
-            (price + freight).cast(MONEY).alias("order_value"),
-            F.count_distinct("seller_id").alias("n_sellers"),
-        )
+        .withColumn("n_rows", F.lit(1))
+        .join(tables["sellers"], "seller_id", "left")
+        .groupBy("order_id", "seller_state", "seller_zip_code_prefix")
+        .agg(*sums, F.count_distinct("seller_id").alias("n_sellers"))
+    )
+    origin = F.when(F.col("point").isNotNull(), F.struct("point", "n_rows"))
+    # An order now has at most one row per place, and one shuffle serves both further steps.
+    per_state = (
+        with_point(per_place, "seller_zip_code_prefix", "point", tables)
+        .repartition("order_id")
+        .groupBy("order_id", "seller_state")
+        .agg(*sums, n_sellers, F.collect_list(origin).alias("origins"))
+    )
+    return per_state.groupBy("order_id").agg(
+        *_totals(rules),
+        n_sellers,
+        heaviest(F.col("seller_state"), F.col("n_rows"), ties_to_last=False).alias("seller_state"),
+        F.sort_array(F.flatten(F.collect_list("origins"))).alias("origins"),
     )
 
 
@@ -116,6 +140,16 @@ def review_scores(tables: ShopTables) -> DataFrame:
 
 
 def main_seller_states(tables: ShopTables) -> DataFrame:
-    """The state that ships most of the items; ties go to the first code."""
-    items = tables["order_items"].join(tables["sellers"], "seller_id")
-    return most_frequent(items, "order_id", ["seller_state"], ties_to_last=False)
+    """The state that ships most of the items, for jobs that need no more of the shipments."""
+    return shipment_summaries(tables).select("order_id", "seller_state")
+
+
+def _totals(rules: RuleSet) -> list[Column]:
+    price = money_sum("price", rules.zero_empty_sums)
+    freight = money_sum("freight_value", rules.zero_empty_sums)
+    return [
+        F.max("order_item_id").alias("n_items"),
+        price.alias("price"),
+        freight.alias("freight_value"),
+        (price + freight).cast(MONEY).alias("order_value"),
+    ]

@@ -11,9 +11,10 @@ from secondcart.config import ANALYSIS_RULES, PERSON, PURCHASED, VOID_STATUSES,
 from secondcart.functions.dates import whole_days
 from secondcart.functions.geo import region_of
 from secondcart.functions.numbers import flag, ratio
-from secondcart.operators.joins import attach
+from secondcart.operators.joins import attach, narrowed
 from secondcart.plans import order_parts
-from secondcart.plans.places import with_distance
+from secondcart.plans.places import distance_columns, with_point
+from secondcart.sources.scratch import materialize
 from secondcart.sources.tables import ShopTables
 
 DELIVERED = "order_delivered_customer_date"
@@ -101,16 +102,38 @@ def purchases(tables: ShopTables) -> DataFrame:
     return sales(tables).where(F.col(PERSON).isNotNull() & F.col(PURCHASED).isNotNull())
 
 
+def for_delivery(tables: ShopTables, delivered: DataFrame) -> ShopTables:
+    """The tables as far as some delivered orders need them, so that joins follow their number."""
+    orders = materialize(delivered, "delivery")
+    keys = {"shop_customers": "customer_id", "order_items": "order_id"}
+
+    def open_table(name: str) -> DataFrame:
+        if name in keys:
+            return narrowed(tables[name], orders, keys[name])
+        return orders if name == "shop_orders" else tables[name]
+
+    return ShopTables(open_table)
+
+
 def with_item_totals(orders: DataFrame, tables: ShopTables) -> DataFrame:
     """The orders with their size and value, null for an order without items."""
     return attach(orders, "order_id", order_parts.item_totals(tables))
 
 
+def with_shipments(
+    orders: DataFrame, tables: ShopTables, rules: RuleSet = ANALYSIS_RULES
+) -> DataFrame:
+    """Add size, value, main seller state and distance to orders with their buyer's zip prefix."""
+    located = with_point(orders, "customer_zip_code_prefix", "destination", tables)
+    shipped = attach(located, "order_id", order_parts.shipment_summaries(tables, rules))
+    return shipped.withColumns(distance_columns()).drop("origins", "destination")
+
+
 def measured_distances(tables: ShopTables) -> DataFrame:
     """The mean distance of every order, of any status, that has an item with both ends known."""
     placed = with_buyer(tables["shop_orders"], tables["shop_customers"])
-    measured = with_distance(placed.select("order_id", "customer_zip_code_prefix"), tables)
-    return measured.where(F.col("n_measured") > 0).drop("customer_zip_code_prefix")
+    measured = with_shipments(placed, tables).select("order_id", "n_measured", "distance_km")
+    return measured.where(F.col("n_measured") > 0)
 
 
 def delivery_columns(rules: RuleSet = ANALYSIS_RULES) -> dict[str, Column]:
@@ -130,19 +153,18 @@ def with_enrichment(
 ) -> DataFrame:
     """Add value, category, payment, review, delivery and distance to orders with buyers."""
     return attach(
-        with_distance(orders, tables),
+        with_shipments(orders, tables, rules),
         "order_id",
-        order_parts.item_totals(tables, rules),
         order_parts.product_summaries(tables, rules),
         order_parts.payment_summaries(tables, rules),
         order_parts.review_scores(tables),
     ).withColumns(delivery_columns(rules))
 
 
-def with_checkout_features(orders: DataFrame, tables: ShopTables) -> DataFrame:
-    """Add what is known at checkout to orders with their item, product and payment summaries."""
+def with_checkout_features(orders: DataFrame) -> DataFrame:
+    """Add what is known at checkout to orders with shipment, product and payment summaries."""
     purchased = F.col(PURCHASED)
-    return attach(orders, "order_id", order_parts.main_seller_states(tables)).withColumns(
+    return orders.withColumns(
         {
             "freight_ratio": ratio("freight_value", "order_value"),
             "avg_item_price": ratio("price", "n_items"),
@@ -167,8 +189,8 @@ def checkout_features(tables: ShopTables) -> DataFrame:
     orders = attach(
         sales(tables),
         "order_id",
-        order_parts.item_totals(tables),
+        order_parts.shipment_summaries(tables),
         order_parts.product_summaries(tables),
         order_parts.payment_summaries(tables),
     )
-    return with_checkout_features(orders, tables).select("order_id", *CHECKOUT_FEATURES)
+    return with_checkout_features(orders).select("order_id", *CHECKOUT_FEATURES)

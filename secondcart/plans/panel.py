@@ -70,7 +70,10 @@ def build_panel(tables: ShopTables, timeline: Timeline = DEFAULT_TIMELINE) -> Da
 
 def first_buyers_at(tables: ShopTables, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
     """Per cutoff, everyone with exactly one purchase so far, however long ago, with features."""
-    described = _with_features(first_orders(orders.purchases(tables)), tables)
+    earliest, latest = (midnight(F.lit(pick(cutoffs, default=None))) for pick in (min, max))
+    second = F.col("second_purchase_ts")
+    in_time = (F.col("first_purchase_ts") <= latest) & (second.isNull() | (second > earliest))
+    described = _with_features(first_orders(orders.purchases(tables)).where(in_time), tables)
     return _as_of_snapshot(at_each_cutoff(described, cutoffs), horizon_days).select(*BUYER_COLUMNS)
 
 
@@ -100,7 +103,7 @@ def _as_of_snapshot(firsts: DataFrame, horizon_days: int) -> DataFrame:
 
 def _with_features(firsts: DataFrame, tables: ShopTables) -> DataFrame:
     """With a single order, each customer aggregate is just that order's value."""
-    described = orders.with_checkout_features(orders.with_enrichment(firsts, tables), tables)
+    described = orders.with_checkout_features(orders.with_enrichment(firsts, tables))
     return described.withColumns(
         {
             "monetary": or_zero("order_value").cast(MONEY),

@@ -29,32 +29,23 @@ def zip_points(zip_lookup: DataFrame) -> DataFrame:
     )
 
 
-def with_distance(orders: DataFrame, tables: ShopTables) -> DataFrame:
-    """Add ``n_measured`` items and their mean ``distance_km`` from seller to customer.
-
-    ``orders`` has one row per order, with its ``customer_zip_code_prefix``. Items are counted per
-    seller prefix first, so the lookup's size bounds the rows of even a huge order.
-    """
+def with_point(rows: DataFrame, prefix: str, name: str, tables: ShopTables) -> DataFrame:
+    """Add the point of the zip ``prefix`` column as ``name``; null if the lookup has none."""
     points = broadcast_if_small(zip_points(tables["zip_lookup"]))
+    padded = rows.withColumn("zip", padded_zip(F.col(prefix)))
+    return padded.join(points, "zip", "left").withColumnRenamed("point", name).drop("zip")
 
-    def located(rows: DataFrame, prefix: str, name: str, how: str) -> DataFrame:
-        padded = rows.withColumn("zip", padded_zip(F.col(prefix)))
-        return padded.join(points, "zip", how).withColumnRenamed("point", name)
 
-    items = tables["order_items"].join(tables["sellers"], "seller_id")
-    shipments = items.groupBy("order_id", "seller_zip_code_prefix").count()
-    legs = (
-        located(orders, "customer_zip_code_prefix", "destination", "left")
-        .join(located(shipments, "seller_zip_code_prefix", "origin", "inner"), "order_id", "left")
-        .withColumn("km", great_circle_km(F.col("origin"), F.col("destination")))
-    )
-    measured = F.sum(F.when(F.col("km").isNotNull(), F.col("count")))
-    # The join leaves the rows partitioned by order, so regrouping them needs no new shuffle.
-    return legs.groupBy("order_id").agg(
-        *[F.any_value(name).alias(name) for name in orders.columns if name != "order_id"],
-        measured.alias("n_measured"),
-        ratio(F.sum(F.col("km") * F.col("count")), measured).alias("distance_km"),
-    )
+def distance_columns() -> dict[str, Column]:
+    """The ``n_measured`` items and their mean ``distance_km``, from origins to destination."""
+    origins = F.when(F.col("destination").isNotNull(), F.col("origins"))
+
+    def add_leg(km: Column, origin: Column) -> Column:
+        return km + origin.n_rows * great_circle_km(origin.point, F.col("destination"))
+
+    n_measured = F.aggregate(origins, F.lit(0).cast("long"), lambda n, origin: n + origin.n_rows)
+    total_km = F.aggregate(origins, F.lit(0.0), add_leg)
+    return {"n_measured": n_measured, "distance_km": ratio(total_km, n_measured)}
 
 
 def exact_centroids(geolocation: DataFrame) -> DataFrame:

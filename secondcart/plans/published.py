@@ -18,18 +18,20 @@ PANEL_TABLE = "first_buyer_panel"
 
 def publish_enriched_orders(tables: ShopTables, store: Store) -> DataFrame:
     """Build and store the enriched orders."""
-    return store.table(ENRICHED_TABLE).replace(enriched_orders(tables), origin=store.origin())
+    origin = tables.origin()
+    return store.table(ENRICHED_TABLE).replace(enriched_orders(tables), origin=origin)
 
 
 def publish_panel(
     tables: ShopTables, store: Store, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Build and store the panel, partitioned by snapshot. One that fails the audit stays unseen."""
+    origin = tables.origin(timeline)
     return store.table(PANEL_TABLE).replace(
         build_panel(tables, timeline).hint("rebalance", SNAPSHOT),
         partition_by=[SNAPSHOT],
         check=lambda written: audit_panel(written, tables, timeline),
-        origin=store.origin(timeline),
+        origin=origin,
     )
 
 

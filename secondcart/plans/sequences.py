@@ -11,7 +11,7 @@ from secondcart.functions.numbers import flag
 from secondcart.operators.ordering import running_sums
 from secondcart.operators.reshape import spread
 from secondcart.plans import orders
-from secondcart.sources.scratch import checkpointed
+from secondcart.sources.scratch import materialize
 from secondcart.sources.stored import KeyedTable
 from secondcart.sources.tables import ShopTables
 
@@ -57,7 +57,7 @@ def record_first_orders(table: KeyedTable, purchases: DataFrame) -> None:
     """
     candidates = purchases.select(PERSON, "order_id", PURCHASED)
     if table.exists():
-        arrivals = checkpointed(two_earliest(candidates).drop("order_rank"))
+        arrivals = materialize(two_earliest(candidates).drop("order_rank"), "arrivals")
         slots = [
             {
                 PERSON: F.col(PERSON),
@@ -66,7 +66,8 @@ def record_first_orders(table: KeyedTable, purchases: DataFrame) -> None:
             }
             for nth in ("first", "second")
         ]
-        known = spread(table.read().join(arrivals, PERSON, "left_semi"), slots).dropna()
+        stored = table.read_around(arrivals).join(arrivals, PERSON, "left_semi")
+        known = spread(stored, slots).dropna()
         # At most four rows per person: one shuffle serves both the merge and the ranking.
         candidates = arrivals.unionByName(known).repartition(PERSON).distinct()
     table.upsert(first_orders(candidates).drop("order_id", PURCHASED))

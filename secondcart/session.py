@@ -14,10 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The state of a stream has a row per customer, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Tree learners shuffle many small objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Jobs share most of their stages; the default of 100 classes forgets them within one job.

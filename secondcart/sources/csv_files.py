@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,36 +35,43 @@ def _reader(spark: SparkSession, multi_line: bool, record_end: str | None) -> Da
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str | None = None,
-    multi_line: bool = True,
-    record_end: str | None = None,
+    spark: SparkSession, path: str, schema: str | None = None, record_end: str | None = None
 ) -> DataFrame:
     """Read a CSV file or folder under ``schema``, or as all text without one.
 
     Only an empty field is null. A header or record that does not fit the schema fails the job
     that reads it. Line breaks inside a text become LF.
 
-    Args:
-        multi_line: quoted fields may hold line breaks. Spark then reads each file in one task, so
-            large extracts should come as many files. Switch it off to let Spark split a file.
-        record_end: what ends a record. By default each file's header line decides between LF
-            and CRLF.
+    Files are split over many tasks, and their records may end in LF or CRLF in any mix. The
+    exception is a file with a quoted line break, which a first pass finds. One task must read it,
+    and its records must end as its header does, or in ``record_end``; a mix that would alter a
+    value raises an error.
     """
-    rows = _reader(spark, multi_line, record_end).csv(path, schema=schema)
-    return _with_line_feeds(rows, r"\r\n?")
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    spanning = lines.where(F.col("value").contains('"') & open_quote).select("file").distinct()
+    whole = {_as_pattern(uri) for (uri,) in spanning.collect()}
+    if not whole:
+        return _reader(spark, False, None).csv(path, schema=schema)
+
+    if not record_end:
+        _refuse_mixed_ends(spark, sorted(whole), schema)
+    rows = _with_line_feeds(_reader(spark, True, record_end).csv(sorted(whole), schema), r"\r\n?")
+    splittable = sorted(set(map(_as_pattern, lines.inputFiles())) - whole)
+    if splittable:
+        rows = rows.union(_reader(spark, False, None).csv(splittable, rows.schema))
+    return rows
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, time_columns: Collection[str] = (), multi_line: bool = True
+    spark: SparkSession, path: str, time_columns: Collection[str] = ()
 ) -> DataFrame:
     """Read CSV knowing only its timestamp columns; every field has a say in the other types.
 
     Each column's metadata names its ``kind``: timestamp, integer, float or text. Spark's own
     inference is not used because it also reads ids such as ``12d`` or ``NaN`` as numbers.
     """
-    fields = read_csv(spark, path, multi_line=multi_line)
+    fields = read_csv(spark, path)
     widest = fields.agg(*[F.max(_narrowest_type(_named(name))) for name in fields.columns]).first()
     typed = []
     for name, index in zip(fields.columns, widest):
@@ -90,6 +99,23 @@ def write_csv(rows: DataFrame, path: str, record_end: str = "\n") -> None:
     ).csv(path)
 
 
+def _as_pattern(uri: str) -> str:
+    """The path pattern that matches just the file with this URI."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri).replace(":///", ":/", 1))
+
+
+def _refuse_mixed_ends(spark: SparkSession, paths: list[str], schema: str | None) -> None:
+    """Under an LF header, a CRLF record leaves its CR in the last field, outside any quotes."""
+
+    def n_ending_in_cr(trim_unquoted: bool) -> int:
+        rows = _reader(spark, True, None).csv(paths, schema, ignoreTrailingWhiteSpace=trim_unquoted)
+        last, kind = rows.dtypes[-1]
+        return rows.where(_named(last).endswith("\r")).count() if kind == "string" else 0
+
+    if (suspects := n_ending_in_cr(False)) and suspects > n_ending_in_cr(True):
+        raise ValueError(f"records end in both LF and CRLF beside quoted line breaks: {paths}")
+
+
 def _named(name: str) -> Column:
     """The column with this exact name, which a header is free to spell with dots."""
     return F.col("`{}`".format(name.replace("`", "``")))

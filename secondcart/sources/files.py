@@ -30,6 +30,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def describe_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, length and modification time of every file at or below ``path``, sorted."""
+    system, location = _locate(spark, path)
+    found, folders = [], [location] if system.exists(location) else []
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                name = entry.getPath().getName()
+                found.append((name, entry.getLen(), entry.getModificationTime()))
+    return sorted(found)
+
+
 def size_in_bytes(spark: SparkSession, uri: str) -> int:
     """The length of one file, named as ``DataFrame.inputFiles`` names it."""
     system, location = _locate(spark, unquote(uri))

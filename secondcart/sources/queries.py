@@ -2,29 +2,65 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.concurrency import map_together
 from secondcart.operators.profile import column_profile
-from secondcart.sources.csv_files import read_csv, read_csv_inferred
+from secondcart.operators.reshape import report_table
+from secondcart.sources.csv_files import read_csv_inferred
+from secondcart.sources.loading import ExtractRefused, Inspection, load_extract
 from secondcart.sources.schemas import EXTRACT_TABLES, TABLES
 from secondcart.sources.stored import Store
 
 
-def load_extracts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def load_extracts(
+    spark: SparkSession, data_dir: str, *, lenient: bool = False, store: str | None = None
+) -> DataFrame:
     """Load the ten ``<table>.csv`` extracts into the store, and report what arrived per column.
 
     Each table is replaced in full. A record that does not fit its columns and types fails the job
-    and leaves that table as it was. Afterwards the store can serve as any job's data folder.
+    and leaves that table as it was. So does an empty required field, unless the load is
+    ``lenient``. Afterwards the store can serve as any job's data folder.
     """
     target = Store(spark, store)
+    inspections = map_together(
+        spark, lambda name: load_extract(target, data_dir, name, lenient=lenient), EXTRACT_TABLES
+    )
+    faults = [fault for inspection in inspections for fault in inspection.faults]
+    if faults and not lenient:
+        raise ExtractRefused("; ".join(faults))
+    stored = {name: target.table(name).read() for name in EXTRACT_TABLES}
+    return column_profile(stored, "n_rows", "n_null", "n_chars")
 
-    def load(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{data_dir}/{name}.csv", TABLES[name].ddl)
-        return target.table(name).replace(rows)
 
-    stored = dict(zip(EXTRACT_TABLES, map_together(spark, load, EXTRACT_TABLES)))
-    return column_profile(stored, "n_rows", "n_null", "n_chars")
+def reload_extracts(
+    spark: SparkSession, data_dir: str, *, delivery: int = 1, store: str | None = None
+) -> DataFrame:
+    """Take in a numbered delivery, refusing each extract that leaves a required field empty.
+
+    Per table and required column, the report shows what arrived and what is stored afterwards.
+    """
+    target = Store(spark, store)
+
+    def reload(name: str) -> list[tuple]:
+        arrived, table = load_extract(target, data_dir, name, delivery), target.table(name)
+        held, stored = None, Inspection(name, 0, dict.fromkeys(arrived.n_empty, 0))
+        if table.exists():
+            held, stored = table.manifest()["origin"], Inspection.of(name, table.read())
+        return [
+            (delivery, name, column, arrived.n_records, n_empty, not arrived.faults)
+            + (held, stored.n_records - stored.n_empty[column])
+            for column, n_empty in arrived.n_empty.items()
+        ]
+
+    return report_table(
+        spark,
+        itertools.chain(*map_together(spark, reload, EXTRACT_TABLES)),
+        "delivery int, table_name string, column_name string, n_records bigint, n_empty bigint, "
+        "accepted boolean, stored_delivery int, n_stored bigint",
+    )
 
 
 def infer_extract_types(

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from secondcart.operators.joins import narrowed
 from secondcart.sources import files
-from secondcart.sources.schemas import ANALYSIS_TABLES
 from secondcart.sources.scratch import scratch_path
 
 VERSION = "version"
@@ -89,12 +89,12 @@ class StoredTable(VersionedFolder):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], object] | None = None,
-        origin: str | None = None,
+        origin: Any = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
         ``check`` sees the written rows before any reader does. If it raises, the table keeps its
-        former rows. ``origin`` records what the rows were made from.
+        former rows. ``origin``, any JSON value, records what the rows were made from.
         """
         version = self._write(rows, partition_by)
         if check:
@@ -136,7 +136,7 @@ class StoredTable(VersionedFolder):
         return version
 
     def _publish(
-        self, version: int, rows: DataFrame, folders: list[str], origin: str | None = None
+        self, version: int, rows: DataFrame, folders: list[str], origin: Any = None
     ) -> None:
         schema = rows.schema.jsonValue()
         self.commit(version, {"folders": folders, "origin": origin, "schema": schema})
@@ -158,17 +158,30 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        if len(self._live()) <= 1:
-            return super().read()
-        revisions = self._scan()
-        row = F.struct(*revisions.drop(VERSION).columns)
-        return revisions.groupBy(self.keys).agg(F.max_by(row, VERSION).alias("row")).select("row.*")
+        return self._newest(self._scan())
 
-    def upsert(self, rows: DataFrame) -> None:
+    def revisions(self) -> DataFrame:
+        """The rows of all live versions, superseded ones included. Reading them is a plain scan."""
+        return super().read()
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows of the keys in the stored table ``wanted``, and maybe of others.
+
+        The versions are thinned out before they are merged, so few keys mean a small shuffle.
+        """
+        return self._newest(narrowed(self._scan(), wanted, *self.keys))
+
+    def upsert(self, rows: DataFrame, origin: str | None = None) -> None:
         """Insert or revise ``rows``, which hold each key once. Repeating it changes nothing."""
-        self.append(rows)
+        self.append(rows, origin)
         if len(self._live()) >= MAX_LIVE_VERSIONS:
-            self.replace(self.read())
+            self.replace(self.read(), origin=origin)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        if len(self._live()) <= 1:
+            return revisions.drop(VERSION)
+        row = F.struct(*revisions.drop(VERSION).columns)
+        return revisions.groupBy(self.keys).agg(F.max_by(row, VERSION).alias("row")).select("row.*")
 
 
 class Store:
@@ -189,10 +202,9 @@ class Store:
         """The table called ``name``, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
-    def origin(self, *settings: object) -> str:
-        """Describes a derived table's making. It changes when an extract is loaded here anew."""
-        versions = {name: self.table(name).latest() for name in ANALYSIS_TABLES}
-        return f"{settings} on {versions}"
+    def part(self, name: str) -> Store:
+        """A store inside this one, for a job whose tables are named like another job's."""
+        return Store(self.spark, self.path(name))
 
     def keyed_table(self, name: str, *keys: str) -> KeyedTable:
         """The table called ``name`` that is maintained by upserts on ``keys``."""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.sources import files
 from secondcart.sources.csv_files import read_csv
-from secondcart.sources.schemas import TABLES
+from secondcart.sources.schemas import ANALYSIS_TABLES, TABLES
 from secondcart.sources.stored import Store, StoredTable
 
 
@@ -42,12 +43,37 @@ class ShopTables:
         """The same tables with some exchanged, for instance for a stream or a single delivery."""
         return ShopTables(lambda name: stand_ins[name] if name in stand_ins else self[name])
 
+    def origin(self, *settings: object) -> dict[str, str | None]:
+        """What a table that is now derived from these is made of. Take it before reading them."""
+        folder = self._home and self._home.root
+        sources = folder and _digest_of_sources(self._home.spark, folder)
+        return {"settings": repr(settings), "folder": folder, "sources": sources}
+
     def published(self, name: str, *settings: object) -> DataFrame | None:
-        """A derived table that was stored in the folder with these settings since its last load."""
+        """A derived table stored in the folder, if its settings and source files are still these.
+
+        A folder without source tables is held against the folder that the table was built from.
+        """
         table = self._home and self._home.table(name)
-        if table and table.exists() and table.comes_from(self._home.origin(*settings)):
-            return table.read()
-        return None
+        origin = table and table.exists() and table.manifest()["origin"]
+        if not isinstance(origin, dict) or origin["settings"] != repr(settings):
+            return None
+        current = self.origin()["sources"]
+        if not current and origin["folder"]:
+            current = _digest_of_sources(table.spark, origin["folder"])
+        return table.read() if current == origin["sources"] else None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
+
+
+def _digest_of_sources(spark: SparkSession, folder: str) -> str | None:
+    """Changes whenever a file of the analysis tables does; None if the folder has none."""
+    listing, present = {}, set(files.list_names(spark, folder))
+    for name in ANALYSIS_TABLES:
+        for entry in sorted(present & {f"{name}.parquet", f"{name}.csv"}):
+            listing[entry] = files.describe_files(spark, f"{folder}/{entry}")
+        stored = StoredTable(spark, f"{folder}/{name}")
+        if name in present and stored.exists():
+            listing[name] = files.describe_files(spark, stored.folder(stored.latest()))
+    return hashlib.sha256(repr(listing).encode()).hexdigest() if listing else None

@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from secondcart.sources.schemas import TABLES
 from secondcart.sources.stored import Store
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is worked through.
-
-    Attributes:
-        every: an interval such as ``5 minutes`` to keep running. Without it, the stream catches
-            up with what has arrived and stops.
-        max_batch_bytes: bounds a micro-batch, and with it the work that a stop can undo.
-    """
-
-    every: str | None = None
-    max_batch_bytes: int = 2**40
-
-
-CATCH_UP = Pace()
+# Bounds a micro-batch, and with it the work that a stop can undo.
+MAX_BATCH_BYTES = 2**40
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that arrive at ``<name>.parquet``, under the table's declared schema."""
     reader = spark.readStream.schema(TABLES[name].ddl)
     # As a pattern, the path may be a single file as well as a folder.
     pattern = f"{str(folder).rstrip('/')}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", pace.max_batch_bytes).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
-def start(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint in the store."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+def catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
+    """Resume a query from its checkpoint in the store, and run it until nothing new is left."""
     checkpoint = store.path(f"checkpoints/{name}")
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

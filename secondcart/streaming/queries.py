@@ -1,7 +1,8 @@
 """Entry points for the streams.
 
-Each reads one table of the data folder as a stream and the others as static tables. With a
-``store``, the next run resumes where this one stopped.
+Each reads one table of the data folder as a stream and the others as static tables, catches up
+with the files that have arrived, and stops. With a ``store``, the next run resumes there and sees
+the static tables as they are then. Deliver an order's customer and items no later than the order.
 """
 
 from __future__ import annotations
@@ -13,39 +14,55 @@ from secondcart.scoring.production import saved_model
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
 from secondcart.streaming import sinks
-from secondcart.streaming.feeds import CATCH_UP, Pace, read_feed, start
+from secondcart.streaming.feeds import MAX_BATCH_BYTES, catch_up, read_feed
 
 
 def stream_state_trend(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    store: str | None = None,
 ) -> DataFrame:
     """Keep monthly orders and revenue per customer state current as orders arrive."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
-    return _run(sinks.StateTrend(tables, target), data_dir, target, pace)
+    return _run(sinks.StateTrend(tables, target), data_dir, target, max_batch_bytes)
 
 
 def stream_customer_activity(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    store: str | None = None,
 ) -> DataFrame:
     """Keep each customer's first and last purchase, order count and spend current."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
-    return _run(sinks.CustomerActivity(tables, target), data_dir, target, pace)
+    return _run(sinks.CustomerActivity(tables, target), data_dir, target, max_batch_bytes)
 
 
 def stream_second_purchase(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    store: str | None = None,
 ) -> DataFrame:
     """Detect each buyer's second purchase as it arrives, so campaigns can stop targeting them."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
-    return _run(sinks.SecondPurchases(tables, target), data_dir, target, pace)
+    return _run(sinks.SecondPurchases(tables, target), data_dir, target, max_batch_bytes)
 
 
 def stream_item_validation(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    store: str | None = None,
 ) -> DataFrame:
     """Enforce the foreign keys of arriving order items: store good rows, quarantine the rest."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
-    items = _run(sinks.ItemValidation(tables, target), data_dir, target, pace)
+    items = _run(sinks.ItemValidation(tables, target), data_dir, target, max_batch_bytes)
     return items.drop("shipping_limit_date", "price", "freight_value")
 
 
@@ -54,21 +71,17 @@ def stream_batch_scoring(
     data_dir: str,
     *,
     model_paths: tuple[str, ...] = (),
-    pace: Pace = CATCH_UP,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
     store: str | None = None,
 ) -> DataFrame:
     """Score customer lists with the saved model as they are delivered."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
     model = saved_model(tables, target, model_paths).model
-    scored = _run(sinks.ListScoring(model, target), data_dir, target, pace)
+    scored = _run(sinks.ListScoring(model, target), data_dir, target, max_batch_bytes)
     return scored.select(PERSON, "recency_days", "avg_item_price", "score", "prioritise")
 
 
-def _run(sink: sinks.Sink, data_dir: str, store: Store, pace: Pace) -> DataFrame:
-    stream = read_feed(store.spark, data_dir, sink.source, pace)
-    query = start(sink.writer(stream), store, sink.name, pace)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def _run(sink: sinks.Sink, data_dir: str, store: Store, max_batch_bytes: int) -> DataFrame:
+    stream = read_feed(store.spark, data_dir, sink.source, max_batch_bytes)
+    catch_up(sink.writer(stream), store, sink.name)
     return sink.read()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,12 +17,12 @@ from secondcart.config import HORIZON_DAYS, PERSON, PURCHASED
 from secondcart.functions.dates import month_start
 from secondcart.functions.numbers import money_sum
 from secondcart.modeling.models import PropensityModel
-from secondcart.operators.joins import flag_missing, hot_keys, salted
-from secondcart.plans import order_parts, orders
+from secondcart.operators.joins import flag_missing, narrowed
+from secondcart.plans import orders
 from secondcart.plans.sequences import record_first_orders
 from secondcart.scoring.rankings import with_decision
 from secondcart.sources.scratch import checkpointed, materialize
-from secondcart.sources.stored import KeyedTable, Store
+from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
 
 UNKNOWN_STATE = "missing"
@@ -50,51 +50,83 @@ class Sink(ABC):
         """The result as stored so far."""
 
 
-class StateTrend(Sink):
-    """Orders and revenue per month and customer state."""
+class OrderTotals(Sink, ABC):
+    """Totals of the orders by ``keys``. Each batch is added to the stored rows that it touches."""
 
-    name, source = "state_trend", "shop_orders"
+    source = "shop_orders"
+    keys: ClassVar[tuple[str, ...]]
 
     def __init__(self, tables: ShopTables, store: Store) -> None:
         self._tables = tables
-        self._table = store.keyed_table(self.name, "order_month", "customer_state")
+        self._table = store.keyed_table(self.name, *self.keys)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables = _with_order_stream(self._tables, stream)
-        sales = _with_value(orders.sales(tables).where(F.col(PURCHASED).isNotNull()), tables)
-        totals = sales.groupBy(
-            month_start(F.col(PURCHASED)).alias("order_month"),
-            F.coalesce("customer_state", F.lit(UNKNOWN_STATE)).alias("customer_state"),
-        ).agg(F.count("*").alias("n_orders"), money_sum("order_value").alias("revenue"))
-        return _upserting(totals, self._table)
+        return stream.writeStream.foreachBatch(self.add)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch into the stored totals, unless it is the last one again."""
+        arrived = self._per_order(orders.for_delivery(self._tables, batch))
+        totals = arrived.groupBy(*self.keys).agg(*self._totals())
+        if self._table.exists():
+            fresh = materialize(totals.withColumn("touched", F.lit(True)), "totals")
+            both = fresh.unionByName(self._table.read_around(fresh), allowMissingColumns=True)
+            touched = F.max("touched").alias("touched")
+            merged = both.groupBy(*self.keys).agg(*self._totals(), touched)
+            totals = merged.where("touched").drop("touched")
+        self._table.upsert(totals, origin=f"batch {batch_id}")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @abstractmethod
+    def _per_order(self, tables: ShopTables) -> DataFrame:
+        """Each order that counts, as the keys and the totals of just that order."""
 
-class CustomerActivity(Sink):
-    """Each person's first and last purchase, order count and spend."""
+    @abstractmethod
+    def _totals(self) -> list[Column]:
+        """The aggregates that turn several rows of totals into one."""
 
-    name, source = "customer_activity", "shop_orders"
 
-    def __init__(self, tables: ShopTables, store: Store) -> None:
-        self._tables = tables
-        self._table = store.keyed_table(self.name, PERSON)
+class StateTrend(OrderTotals):
+    """Orders and revenue per month and customer state."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        tables = _with_order_stream(self._tables, stream)
-        purchases = _with_value(orders.purchases(tables), tables)
-        activity = purchases.groupBy(PERSON).agg(
-            F.min(PURCHASED).alias("first_purchase_ts"),
-            F.max(PURCHASED).alias("last_purchase_ts"),
-            F.count("*").alias("frequency"),
-            money_sum("order_value").alias("monetary"),
-            (F.count("*") == 1).alias("is_first_time"),
+    name, keys = "state_trend", ("order_month", "customer_state")
+
+    def _per_order(self, tables: ShopTables) -> DataFrame:
+        dated = orders.sales(tables).where(F.col(PURCHASED).isNotNull())
+        return orders.with_item_totals(dated, tables).select(
+            month_start(F.col(PURCHASED)).alias("order_month"),
+            F.coalesce("customer_state", F.lit(UNKNOWN_STATE)).alias("customer_state"),
+            F.lit(1).alias("n_orders"),
+            F.col("order_value").alias("revenue"),
         )
-        return _upserting(activity, self._table)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _totals(self) -> list[Column]:
+        return [F.sum("n_orders").alias("n_orders"), money_sum("revenue").alias("revenue")]
+
+
+class CustomerActivity(OrderTotals):
+    """Each person's first and last purchase, order count and spend."""
+
+    name, keys = "customer_activity", (PERSON,)
+
+    def _per_order(self, tables: ShopTables) -> DataFrame:
+        return orders.with_item_totals(orders.purchases(tables), tables).select(
+            PERSON,
+            F.col(PURCHASED).alias("first_purchase_ts"),
+            F.col(PURCHASED).alias("last_purchase_ts"),
+            F.lit(1).alias("frequency"),
+            F.col("order_value").alias("monetary"),
+        )
+
+    def _totals(self) -> list[Column]:
+        return [
+            F.min("first_purchase_ts").alias("first_purchase_ts"),
+            F.max("last_purchase_ts").alias("last_purchase_ts"),
+            F.sum("frequency").alias("frequency"),
+            money_sum("monetary").alias("monetary"),
+            (F.sum("frequency") == 1).alias("is_first_time"),
+        ]
 
 
 class SecondPurchases(Sink):
@@ -112,7 +144,7 @@ class SecondPurchases(Sink):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def record(batch: DataFrame, batch_id: int) -> None:
-            arrived = orders.purchases(self._tables.replacing(shop_orders=batch))
+            arrived = orders.purchases(orders.for_delivery(self._tables, batch))
             record_first_orders(self._table, arrived)
 
         return stream.writeStream.foreachBatch(record)
@@ -138,8 +170,10 @@ class ItemValidation(Sink):
 
     def route(self, items: DataFrame, batch_id: int) -> None:
         """Check one micro-batch, and append each item with its flags to one of the two tables."""
+        items = arrived = materialize(items, "delivery")
         for flag, column, parent in ITEM_CHECKS:
-            items = flag_missing(items, self._tables[parent], column, flag)
+            parents = narrowed(self._tables[parent], arrived, column)
+            items = flag_missing(items, parents, column, flag)
         accepted = ~F.greatest(*[flag for flag, _, _ in ITEM_CHECKS])
         # Unlike a cache, a checkpoint leaves the last join free to split a hot seller.
         checked = checkpointed(items.withColumn("accepted", accepted))
@@ -164,21 +198,3 @@ class ListScoring(Sink):
 
     def read(self) -> DataFrame:
         return self._store.spark.read.parquet(self._store.path(self.name))
-
-
-def _with_order_stream(tables: ShopTables, stream: DataFrame) -> ShopTables:
-    """A stateful stream has no adaptive execution, so the customers hot so far are salted."""
-    hot = hot_keys(tables["shop_orders"], "customer_id")
-    stream, customers = salted(stream, tables["shop_customers"], "customer_id", hot, "order_id")
-    return tables.replacing(shop_orders=stream, shop_customers=customers)
-
-
-def _with_value(sales: DataFrame, tables: ShopTables) -> DataFrame:
-    """The items are totalled once, before the stream starts, instead of in every micro-batch."""
-    values = order_parts.item_totals(tables).select("order_id", "order_value")
-    return sales.join(materialize(values, "order-values"), "order_id", "left")
-
-
-def _upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    changes = aggregate.writeStream.outputMode("update")
-    return changes.foreachBatch(lambda changed, batch_id: table.upsert(changed))

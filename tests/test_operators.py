@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from secondcart.operators import ordering, quantiles
+from secondcart.operators import joins, ordering, quantiles
 from secondcart.operators.grouping import most_frequent
-from secondcart.operators.joins import broadcast_if_small, hot_keys, salted
+from secondcart.operators.joins import broadcast_if_small, narrowed
 from secondcart.operators.sampling import sample_exactly, with_stratified_fold
 from secondcart.sources.scratch import materialize
 from tests import brute_force
@@ -110,14 +110,11 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark, events):
         assert "BroadcastHashJoin" not in plan(broadcast_if_small(spark.range(5)))
 
 
-def test_salting_spreads_a_hot_key_and_keeps_the_join(events):
-    sizes = events.groupBy("g").count()
-    assert "hot" in hot_keys(events, "g")
-    facts, dimension = salted(events, sizes, "g", ["hot"], "id")
-    joined = facts.join(dimension, "g").where("g.g IS NOT NULL")
-    assert_same_rows(joined.drop("g").collect(), events.join(sizes, "g").drop("g").collect())
-    n_cores = events.sparkSession.sparkContext.defaultParallelism
-    assert facts.select("g").distinct().count() == dimension.count() == sizes.count() + n_cores - 1
+def test_narrowing_keeps_every_wanted_key_and_gives_way_to_many(events, monkeypatch):
+    wanted = materialize(events.where("id % 100 = 0"), "wanted")
+    assert_same_rows(narrowed(events, wanted, "g", "id").collect(), wanted.collect())
+    monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", 5)
+    assert narrowed(events, wanted, "id") is events
 
 
 def test_sample_has_the_exact_size_and_ignores_the_layout(events):

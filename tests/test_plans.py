@@ -25,7 +25,7 @@ from secondcart.plans.snapshots import master_table
 from secondcart.selection.queries import constant_features
 from secondcart.sources.scratch import materialize
 from secondcart.sources.tables import ShopTables
-from tests.made_up import histories, shop
+from tests.made_up import histories, shop, write_tables
 from tests.support import assert_same_rows, by_key
 
 
@@ -181,6 +181,18 @@ def test_a_stored_panel_serves_until_the_next_load(spark, odd_dir, store):
     assert tables.published(PANEL_TABLE, Timeline()) is None
 
 
+def test_a_table_built_from_changed_files_is_not_served(spark, odd_rows, odd_dir, tmp_path):
+    early, late = odd_rows["shop_orders"][:500], odd_rows["shop_orders"][500:]
+    data_dir = write_tables(tmp_path, {**odd_rows, "shop_orders": early})
+    for root in (data_dir, f"{data_dir}/apart"):
+        queries.order_enrichment(spark, data_dir, store=root)
+        assert ShopTables.at(spark, root).published("order_enrichment")
+    write_tables(tmp_path, {"shop_orders": late})
+    assert ShopTables.at(spark, root).published("order_enrichment") is None
+    fresh, whole = (queries.customer_master_table(spark, path) for path in (data_dir, odd_dir))
+    assert_same_rows(fresh.collect(), whole.collect())
+
+
 def test_later_orders_change_no_feature(spark, odd_dir, store):
     cutoff, labels = date(2017, 9, 30), ("purchased_next_h", "is_churn", LABEL)
     enriched = queries.order_enrichment(spark, odd_dir, store=store.root)

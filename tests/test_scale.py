@@ -1,12 +1,13 @@
 """The shape of the plans: what they read, how often they shuffle, and how they meet a hot key."""
 
 import re
+from datetime import date
 
 import pytest
 
 from secondcart.cli import commands
 from secondcart.plans import order_parts, orders
-from secondcart.plans.panel import build_panel, panel_labels
+from secondcart.plans.panel import build_panel, first_buyers_at, panel_labels
 from secondcart.sources.tables import ShopTables
 from tests.made_up import write_tables
 from tests.support import plan_of, sample_dir, settings
@@ -51,6 +52,30 @@ def test_only_the_two_lookups_are_broadcast(tables):
     assert set(joins) == {"zip", "product_category_name"}
 
 
+def test_the_panel_reads_the_items_twice_and_the_sellers_once(tables):
+    plan = plan_of(build_panel(tables))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("price#" in scan for scan in scans) == 2
+    assert sum("seller_id#" in scan for scan in scans) == 2
+    assert plan.count("Exchange hashpartitioning") <= 18
+
+
+def test_only_buyers_who_qualify_at_a_cutoff_are_enriched(tables):
+    plan = plan_of(first_buyers_at(tables, [date(2017, 3, 31)], 90))
+    _, below_the_shuffle = plan.split("Exchange hashpartitioning(order_id", 1)
+    assert re.search(r"Filter .*second_purchase_ts#\d+ > 2017-03-31", below_the_shuffle)
+
+
+def test_a_delivery_thins_out_the_tables_before_any_shuffle(spark, tables, store):
+    table = store.keyed_table("state", "id")
+    for _ in range(2):
+        table.upsert(spark.range(100))
+    delivery = orders.for_delivery(tables, tables["shop_orders"].limit(3))
+    for rows in (table.read_around(spark.range(3)), order_parts.item_totals(delivery)):
+        assert 0 < rows.count() <= 3
+        assert "LeftSemi" in plan_of(rows).rpartition("Exchange hashpartitioning")[2]
+
+
 def test_unused_parts_of_the_panel_are_not_read(tables):
     plan = plan_of(build_panel(tables).select("monetary", "is_repeat"))
     assert not re.search("review_score|payment_value|product_weight_g|customer_city", plan)
@@ -68,7 +93,7 @@ def test_a_person_is_thinned_to_two_orders_before_the_only_shuffle_by_person(tab
 
 
 @pytest.mark.parametrize(
-    "summarise", [order_parts.product_summaries, order_parts.main_seller_states]
+    "summarise", [order_parts.product_summaries, orders.measured_distances]
 )
 def test_a_hot_product_or_seller_is_split_across_tasks(spark, odd_rows, tmp_path, summarise):
     write_tables(tmp_path, {**odd_rows, "order_items": []})

@@ -8,10 +8,11 @@ import pytest
 
 from secondcart.sources import scratch, stored
 from secondcart.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from secondcart.sources.queries import load_extracts
+from secondcart.sources.loading import ExtractRefused
+from secondcart.sources.queries import load_extracts, reload_extracts
 from secondcart.sources.schemas import EXTRACT_TABLES, TABLES
 from secondcart.sources.tables import read_table
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, settings
 
 SCHEMA = "id int, text string"
 
@@ -48,6 +49,25 @@ def test_written_csv_reads_back(spark, tmp_path, end):
     assert_same_rows(read_csv(spark, path, SCHEMA).collect(), enumerate(texts))
 
 
+@pytest.mark.parametrize(("first", "later"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_mixed_record_ends_never_alter_a_value(spark, csv_file, first, later):
+    content = f"id,text{first}1,SP{later}2,{later}"
+    assert read_csv(spark, csv_file(content), SCHEMA).collect() == [(1, "SP"), (2, None)]
+    with pytest.raises(Exception, match="both LF and CRLF|FAILED_READ_FILE"):
+        read_csv(spark, csv_file(f'{content}3,"a\nb"{later}'), SCHEMA).collect()
+
+
+def test_only_a_file_with_quoted_line_breaks_is_read_by_one_task(spark, tmp_path):
+    plain = [(i, f'say "{i}"') for i in range(20_000)]
+    records = [f'{i},"say ""{i}"""' for i, _ in plain]
+    (tmp_path / "large.csv").write_text("\n".join(["id,text", *records]))
+    (tmp_path / "odd [name].csv").write_bytes(b'id,text\n-1,"a\nb\r"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        rows = read_csv(spark, str(tmp_path), SCHEMA)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(rows.collect(), [*plain, (-1, "a\nb\n")])
+
+
 # These files are deliberately corrupted.
 @pytest.mark.parametrize(
     "content", ["id,text\none,a", "id,text\n1", "id,text\n1,a,b", 'id,text\n1,"a"b', "text,id\n1,2"]
@@ -86,9 +106,27 @@ def test_reload_replaces_tables_and_a_bad_delivery_leaves_them(spark, csv_file,
     deliver("sellers", "s2,too few")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_extracts(spark, str(tmp_path), store=store.root)
+    deliver("sellers", '"",01037,"two\nlines",SP', "NULL, ,,")
+    with pytest.raises(ExtractRefused, match="^sellers.seller_id is empty in 1 records$"):
+        load_extracts(spark, str(tmp_path), store=store.root)
     assert read_table(spark, store.root, "sellers").collect() == [("s1", "01037", None, "SP")] * 2
 
 
+def test_a_refused_extract_keeps_its_table_and_the_others_go_in(spark, csv_file, tmp_path, store):
+    def deliver(number, **records):
+        for name in EXTRACT_TABLES:
+            csv_file("\n".join([",".join(TABLES[name].columns), *records.get(name, [])]), name)
+        report = reload_extracts(spark, str(tmp_path), delivery=number, store=store.root)
+        return {key: row[3:] for key, row in by_key(report, "table_name", "column_name").items()}
+
+    first = deliver(1, sellers=['s1,01037,"two\nlines",SP'], category_translation=[",toys"])
+    assert first["category_translation", "product_category_name"] == (1, 1, False, None, 0)
+    second = deliver(2, sellers=["s2,,,", "s3,1,,"], category_translation=["a,", "a,"])
+    assert second["sellers", "seller_id"] == (2, 0, False, 1, 1)
+    assert second["category_translation", "product_category_name"] == (2, 0, True, 2, 2)
+    assert read_table(spark, store.root, "sellers").first().seller_city == "two\nlines"
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table sellers"):
         read_table(spark, str(tmp_path), "sellers")

@@ -8,12 +8,9 @@ from pyspark.errors import StreamingQueryException
 from secondcart.sources.stored import StoredTable
 from secondcart.statements import definition
 from secondcart.streaming import queries
-from secondcart.streaming.feeds import Pace
 from tests.made_up import write_tables
 from tests.support import assert_matches_sql
 
-FILE_BY_FILE = Pace(max_batch_bytes=1)
-
 
 @pytest.mark.parametrize(
     ("query", "source"),
@@ -41,7 +38,25 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
         patch.setattr(StoredTable, "append", append_and_crash)
-        query(spark, data_dir, pace=FILE_BY_FILE, store=store.root)
+        query(spark, data_dir, max_batch_bytes=1, store=store.root)
 
-    result = query(spark, data_dir, pace=FILE_BY_FILE, store=store.root)
+    result = query(spark, data_dir, max_batch_bytes=1, store=store.root)
     assert_matches_sql(result, definition(query.__name__), odd_dir)
+
+
+def test_each_run_sees_the_customers_and_items_that_came_with_its_orders(
+    spark, odd_rows, odd_dir, store, tmp_path
+):
+    late_customers = {row["customer_id"] for row in odd_rows["shop_customers"][::2]}
+    late = late_customers | {
+        row["order_id"] for row in odd_rows["shop_orders"] if row["customer_id"] in late_customers
+    }
+    keys = {"shop_orders": "order_id", "shop_customers": "customer_id", "order_items": "order_id"}
+    for is_late in (False, True):
+        delivery = {
+            name: [row for row in odd_rows[name] if (row[key] in late) == is_late]
+            for name, key in keys.items()
+        }
+        data_dir = write_tables(tmp_path / "data", delivery)
+        result = queries.stream_customer_activity(spark, data_dir, store=store.root)
+    assert_matches_sql(result, definition("stream_customer_activity"), odd_dir)
