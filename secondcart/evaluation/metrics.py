@@ -62,24 +62,26 @@ def ranking_metrics(
     )
 
 
-def roc_points(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group, the origin and then one point of the ROC curve per distinct score."""
+def cut_points(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, the counts and their totals at every ``threshold``; a null one flags nobody."""
     counts = ("point", "true_positives", "false_positives")
     point = F.struct(F.col("score").alias("threshold"), *counts)
     origin = F.struct(F.lit(None).alias("threshold"), *[F.lit(0).alias(name) for name in counts])
     points = F.when(F.col("point") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return (
-        thresholds(scored, groups)
-        .select(*groups, "true_positives_total", "false_positives_total", F.inline(points))
-        .select(
-            *groups,
-            "point",
-            "threshold",
-            "true_positives",
-            "false_positives",
-            ratio("true_positives", "true_positives_total").alias("tpr"),
-            ratio("false_positives", "false_positives_total").alias("fpr"),
-        )
+    totals = "true_positives_total", "false_positives_total"
+    return thresholds(scored, groups).select(*groups, *totals, F.inline(points))
+
+
+def roc_points(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, the origin and then one point of the ROC curve per distinct score."""
+    return cut_points(scored, groups).select(
+        *groups,
+        "point",
+        "threshold",
+        "true_positives",
+        "false_positives",
+        ratio("true_positives", "true_positives_total").alias("tpr"),
+        ratio("false_positives", "false_positives_total").alias("fpr"),
     )
 
 

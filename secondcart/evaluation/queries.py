@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import together
-from secondcart.config import DECISION_THRESHOLD, HORIZON_DAYS, PERSON, SNAPSHOT
+from secondcart.config import DECISION_THRESHOLD, DEFAULT_TIMELINE, HORIZON_DAYS, PERSON, SNAPSHOT
 from secondcart.evaluation import campaign, metrics
+from secondcart.evaluation.calibration import calibrate, with_brier_scores
 from secondcart.evaluation.outcomes import MODEL, issued_scores, with_outcome
 from secondcart.functions.numbers import money_sum, ratio
 from secondcart.plans import orders
 from secondcart.plans.panel import panel_labels
+from secondcart.sources.scratch import materialize
 from secondcart.sources.tables import ShopTables
 
 # With all snapshots pooled, a person may be on a model's list several times.
@@ -73,16 +77,37 @@ def campaign_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A second purchase is taken to be worth as much as the panel's mean first order.
     """
-    tables = ShopTables.at(spark, data_dir)
-
-    def mean_ticket() -> float | None:
-        firsts = panel_labels(tables).select(F.col("first_order_id").alias("order_id"))
-        valued = orders.with_item_totals(firsts, tables)
-        return valued.agg(ratio(money_sum("order_value"), F.count("*"))).first()[0]
-
     gains, ticket = together(
         spark,
         lambda: campaign.with_gains(score_outcomes(spark, data_dir), [MODEL], POOLED_TIES),
-        mean_ticket,
+        lambda: _mean_ticket(ShopTables.at(spark, data_dir)),
     )
     return campaign.contact_plans(gains, ticket, [MODEL])
+
+
+def cost_threshold(
+    spark: SparkSession, data_dir: str, *, incentive: float = 10.0, sale_value: float | None = None
+) -> DataFrame:
+    """Find each model's threshold at which wasted incentives and lost sales together cost least.
+
+    A sale is by default worth as much as the panel's mean first order.
+    """
+    if sale_value is None:
+        sale_value = _mean_ticket(ShopTables.at(spark, data_dir))
+    outcomes = score_outcomes(spark, data_dir)
+    return campaign.cheapest_thresholds(outcomes, incentive, sale_value, [MODEL])
+
+
+def probability_calibration(
+    spark: SparkSession, data_dir: str, *, fit_end: date = DEFAULT_TIMELINE.validation_end
+) -> DataFrame:
+    """Calibrate each model's scores on the months through ``fit_end``, and judge the later ones."""
+    outcomes = materialize(score_outcomes(spark, data_dir), "outcomes")
+    early = F.col(SNAPSHOT) <= fit_end
+    return with_brier_scores(calibrate(outcomes.where(early), outcomes.where(~early), MODEL), MODEL)
+
+
+def _mean_ticket(tables: ShopTables) -> float | None:
+    firsts = panel_labels(tables).select(F.col("first_order_id").alias("order_id"))
+    valued = orders.with_item_totals(firsts, tables)
+    return valued.agg(ratio(money_sum("order_value"), F.count("*"))).first()[0]

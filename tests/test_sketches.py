@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from secondcart.evaluation.metrics import ranking_metrics, sketched_auc
+from secondcart.evaluation.queries import approx_auc, score_metrics
 from secondcart.exploration.queries import approx_active_buyers, approx_order_quantiles
 from secondcart.plans.queries import approx_zip_centroids
 from secondcart.statements import definition
@@ -56,6 +57,14 @@ def test_sketched_auc_on_awkward_distributions(spark):
         assert row.auc == pytest.approx(brute_force.auc(*lists[name]), abs=0.0014)
 
 
+def test_the_approximate_auc_report_is_close_to_the_exact_one(spark, odd_dir):
+    estimates = by_key(approx_auc(spark, odd_dir), "model_name")
+    exact = by_key(score_metrics(spark, odd_dir), "model_name")
+    assert set(estimates) == set(exact)
+    for name, row in exact.items():
+        assert estimates[name][1:] == pytest.approx((row.n, row.n_positive, row.auc), abs=0.002)
+
+
 def test_sketched_centroids(spark, odd_dir, odd_rows):
     key = "geolocation_zip_code_prefix"
     centroids = by_key(approx_zip_centroids(spark, odd_dir), key)
