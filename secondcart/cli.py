@@ -30,9 +30,9 @@ QUERY_PACKAGES = (
 )
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(packages: Sequence[str] = QUERY_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's ``queries`` module, by name."""
-    modules = [importlib.import_module(f"secondcart.{name}.queries") for name in QUERY_PACKAGES]
+    modules = [importlib.import_module(f"secondcart.{name}.queries") for name in packages]
     return {
         name: function
         for module in modules
@@ -41,11 +41,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(packages: Sequence[str] = QUERY_PACKAGES) -> argparse.ArgumentParser:
+    """The parser for the commands of these packages."""
     parser = argparse.ArgumentParser("secondcart", description="Repeat-purchase analytics on Spark")
     choices = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, query in commands().items():
+    for name, query in commands(packages).items():
         text = inspect.getdoc(query)
         command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(query=query)
@@ -56,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = QUERY_PACKAGES) -> None:
     """Run one command."""
-    parsed = build_parser().parse_args(arguments)
+    parsed = build_parser(packages).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("secondcart").setLevel(logging.INFO)
     options = _chosen(parsed.query, parsed)
@@ -80,8 +80,8 @@ def _options(target: Callable) -> Iterator[tuple[str, Any, Any]]:
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     if dataclasses.is_dataclass(kind):
-        for field in _options(kind):
-            _add_option(command, *field)
+        for field, field_kind, _ in _options(kind):
+            _add_option(command, field, field_kind, getattr(default, field))
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:

@@ -167,3 +167,11 @@ PRODUCTION_FEATURES = Features(
     ),
     categorical=("top_category", "payment_type"),
 )
+
+
+def features_named(names: Iterable[str]) -> Features:
+    """The candidates and controls with these names, in their usual order."""
+    known = Features(CANDIDATE_FEATURES.numeric + CONTROL_FEATURES, CANDIDATE_FEATURES.categorical)
+    if unknown := set(names) - set(known.names):
+        raise ValueError(f"the panel has no feature {', '.join(sorted(unknown))}")
+    return known.only(names)

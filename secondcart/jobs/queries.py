@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from secondcart.concurrency import together
 from secondcart.config import (
     BACKTEST,
+    CANDIDATE_FEATURES,
     DEFAULT_TIMELINE,
     HORIZON_DAYS,
     LABEL,
@@ -21,18 +22,36 @@ from secondcart.config import (
     TRAIN,
     VALIDATION,
     Timeline,
+    features_named,
 )
 from secondcart.jobs.findings import assess, split_metrics
 from secondcart.jobs.history import LabelHistory, backfill_snapshots
-from secondcart.jobs.study import run_study
+from secondcart.jobs.model_search import search_model
+from secondcart.jobs.study import IMPORTANCES, run_study
 from secondcart.jobs.training import LAST_SCHEDULED_CUTOFF, retrain
-from secondcart.modeling.learners import Logistic
+from secondcart.jobs.walk_forward import replay_retraining
+from secondcart.modeling.learners import MAX_FIT_ROWS, Logistic
+from secondcart.modeling.registry import load_first
 from secondcart.modeling.search import N_TRIALS
-from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
+from secondcart.modeling.training_set import (
+    TrainingSet,
+    development_sets,
+    in_splits,
+    modelling_rows,
+)
+from secondcart.plans.panel import cutoffs_of
 from secondcart.scoring.production import release_production_model
+from secondcart.selection.permutation import importance_table
 from secondcart.sources.stored import Store
 from secondcart.sources.tables import ShopTables
 
+SIXTY_DAY_TIMELINE = Timeline(
+    horizon_days=60,
+    first_cutoff=date(2017, 3, 31),
+    train_end=date(2018, 2, 28),
+    validation_end=date(2018, 5, 31),
+)
+
 
 def monthly_training_job(
     spark: SparkSession,
@@ -44,11 +63,14 @@ def monthly_training_job(
     train_end: date = DEFAULT_TIMELINE.train_end,
     validation_end: date = DEFAULT_TIMELINE.validation_end,
     n_trials: int = N_TRIALS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
     store: str | None = None,
 ) -> DataFrame:
     """Retrain, tune, backtest and register a model, log the run, and return the scored backtest."""
     timeline = Timeline(horizon_days, snapshot_start, snapshot_end, train_end, validation_end)
-    outcome = retrain(ShopTables.at(spark, data_dir), Store(spark, store), timeline, n_trials)
+    tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
+    outcome = retrain(tables, target, timeline, n_trials, seed, max_fit_rows)
     return outcome.backtest.select(
         PERSON,
         SNAPSHOT,
@@ -68,17 +90,80 @@ def repeat_purchase_study(
     timeline: Timeline = DEFAULT_TIMELINE,
     report_cutoff: date = REPORT_CUTOFF,
     n_trials: int = N_TRIALS,
+    max_fit_rows: int = MAX_FIT_ROWS,
     seed: int = SEED,
     store: str | None = None,
 ) -> DataFrame:
     """Run the study from raw tables to a saved model, and return its business figures."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
-    return run_study(tables, target, timeline, report_cutoff, n_trials, seed).table(spark)
+    findings = run_study(tables, target, timeline, report_cutoff, n_trials, seed, max_fit_rows)
+    return findings.table(spark)
+
+
+def chosen_model_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_paths: tuple[str, ...] = (),
+    seed: int = SEED,
+    store: str | None = None,
+) -> DataFrame:
+    """Explain a study's saved model by the validation AUC it loses when each input is shuffled.
+
+    Without ``model_paths``, the study is run first.
+    """
+    tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
+    if not model_paths:
+        run_study(tables, target, DEFAULT_TIMELINE, seed=seed)
+        return target.table(IMPORTANCES).read()
+    artifact = load_first(spark, model_paths)
+    validation = modelling_rows(tables, artifact.model.features, [VALIDATION], artifact.timeline)
+    return importance_table(artifact, validation, seed=seed)
 
 
-def final_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = SIXTY_DAY_TIMELINE,
+    features: tuple[str, ...] = (),
+    model: str | None = None,
+    n_trials: int = N_TRIALS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+    store: str | None = None,
+) -> DataFrame:
+    """Select features, choose a model family and tune it, on any horizon and split dates.
+
+    Given ``features`` or a ``model`` family take the place of the selected ones.
+    """
+    candidates = features_named(features or CANDIDATE_FEATURES.names)
+    rows = development_sets(ShopTables.at(spark, data_dir), candidates, timeline)
+    target = Store(spark, store).part("model_search")
+    return search_model(*rows, target, n_trials, seed, max_fit_rows, bool(features), model).trials()
+
+
+def walk_forward_retraining(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    replay_start: date = date(2018, 1, 1),
+    replay_end: date = date(2018, 12, 31),
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    store: str | None = None,
+) -> DataFrame:
+    """Refit at each month end on the labels known by then, and score that month's new buyers."""
+    tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
+    cutoffs = [day for day in cutoffs_of(tables, timeline) if replay_start <= day <= replay_end]
+    return replay_retraining(tables, target, cutoffs, features_named(features), timeline)
+
+
+def final_model_report(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
     """Show the production model's metrics on validation and, once refitted, on the backtest."""
-    panel = modelling_rows(ShopTables.at(spark, data_dir), PRODUCTION_FEATURES)
+    panel = modelling_rows(ShopTables.at(spark, data_dir), PRODUCTION_FEATURES, timeline=timeline)
 
     def scored(split: str, *fitted_on: str) -> DataFrame:
         training = TrainingSet.learn(in_splits(panel, *fitted_on), PRODUCTION_FEATURES)
@@ -101,7 +186,7 @@ def kpi_report(
     """Release the production model and report its seven business KPIs, without a full study."""
     tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
     release = release_production_model(tables, target, timeline)
-    return assess(tables, release, target, report_cutoff).kpis(spark)
+    return assess(tables, release, target.part("production"), report_cutoff).kpis(spark)
 
 
 def monthly_snapshot_backfill(

@@ -17,10 +17,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Arrays by node: the ``column`` tested, its ``threshold``, the ``left`` and ``right`` child, the
-# probability ``p`` and the ``n_rows`` behind it. The root is node 0, and a leaf is its own child.
-Tree = Mapping[str, np.ndarray]
-
 
 def model_columns(batch: pa.RecordBatch, preparation: Mapping[str, Any], width: int) -> np.ndarray:
     """``Preparation.columns`` for a batch: a line per model column, then zeros up to ``width``."""
@@ -42,17 +38,6 @@ def model_columns(batch: pa.RecordBatch, preparation: Mapping[str, Any], width:
     return x
 
 
-def product_sums(
-    preparation: Mapping[str, Any], width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per model column, a partition's sum of its products with every column."""
-    sums = np.zeros((width, width))
-    for batch in batches:
-        x = model_columns(batch, preparation, width)
-        sums += x @ x.T
-    yield pa.record_batch({"line": np.arange(width), "sums": list(sums)})
-
-
 def log_loss_sums(
     preparations: Sequence[Mapping[str, Any]],
     subsets: np.ndarray,
@@ -102,50 +87,3 @@ def linear_scores(
                     "score": scores.ravel(),
                 }
             )
-
-
-def forest_scores(
-    preparation: Mapping[str, Any],
-    width: int,
-    trees: Sequence[Tree],
-    limits: np.ndarray | None,
-    rows: pa.StructArray,
-) -> np.ndarray:
-    """The mean leaf probability of each row: in one column, or in one per line of ``limits``.
-
-    A line of limits describes a smaller forest: its number of trees, their depth, and the fewest
-    rows that a leaf may rest on.
-    """
-    x = model_columns(pa.RecordBatch.from_struct_array(rows), preparation, width)
-    if limits is None:
-        return sum(tree["p"].take(_leaves(tree, x)) for tree in trees)[:, None] / len(trees)
-    n_trees, max_depth, min_leaf_rows = limits.T
-    votes = (
-        _cut_back(tree, max_depth, min_leaf_rows)[_leaves(tree, x)] * (number < n_trees)
-        for number, tree in enumerate(trees)
-    )
-    return sum(votes) / n_trees
-
-
-def _leaves(tree: Tree, x: np.ndarray) -> np.ndarray:
-    """The leaf that each row ends in. All rows descend together, level by level."""
-    cells, row = x.ravel(), np.arange(x.shape[1])
-    children = np.column_stack([tree["left"], tree["right"]]).ravel()
-    column_start, threshold = tree["column"] * len(row), tree["threshold"]
-    node, before = np.zeros_like(row), None
-    while not np.array_equal(node, before):
-        goes_right = cells.take(column_start.take(node) + row) > threshold.take(node)
-        node, before = children.take(2 * node + goes_right), node
-    return node
-
-
-def _cut_back(tree: Tree, max_depth: np.ndarray, min_leaf_rows: np.ndarray) -> np.ndarray:
-    """By node and pair of limits, the probability at the last node on its path within them."""
-    p = np.tile(tree["p"][:, None], len(max_depth))
-    level, depth = np.array([0]), 0
-    while level.size:
-        split = level[tree["left"][level] != level]
-        level, depth = np.concatenate([tree["left"][split], tree["right"][split]]), depth + 1
-        within = (depth <= max_depth) & (tree["n_rows"][level, None] >= min_leaf_rows)
-        p[level] = np.where(within, p[level], p[np.tile(split, 2)])
-    return p

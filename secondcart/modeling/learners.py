@@ -9,16 +9,14 @@ import logging
 import math
 import random
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
-from typing import ClassVar, Self
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.config import LABEL, PERSON, SEED
+from secondcart.config import SEED
 from secondcart.modeling.models import (
     BoostedModel,
     ChanceModel,
@@ -28,19 +26,16 @@ from secondcart.modeling.models import (
 )
 from secondcart.modeling.sweep import LogisticSweep, Subset
 from secondcart.modeling.training_set import TrainingSet
-from secondcart.operators.reshape import stack
-from secondcart.operators.sampling import uniform
 
 logger = logging.getLogger(__name__)
 
 PENALTIES = ("l1", "l2")
-DEEPEST_TREE = 30
 
-# However deep a forest's trees may grow, this keeps the model's size from following the data's.
-MAX_FOREST_LEAVES = 4096
+# Spark ML grows no deeper tree.
+DEEPEST_TREE = 30
 
-# More trees only steady a forest's scores, so the folds compare trials on this share of them.
-SEARCH_TREE_SHARE = 0.1
+# A forest gains some twenty nodes for each row it is fitted on, and must fit one machine's memory.
+MAX_FIT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,6 +46,7 @@ class Learner(ABC):
 
     def fit(self, training: TrainingSet) -> PropensityModel:
         """Fit a model. Rows that offer nothing to learn give one that scores everyone 0.5."""
+        training = self.rows_to_fit(training)
         if training.can_teach:
             return self._fit(training)
         logger.warning("%s has no inputs or only one label to learn from", self.name)
@@ -60,15 +56,13 @@ class Learner(ABC):
         """The same family with settings drawn at random from its search space."""
         return self
 
-    @classmethod
-    def score_trials(
-        cls, trials: Sequence[Self], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        """Fit each trial, and give the ``trial`` position, ``label`` and ``score`` of ``rows``."""
-        return stack(
-            model.score_labelled(rows).select(F.lit(position).alias("trial"), "label", "score")
-            for position, model in enumerate(trial.fit(training) for trial in trials)
-        )
+    def drawn(self) -> dict[str, float | str]:
+        """The settings that ``draw`` chooses, under the names that reports use."""
+        return {}
+
+    def rows_to_fit(self, training: TrainingSet) -> TrainingSet:
+        """The rows that a fit uses: all, unless the family has a ``max_fit_rows``."""
+        return training
 
     @abstractmethod
     def _fit(self, training: TrainingSet) -> PropensityModel:
@@ -105,6 +99,9 @@ class Logistic(Learner):
     def draw(self, generator: random.Random) -> Logistic:
         return Logistic(_log_uniform(generator, 0.001, 100), generator.choice(PENALTIES))
 
+    def drawn(self) -> dict[str, float | str]:
+        return {"c": self.c, "penalty": self.penalty}
+
     def _fit(self, training: TrainingSet) -> LinearModel:
         everything = Subset(F.lit(True), training.preparation)
         sweep = LogisticSweep(training.rows, [everything], [training.balance], [astuple(self)])
@@ -112,15 +109,25 @@ class Logistic(Learner):
         return LinearModel(training.preparation, coefficients, intercept)
 
 
+@dataclass(frozen=True, kw_only=True)
+class TreeLearner(Learner, ABC):
+    """Trees are fitted on at most ``max_fit_rows`` persons, drawn at random, and score all."""
+
+    max_fit_rows: int = MAX_FIT_ROWS
+    seed: int = SEED
+
+    def rows_to_fit(self, training: TrainingSet) -> TrainingSet:
+        return training.at_most(self.max_fit_rows, self.seed)
+
+
 @dataclass(frozen=True)
-class Forest(Learner):
+class Forest(TreeLearner):
     """A random forest that tries the square root of the columns at each split."""
 
     name: ClassVar[str] = "forest"
     n_trees: int = 300
-    max_depth: int = 10
+    max_depth: int = DEEPEST_TREE
     min_leaf_rows: int = 20
-    seed: int = SEED
 
     def draw(self, generator: random.Random) -> Forest:
         return replace(
@@ -130,21 +137,8 @@ class Forest(Learner):
             min_leaf_rows=generator.randint(10, 59),
         )
 
-    @classmethod
-    def score_trials(
-        cls, trials: Sequence[Forest], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        """Grow one forest that contains a share of every trial's trees, and cut each out of it.
-
-        Fewer or shallower trees are what a fit of their own would give. Larger leaves are close to
-        it: a node with too few rows takes its parent's value, where a fit would split elsewhere.
-        """
-        limits = np.array([(t.n_trees, t.max_depth, t.min_leaf_rows) for t in trials])
-        limits[:, 0] = np.ceil(limits[:, 0] * SEARCH_TREE_SHARE)
-        most_trees, deepest, _ = limits.max(axis=0).tolist()
-        largest = cls(most_trees, deepest, int(limits[:, 2].min()), trials[0].seed)._fit(training)
-        scores = F.posexplode(largest.scores_within(rows.sparkSession, limits))
-        return rows.select(F.col(LABEL).alias("label"), scores.alias("trial", "score"))
+    def drawn(self) -> dict[str, float | str]:
+        return {"trees": self.n_trees, "depth": self.max_depth, "leaf_rows": self.min_leaf_rows}
 
     def _fit(self, training: TrainingSet) -> ForestModel:
         forest = RandomForestClassifier(
@@ -152,31 +146,28 @@ class Forest(Learner):
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=1 / MAX_FOREST_LEAVES,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return ForestModel(training.preparation, forest.fit(training.design))
+        # A copy leaves the training summary behind, which refers to the session and its rows.
+        return ForestModel(training.preparation, forest.fit(training.design).copy())
 
 
 @dataclass(frozen=True)
-class Boosting(Learner):
-    """Gradient-boosted trees that stop once a held-out share of the rows no longer improves.
+class Boosting(TreeLearner):
+    """Gradient-boosted trees that stop once ``patience`` more have not helped a held-out tenth.
 
-    Spark ML grows trees level by level, so they get the greatest depth within ``max_leaves``.
-    It stops at the first tree that does not help, which on few rows is mostly chance. A fit that
-    stops short of ``min_trees`` is therefore done again with that many, on all rows.
+    Spark ML grows trees level by level, so they get the least depth that allows ``max_leaves``.
+    It cannot resume a fit, so one that is still improving is done again at thrice the length.
     """
 
     name: ClassVar[str] = "boosting"
-    min_trees: int = 10
     max_trees: int = 100
     learning_rate: float = 0.1
     max_leaves: int = 31
     min_leaf_rows: int = 20
-    stopping_share: float = 0.1
-    seed: int = SEED
+    patience: int = 10
 
     def draw(self, generator: random.Random) -> Boosting:
         return replace(
@@ -186,30 +177,38 @@ class Boosting(Learner):
             min_leaf_rows=generator.randint(20, 79),
         )
 
-    @classmethod
-    def score_trials(
-        cls, trials: Sequence[Boosting], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        """Judge each trial wherever it stops, which spares hundreds of second fits."""
-        return super().score_trials([replace(t, min_trees=1) for t in trials], training, rows)
+    def drawn(self) -> dict[str, float | str]:
+        return {
+            "rate": self.learning_rate,
+            "leaves": self.max_leaves,
+            "leaf_rows": self.min_leaf_rows,
+        }
 
     def _fit(self, training: TrainingSet) -> BoostedModel:
         booster = GBTClassifier(
             weightCol="weight",
-            maxIter=self.max_trees,
             stepSize=self.learning_rate,
-            maxDepth=int(math.log2(self.max_leaves)),
+            maxDepth=math.ceil(math.log2(self.max_leaves)),
             minInstancesPerNode=self.min_leaf_rows,
-            validationTol=0.0,
             seed=self.seed,
         )
-        held_out = uniform(self.seed, PERSON) < self.stopping_share
-        design = training.design.withColumn("held_out", held_out)
-        ensemble = booster.fit(design, {booster.validationIndicatorCol: "held_out"})
-        fewest = min(self.min_trees, self.max_trees)
-        if ensemble.getNumTrees < fewest:
-            ensemble = booster.fit(design, {booster.maxIter: fewest})
-        return BoostedModel(training.preparation, ensemble)
+        fitted, held_out = training.design.where("NOT spare"), training.design.where("spare")
+        n_trees = self.patience + 2
+        while True:
+            ensemble = booster.setMaxIter(min(n_trees, self.max_trees)).fit(fitted)
+            best_length = 1 + np.argmin(ensemble.evaluateEachIteration(held_out))
+            if n_trees >= min(self.max_trees, best_length + self.patience):
+                return BoostedModel(training.preparation, ensemble)
+            n_trees *= 3
+
+
+def family(name: str, seed: int = SEED, max_fit_rows: int = MAX_FIT_ROWS) -> Learner:
+    """The family of that name with its base settings."""
+    trees = [kind(seed=seed, max_fit_rows=max_fit_rows) for kind in (Forest, Boosting)]
+    families = {learner.name: learner for learner in (Dummy(seed), Logistic(), *trees)}
+    if name not in families:
+        raise ValueError(f"the model family must be one of {list(families)}, not {name}")
+    return families[name]
 
 
 def _log_uniform(generator: random.Random, low: float, high: float) -> float:

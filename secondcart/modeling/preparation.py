@@ -160,11 +160,18 @@ def with_all_features(rows: DataFrame, features: Features) -> DataFrame:
 
 
 def learn_preparation(
-    rows: DataFrame, features: Features, min_level_rows: int = MIN_LEVEL_ROWS
+    rows: DataFrame,
+    features: Features,
+    min_level_rows: int = MIN_LEVEL_ROWS,
+    max_levels: int = MAX_LEVELS,
 ) -> Preparation:
-    """Learn fills, scales and slots from training rows, which are read several times."""
+    """Learn fills, scales and slots from training rows, which are read several times.
+
+    The preparation lists every level, to tell rare ones from unseen ones. If the categories have
+    more than ``max_levels`` on average, ``ValueError`` is raised; no level is ever dropped.
+    """
     whole = rows.withColumn("_all", F.lit(0))
-    return learn_preparations(whole, features, "_all", [0], min_level_rows)[0]
+    return learn_preparations(whole, features, "_all", [0], min_level_rows, max_levels)[0]
 
 
 def learn_preparations(
@@ -173,6 +180,7 @@ def learn_preparations(
     by: str,
     parts: Sequence[Hashable],
     min_level_rows: int = MIN_LEVEL_ROWS,
+    max_levels: int = MAX_LEVELS,
 ) -> dict[Hashable, Preparation]:
     """Learn one preparation for each of the ``parts`` named in column ``by``, in shared passes."""
     numbers = {name: finite(name) for name in features.numeric}
@@ -190,7 +198,7 @@ def learn_preparations(
 
     def learn_levels() -> dict[tuple, Counter]:
         values = melt(rows, levels, "feature", keep=[by])
-        return _level_counts(values, by, MAX_LEVELS * len(levels) * len(parts))
+        return _level_counts(values, by, max_levels, len(levels) * len(parts))
 
     medians, moments, counts = together(
         rows.sparkSession,
@@ -231,10 +239,13 @@ def _numeric_scale(name: str, median: float, known: Row) -> NumericScale:
     return NumericScale(name, median, median + share * offset, math.sqrt(variance))
 
 
-def _level_counts(values: DataFrame, by: str, max_rows: int) -> dict[tuple, Counter]:
+def _level_counts(
+    values: DataFrame, by: str, max_levels: int, n_categories: int
+) -> dict[tuple, Counter]:
+    max_rows = max_levels * n_categories
     found = values.groupBy(by, "feature", "value").count().take(max_rows + 1)
     if len(found) > max_rows:
-        raise ValueError(f"categorical features may have {MAX_LEVELS} levels each, no more")
+        raise ValueError(f"categorical features may have {max_levels} levels each, no more")
     counts = defaultdict(Counter)
     for part, feature, level, n_rows in found:
         counts[part, feature][level] = n_rows

@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.config import (
+    DEFAULT_TIMELINE,
     LABEL,
     PERSON,
     PRODUCTION_FEATURES,
     SEED,
     SNAPSHOT,
     TRAIN,
-    VALIDATION,
     Features,
+    Timeline,
+    features_named,
 )
 from secondcart.modeling.comparison import all_candidates, compare_models
-from secondcart.modeling.learners import Boosting, Forest, Learner, Logistic
-from secondcart.modeling.preparation import MIN_LEVEL_ROWS, learn_preparation
+from secondcart.modeling.learners import MAX_FIT_ROWS, Boosting, Forest, Learner, Logistic, family
+from secondcart.modeling.preparation import MAX_LEVELS, MIN_LEVEL_ROWS, learn_preparation
 from secondcart.modeling.search import N_TRIALS, fold_layout, tune
-from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
+from secondcart.modeling.training_set import (
+    TrainingSet,
+    development_sets,
+    in_splits,
+    modelling_rows,
+)
 from secondcart.operators.reshape import spread
 from secondcart.operators.sampling import sample_exactly, with_stratified_fold
 from secondcart.plans.published import current_labels
@@ -27,41 +34,66 @@ from secondcart.sources.tables import ShopTables
 
 
 def training_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 25_000, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    size: int = 25_000,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw a repeatable uniform sample of the training persons."""
-    return sample_exactly(_train_labels(spark, data_dir), PERSON, size, seed)
+    return sample_exactly(_train_labels(spark, data_dir, timeline), PERSON, size, seed)
 
 
 def stratified_folds(
-    spark: SparkSession, data_dir: str, *, n_folds: int = 3, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    n_folds: int = 3,
+    seed: int = SEED,
 ) -> DataFrame:
     """Deal the training persons into shuffled folds with equal shares of repeaters."""
-    return with_stratified_fold(_train_labels(spark, data_dir), PERSON, LABEL, n_folds, seed)
+    labels = _train_labels(spark, data_dir, timeline)
+    return with_stratified_fold(labels, PERSON, LABEL, n_folds, seed)
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_folds(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
     """Lay out the folds that fit on all earlier snapshots and validate on the next one."""
-    return fold_layout(_train_labels(spark, data_dir))
+    return fold_layout(_train_labels(spark, data_dir, timeline))
 
 
-def numeric_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_preprocessing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+) -> DataFrame:
     """Fill and standardise the model's numbers, with statistics from the training split only."""
-    features = Features(numeric=PRODUCTION_FEATURES.numeric)
-    panel = modelling_rows(ShopTables.at(spark, data_dir), features)
-    scales = learn_preparation(in_splits(panel, TRAIN), features).numeric
+    inputs = Features(numeric=features_named(features).numeric)
+    panel = modelling_rows(ShopTables.at(spark, data_dir), inputs, timeline=timeline)
+    scales = learn_preparation(in_splits(panel, TRAIN), inputs).numeric
     return panel.select(
         PERSON, "split", *[scale.standardised().alias(scale.name) for scale in scales]
     )
 
 
 def categorical_encoding(
-    spark: SparkSession, data_dir: str, *, min_level_rows: int = MIN_LEVEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    min_level_rows: int = MIN_LEVEL_ROWS,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """Give each person's categories their one-hot slots, pooling the levels rare in training."""
-    features = Features(categorical=PRODUCTION_FEATURES.categorical)
-    panel = modelling_rows(ShopTables.at(spark, data_dir), features)
-    preparation = learn_preparation(in_splits(panel, TRAIN), features, min_level_rows)
+    inputs = Features(categorical=features_named(features).categorical)
+    panel = modelling_rows(ShopTables.at(spark, data_dir), inputs, timeline=timeline)
+    preparation = learn_preparation(in_splits(panel, TRAIN), inputs, min_level_rows, max_levels)
     return spread(
         panel,
         [
@@ -79,48 +111,101 @@ def categorical_encoding(
     )
 
 
-def logistic_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+) -> DataFrame:
     """Fit the class-balanced logistic model on the training split and score the whole panel."""
-    return _score_panel(spark, data_dir, Logistic())
+    return _score_panel(spark, data_dir, Logistic(), features, timeline)
 
 
-def forest_propensity(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def forest_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Fit the class-balanced random forest on the training split and score the whole panel."""
-    return _score_panel(spark, data_dir, Forest(seed=seed)).drop("weight")
-
-
-def boosted_propensity(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    forest = Forest(max_fit_rows=max_fit_rows, seed=seed)
+    return _score_panel(spark, data_dir, forest, features, timeline).drop("weight")
+
+
+def boosted_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Fit class-balanced boosted trees on the training split and score the whole panel."""
-    return _score_panel(spark, data_dir, Boosting(seed=seed)).drop("weight")
-
-
-def model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    boosting = Boosting(max_fit_rows=max_fit_rows, seed=seed)
+    return _score_panel(spark, data_dir, boosting, features, timeline).drop("weight")
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Compare a random baseline and three families out of time, and choose one."""
-    return compare_models(all_candidates(seed), *_train_and_validation(spark, data_dir)).table()
+    rows = development_sets(ShopTables.at(spark, data_dir), features_named(features), timeline)
+    return compare_models(all_candidates(seed, max_fit_rows), *rows).table()
+
+
+def candidate_monthly_auc(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Show each family's AUC in every validation month, to judge how steady it is."""
+    rows = development_sets(ShopTables.at(spark, data_dir), features_named(features), timeline)
+    return compare_models(all_candidates(seed, max_fit_rows), *rows).monthly_aucs()
 
 
 def hyperparameter_search(
-    spark: SparkSession, data_dir: str, *, n_trials: int = N_TRIALS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = PRODUCTION_FEATURES.names,
+    model: str = Logistic.name,
+    n_trials: int = N_TRIALS,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Tune the logistic model over walk-forward folds, and say whether the result is adopted."""
-    training, validation = _train_and_validation(spark, data_dir)
-    return tune(Logistic(), training, validation, n_trials=n_trials, seed=seed).history(spark)
+    """Tune a model family over walk-forward folds, and say whether the result is adopted."""
+    rows = development_sets(ShopTables.at(spark, data_dir), features_named(features), timeline)
+    base = family(model, seed, max_fit_rows)
+    return tune(base, *rows, n_trials=n_trials, seed=seed).history(spark)
 
 
-def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = current_labels(ShopTables.at(spark, data_dir))
+def _train_labels(spark: SparkSession, data_dir: str, timeline: Timeline) -> DataFrame:
+    labels = current_labels(ShopTables.at(spark, data_dir), timeline)
     return in_splits(labels, TRAIN).select(PERSON, SNAPSHOT, LABEL)
 
 
-def _train_and_validation(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame]:
-    panel = modelling_rows(ShopTables.at(spark, data_dir), PRODUCTION_FEATURES, [TRAIN, VALIDATION])
-    training = TrainingSet.learn(in_splits(panel, TRAIN), PRODUCTION_FEATURES)
-    return training, in_splits(panel, VALIDATION)
-
-
-def _score_panel(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    panel = modelling_rows(ShopTables.at(spark, data_dir), PRODUCTION_FEATURES)
-    training = TrainingSet.learn(in_splits(panel, TRAIN), PRODUCTION_FEATURES)
+def _score_panel(
+    spark: SparkSession, data_dir: str, learner: Learner, names: tuple[str, ...], timeline: Timeline
+) -> DataFrame:
+    features = features_named(names)
+    panel = modelling_rows(ShopTables.at(spark, data_dir), features, timeline=timeline)
+    training = TrainingSet.learn(in_splits(panel, TRAIN), features)
     weight = F.when(F.col("split") == TRAIN, training.balance.weight())
     scored = learner.fit(training).score(panel)
     return scored.select(PERSON, "split", LABEL, weight.alias("weight"), "score")

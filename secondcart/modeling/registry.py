@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import secondcart
-from secondcart.config import CONTROL_FEATURES, LABEL, SNAPSHOT, Features, Timeline
+from secondcart.config import CONTROL_FEATURES, LABEL, PERSON, SNAPSHOT, Features, Timeline
 from secondcart.modeling.learners import Learner
 from secondcart.modeling.models import MODEL_TYPES, PropensityModel
 from secondcart.modeling.preparation import Preparation
@@ -64,7 +64,8 @@ class ModelRegistry(VersionedFolder):
         folder = self.folder(version)
         files.write_json(self.spark, f"{folder}/{TARGET_FILE}", dict(target))
         numbers = [F.col(name).cast("double") for name in model.features.numeric]
-        example = rows.select(*numbers, *model.features.categorical).take(EXAMPLE_ROWS)
+        first_rows = rows.orderBy(PERSON).limit(EXAMPLE_ROWS)
+        example = first_rows.select(*numbers, *model.features.categorical).collect()
         description = {
             "model_type": type(model).__name__,
             "features": model.features.names,

@@ -9,7 +9,6 @@ whose size depends on the number of columns, leave the executors.
 from __future__ import annotations
 
 import functools
-import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -24,12 +23,14 @@ from secondcart.modeling.preparation import Preparation
 from secondcart.modeling.training_set import Balance
 from secondcart.operators.vectors import sum_over_partitions
 
-logger = logging.getLogger(__name__)
-
 # A fit ends with a Newton step that moves the log odds by less than this, as a weighted RMS.
 TOLERANCE = 1e-3
 MAX_PASSES = 50
-MAX_COORDINATE_SWEEPS = 500
+MAX_COORDINATE_SWEEPS = 50_000
+
+
+class NotConverged(RuntimeError):
+    """A regression did not reach its optimum."""
 
 
 @dataclass(frozen=True)
@@ -67,11 +68,12 @@ class LogisticSweep:
         self._gradient = np.zeros_like(self._anchor)
         self._curvature = np.tile(np.eye(size), (len(c), 1, 1))
 
-    def fit(self, allowed: np.ndarray | bool = True) -> np.ndarray:
+    def fit(self, allowed: np.ndarray | bool = True, may_fail: bool = False) -> np.ndarray:
         """By subset and setting: the coefficients, then the intercept.
 
         ``allowed`` says in the same layout which columns may be used. A later call starts from
         what earlier ones measured, so refitting with a few columns less takes a pass or two.
+        A fit that does not converge raises ``NotConverged``, or is all NaN if it ``may_fail``.
         """
         width = self._anchor.shape[1] - 1
         allowed = np.broadcast_to(allowed, (*self._grid, width)).reshape(-1, width)
@@ -95,9 +97,9 @@ class LogisticSweep:
             pending = pending[movement > TOLERANCE**2 * self._mass[pending]]
             if not pending.size:
                 break
-        else:
-            logger.warning("%d regressions did not settle in %d passes", pending.size, MAX_PASSES)
-            solution[pending] = self._anchor[pending]
+        solution[pending] = np.nan
+        if np.isnan(solution).any() and not may_fail:
+            raise NotConverged("a logistic regression did not converge; try a smaller c")
         return solution.reshape(*self._grid, -1)
 
     def _measure(self, problems: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -142,15 +144,16 @@ class LogisticSweep:
 
 
 def held_out_aucs(rows: DataFrame, subsets: Sequence[Subset], solutions: np.ndarray) -> np.ndarray:
-    """The exact AUC, on each subset, of each of its solutions; NaN where it lacks a label."""
+    """The exact AUC, on each subset, of each of its solutions; NaN without it or a label."""
     inputs, preparations = _task_inputs(rows, subsets)
-    score = functools.partial(kernels.linear_scores, preparations, solutions[..., :-1])
+    slopes = np.nan_to_num(solutions[..., :-1])
+    score = functools.partial(kernels.linear_scores, preparations, slopes)
     scored = inputs.mapInArrow(score, "subset long, model long, label int, score double")
     aucs = np.full(solutions.shape[:2], np.nan)
     measured = ranking_metrics(scored, ["subset", "model"]).select("subset", "model", "auc")
     for subset, model, auc in measured.collect():
         aucs[subset, model] = auc
-    return aucs
+    return np.where(np.isnan(solutions).any(axis=2), np.nan, aucs)
 
 
 def _task_inputs(rows: DataFrame, subsets: Sequence[Subset]) -> tuple[DataFrame, list[dict]]:
@@ -168,18 +171,38 @@ def _lasso(
 ) -> np.ndarray:
     """Minimise w'Aw / 2 - b'w + |w| for a stack of small problems, by coordinate descent.
 
-    It stops once a sweep's step s has a ``negligible`` s'As.
+    A problem is solved once a sweep gains a ``negligible`` amount, and NaN if it never is.
     See Friedman, Hastie and Tibshirani (2010), Journal of Statistical Software 33(1).
     """
-    slopes = start.copy()
-    diagonal = np.maximum(np.diagonal(square, axis1=1, axis2=2), 1e-12)
+    solutions, unsolved, slopes = np.full_like(start, np.nan), np.arange(len(start)), start.copy()
     for _ in range(MAX_COORDINATE_SWEEPS):
+        diagonal = np.maximum(np.diagonal(square, axis1=1, axis2=2), 1e-12)
         before = slopes.copy()
         for j in range(slopes.shape[1]):
             others = np.einsum("ki,ki->k", square[:, j], slopes) - diagonal[:, j] * slopes[:, j]
             free = linear[:, j] - others
             slopes[:, j] = (free - free.clip(-1, 1)) / diagonal[:, j]
         step = slopes - before
-        if (np.einsum("ki,kij,kj->k", step, square, step) <= negligible).all():
+        solved = (diagonal * step**2).sum(axis=1) <= negligible[unsolved]
+        solutions[unsolved[solved]] = slopes[solved]
+        slopes = _follow(square, linear, slopes, step * (slopes != 0))
+        unsolved, square, linear, slopes = (x[~solved] for x in (unsolved, square, linear, slopes))
+        if not unsolved.size:
             break
-    return slopes
+    return solutions
+
+
+def _follow(
+    square: np.ndarray, linear: np.ndarray, slopes: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """Go on along a sweep's step while that helps and no sign changes.
+
+    A category's slots add up to one, and single coordinates only creep along that flat valley.
+    """
+    gradient = np.einsum("kij,kj->ki", square, slopes) - linear + np.sign(slopes)
+    curvature = np.einsum("ki,kij,kj->k", step, square, step)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        lowest = -(gradient * step).sum(axis=1) / np.abs(curvature)
+        first_zero = np.where(slopes * step < 0, -slopes / step, np.inf).min(axis=1)
+    length = np.nan_to_num(np.minimum(lowest, first_zero), posinf=0).clip(0)
+    return slopes + length[:, None] * step

@@ -18,10 +18,13 @@ from secondcart.config import (
     PERSON,
     SNAPSHOT,
     SPLITS,
+    TRAIN,
+    VALIDATION,
     Features,
     Timeline,
 )
 from secondcart.modeling.preparation import Preparation, learn_preparation
+from secondcart.operators.sampling import sample_exactly
 from secondcart.plans.published import current_panel
 from secondcart.sources.scratch import checkpointed, materialize
 from secondcart.sources.tables import ShopTables
@@ -85,9 +88,17 @@ class TrainingSet:
         """The same rows with fewer inputs."""
         return replace(self, preparation=self.preparation.only(features))
 
+    def at_most(self, n_rows: int, seed: int) -> TrainingSet:
+        """A random sample of the persons if there are more, under the preparation of them all."""
+        if self.balance.n_rows <= n_rows:
+            return self
+        inputs = self.rows.select(PERSON, LABEL, *self.preparation.features.names)
+        sample = materialize(sample_exactly(inputs, PERSON, n_rows, seed), "fit-rows")
+        return TrainingSet(sample, self.preparation, Balance.of(sample))
+
     @functools.cached_property
     def design(self) -> DataFrame:
-        """The person, ``label``, ``weight`` and ``features`` vector of every row.
+        """Every row's person, ``label``, ``weight`` and ``features``; each tenth is ``spare``.
 
         The person's id decides a row's partition and place in it, so a seeded learner draws the
         same rows on every run. The checkpoint keeps them there after the loss of an executor.
@@ -101,6 +112,7 @@ class TrainingSet:
                 F.col(LABEL).alias("label"),
                 self.balance.weight().alias("weight"),
                 array_to_vector(self.preparation.columns()).alias("features"),
+                (F.monotonically_increasing_id() % 10 == 9).alias("spare"),
             )
         )
 
@@ -126,3 +138,11 @@ def modelling_rows(
     columns = dict.fromkeys((PERSON, SNAPSHOT, "split", LABEL, "monetary", *features.names))
     wanted = in_splits(current_panel(tables, timeline), *splits)
     return materialize(wanted.select(*columns), "panel")
+
+
+def development_sets(
+    tables: ShopTables, features: Features, timeline: Timeline = DEFAULT_TIMELINE
+) -> tuple[TrainingSet, DataFrame]:
+    """The train split, ready to fit on, and the validation rows."""
+    panel = modelling_rows(tables, features, [TRAIN, VALIDATION], timeline)
+    return TrainingSet.learn(in_splits(panel, TRAIN), features), in_splits(panel, VALIDATION)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 PartitionSums = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# On a cluster with more cores than this, partitions are first added up in groups of as many.
+FAN_IN = 64
+
 
 def sum_over_partitions(
     rows: DataFrame, kernel: PartitionSums, shape: tuple[int, int]
@@ -24,6 +27,9 @@ def sum_over_partitions(
     """
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
     partial_sums = rows.mapInArrow(kernel, "line long, sums array<double>")
+    if rows.sparkSession.sparkContext.defaultParallelism > FAN_IN:
+        grouped = partial_sums.withColumn("group", F.floor(F.spark_partition_id() / FAN_IN))
+        partial_sums = grouped.groupBy("line", "group").agg(total.alias("sums"))
     matrix = np.zeros(shape)
     for line, sums in partial_sums.groupBy("line").agg(total).collect():
         matrix[line] = sums

@@ -1,7 +1,7 @@
 """Entry points around the saved model.
 
-``model_paths`` lists where to look for it, in order. Without that option the store's own model is
-used, and a store that has none yet gets the production model first.
+``model_paths`` lists where to look for it, in order. Without that option the store's production
+model is used, and first released if there is none. The models of other flows are never picked up.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from secondcart.operators.reshape import report_table
 from secondcart.plans.panel import cutoffs_of
 from secondcart.scoring import rankings
 from secondcart.scoring.production import release_production_model, saved_model
-from secondcart.selection.permutation import auc_drops
+from secondcart.selection.permutation import FINAL_SHUFFLES, auc_drops
 from secondcart.sources.scratch import materialize
 from secondcart.sources.stored import Store, VersionedFolder
 from secondcart.sources.tables import ShopTables
@@ -54,10 +54,15 @@ def final_model_export(
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, *, repeats: int = 10, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    repeats: int = FINAL_SHUFFLES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Explain the production model by the validation AUC it loses when an input is shuffled."""
-    release = release_production_model(ShopTables.at(spark, data_dir), Store(spark))
+    release = release_production_model(ShopTables.at(spark, data_dir), Store(spark), timeline)
     validation = in_splits(release.panel, VALIDATION)
     base, drops = auc_drops(release.artifact.model, validation, repeats, seed)
     lines = [(name, base, drop) for name, drop in drops.items()]

@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secondcart.config import CANDIDATE_FEATURES, SEED, TRAIN, VALIDATION, Features
-from secondcart.modeling.learners import Forest, Learner
+from secondcart.config import (
+    CANDIDATE_FEATURES,
+    DEFAULT_TIMELINE,
+    SEED,
+    TRAIN,
+    Features,
+    Timeline,
+    features_named,
+)
+from secondcart.modeling.learners import MAX_FIT_ROWS, Forest
+from secondcart.modeling.models import PropensityModel
 from secondcart.modeling.preparation import NumericScale, learn_preparation
-from secondcart.modeling.training_set import TrainingSet, in_splits, modelling_rows
+from secondcart.modeling.training_set import (
+    TrainingSet,
+    development_sets,
+    in_splits,
+    modelling_rows,
+)
 from secondcart.operators.reshape import report_table
 from secondcart.plans.published import current_panel
 from secondcart.selection import association, collinearity, funnel
@@ -17,34 +31,64 @@ from secondcart.selection.elimination import eliminate
 from secondcart.sources.tables import ShopTables
 
 
-def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def constant_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Find the numeric candidates that do not vary."""
-    train = in_splits(current_panel(ShopTables.at(spark, data_dir)), TRAIN)
-    return association.value_ranges(train, CANDIDATE_FEATURES.numeric)
+    train = in_splits(current_panel(ShopTables.at(spark, data_dir), timeline), TRAIN)
+    return association.value_ranges(train, features_named(features).numeric)
 
 
-def numeric_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_mutual_information(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Measure how much each varying numeric candidate tells about the label."""
-    return association.binned_information(*_varying_numbers(spark, data_dir))
+    return association.binned_information(*_varying_numbers(spark, data_dir, features, timeline))
 
 
-def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def anova_f_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Score each varying numeric candidate by how far repeaters differ from the rest in it."""
-    return association.anova(*_varying_numbers(spark, data_dir))
+    return association.anova(*_varying_numbers(spark, data_dir, features, timeline))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Correlate every pair of varying numeric candidates."""
-    pairs = Correlations.of(*_varying_numbers(spark, data_dir)).pairs()
+    pairs = Correlations.of(*_varying_numbers(spark, data_dir, features, timeline)).pairs()
     table = report_table(spark, pairs, "feature_a string, feature_b string, correlation double")
     return table.withColumn("is_high", F.abs("correlation") > HIGH_CORRELATION)
 
 
 def correlation_pruning(
-    spark: SparkSession, data_dir: str, *, limit: float = HIGH_CORRELATION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+    limit: float = HIGH_CORRELATION,
 ) -> DataFrame:
     """Drop the less informative feature of every highly correlated pair."""
-    correlations, information = funnel.numeric_evidence(*_varying_numbers(spark, data_dir))
+    train, scales = _varying_numbers(spark, data_dir, features, timeline)
+    correlations, information = funnel.numeric_evidence(train, scales)
     return report_table(
         spark,
         collinearity.prune_correlated(correlations, information, limit),
@@ -52,9 +96,16 @@ def correlation_pruning(
     )
 
 
-def vif_pruning(spark: SparkSession, data_dir: str, *, limit: float = MAX_INFLATION) -> DataFrame:
+def vif_pruning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+    limit: float = MAX_INFLATION,
+) -> DataFrame:
     """Drop collinear features one by one until no variance inflation factor is above the limit."""
-    correlations = Correlations.of(*_varying_numbers(spark, data_dir))
+    correlations = Correlations.of(*_varying_numbers(spark, data_dir, features, timeline))
     return report_table(
         spark,
         collinearity.prune_inflated(correlations, limit),
@@ -62,56 +113,103 @@ def vif_pruning(spark: SparkSession, data_dir: str, *, limit: float = MAX_INFLAT
     )
 
 
-def category_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_label_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Cross-tabulate each categorical candidate against the label, and code its levels."""
-    train = in_splits(current_panel(ShopTables.at(spark, data_dir)), TRAIN)
-    return association.level_counts(train, CANDIDATE_FEATURES.categorical)
+    train = in_splits(current_panel(ShopTables.at(spark, data_dir), timeline), TRAIN)
+    return association.level_counts(train, features_named(features).categorical)
 
 
-def categorical_association(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_association(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Measure each categorical candidate against the label; mark the weaker of state and region."""
-    return association.level_association(category_label_counts(spark, data_dir))
+    counts = category_label_counts(spark, data_dir, timeline=timeline, features=features)
+    return association.level_association(counts)
 
 
-def l1_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def l1_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+) -> DataFrame:
     """Rank the features that pass the filters by their weight in a sparse logistic model."""
-    return _importances(spark, data_dir, funnel.SPARSE_LOGISTIC)
-
-
-def forest_importance(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    training = _screened(spark, data_dir, features, timeline)
+    return _importances(spark, funnel.SPARSE_LOGISTIC.fit(training))
+
+
+def forest_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Rank the features that pass the filters by their share of a forest's impurity reduction."""
-    return _importances(spark, data_dir, Forest(seed=seed))
+    training = _screened(spark, data_dir, features, timeline)
+    return _importances(spark, Forest(max_fit_rows=max_fit_rows, seed=seed).fit(training))
 
 
-def recursive_elimination(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def recursive_elimination(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+    seed: int = SEED,
+) -> DataFrame:
     """Drop the weakest model columns step by step, and find the best cross-validated set."""
     return report_table(
         spark,
-        eliminate(_screened(spark, data_dir), seed=seed),
+        eliminate(_screened(spark, data_dir, features, timeline), seed=seed),
         "n_columns int, features array<string>, cv_auc double, is_best boolean",
     )
 
 
-def feature_selection_funnel(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def feature_selection_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    features: tuple[str, ...] = CANDIDATE_FEATURES.names,
+    max_fit_rows: int = MAX_FIT_ROWS,
+    seed: int = SEED,
+) -> DataFrame:
     """Take all candidates through the filters and four rankings to a verdict on each."""
-    panel = modelling_rows(ShopTables.at(spark, data_dir), CANDIDATE_FEATURES, [TRAIN, VALIDATION])
-    training = TrainingSet.learn(in_splits(panel, TRAIN), CANDIDATE_FEATURES)
-    return funnel.select_features(training, in_splits(panel, VALIDATION), seed).verdicts
+    rows = development_sets(ShopTables.at(spark, data_dir), features_named(features), timeline)
+    return funnel.select_features(*rows, seed, max_fit_rows).verdicts
 
 
-def _varying_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[NumericScale]]:
-    numbers = Features(numeric=CANDIDATE_FEATURES.numeric)
-    train = modelling_rows(ShopTables.at(spark, data_dir), numbers, [TRAIN])
+def _varying_numbers(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...], timeline: Timeline
+) -> tuple[DataFrame, list[NumericScale]]:
+    numbers = Features(numeric=features_named(names).numeric)
+    train = modelling_rows(ShopTables.at(spark, data_dir), numbers, [TRAIN], timeline)
     return train, [scale for scale in learn_preparation(train, numbers).numeric if scale.varies]
 
 
-def _screened(spark: SparkSession, data_dir: str) -> TrainingSet:
-    train = modelling_rows(ShopTables.at(spark, data_dir), CANDIDATE_FEATURES, [TRAIN])
-    return funnel.screen(TrainingSet.learn(train, CANDIDATE_FEATURES)).training
+def _screened(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...], timeline: Timeline
+) -> TrainingSet:
+    features = features_named(names)
+    train = modelling_rows(ShopTables.at(spark, data_dir), features, [TRAIN], timeline)
+    return funnel.screen(TrainingSet.learn(train, features)).training
 
 
-def _importances(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    model = learner.fit(_screened(spark, data_dir))
+def _importances(spark: SparkSession, model: PropensityModel) -> DataFrame:
     owners = model.preparation.column_owners
     ranking = sorted(model.importances().items(), key=lambda entry: -entry[1])
     return report_table(

@@ -10,6 +10,7 @@ def test_every_command_parses_with_its_defaults():
     parser = cli.build_parser()
     for name, query in cli.commands().items():
         assert parser.parse_args([name, "folder"]).query is query
+    assert parser.parse_args(["configured_model_search", "folder"]).horizon_days == 60
     assert "monthly_training_job" in parser.format_help()
 
 

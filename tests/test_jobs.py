@@ -2,16 +2,17 @@
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from secondcart.config import LABEL, PERSON, Timeline
+from secondcart.config import LABEL, PERSON, PRODUCTION_FEATURES, Timeline
 from secondcart.jobs import history, queries
 from secondcart.jobs.history import LabelHistory, backfill_snapshots
 from secondcart.modeling.registry import ModelRegistry
 from secondcart.modeling.run_log import logged_run
+from secondcart.scoring.production import saved_model
 from secondcart.sources.tables import ShopTables
 from secondcart.statements import definition
 from tests import brute_force
@@ -94,10 +95,13 @@ def test_retraining_logs_backtests_and_registers(spark, store):
     top_share = backtest.is_repeat[backtest.decile >= 8].sum() / backtest.is_repeat.sum()
     assert run["top_deciles_capture"].number_value == pytest.approx(top_share)
 
-    saved = json.loads(Path(store.path("model/version=1/model.json")).read_text())
+    saved = json.loads(Path(store.path("scheduled_model/version=1/model.json")).read_text())
     assert list(saved["input_example"][0]) == saved["features"]
     assert saved["software"]["spark"] == spark.version
 
+    campaign_model = saved_model(ShopTables.at(spark, sample_dir("sf0.01")), store).model
+    assert campaign_model.features == PRODUCTION_FEATURES
+
 
 def test_the_study_delivers_consistent_findings(spark, store):
     data_dir = sample_dir("sf0.01")
@@ -119,9 +123,32 @@ def test_the_study_delivers_consistent_findings(spark, store):
     campaign = n_captured, n_captured / in_backtest.sum(), n_captured * found.mean_ticket
     assert (found.n_captured, found.capture, found.campaign_value) == pytest.approx(campaign)
 
-    artifact = ModelRegistry(spark, store.path("model")).load()
+    artifact = ModelRegistry(spark, store.path("study_model")).load()
     selected = delivered("feature_verdicts").query("selected").feature
     assert set(artifact.model.features.names) == set(selected) and len(selected) == found.n_features
     assert list(delivered("model_comparison").query("chosen").model) == [found.chosen_model]
     assert set(delivered("final_metrics").split) == {"validation", "backtest"}
     assert (len(delivered("kpis")), len(delivered("backtest_gains"))) == (7, len(in_backtest))
+    assert set(delivered("chosen_model_importance").feature) == set(selected)
+    assert len(delivered("candidate_monthly_auc")) == 9
+
+
+def test_each_month_is_scored_by_a_model_of_the_labels_known_then(spark, odd_dir, store):
+    months = {"replay_start": date(2017, 4, 1), "replay_end": date(2017, 6, 30)}
+    replay = queries.walk_forward_retraining(spark, odd_dir, store=store.root, **months).toPandas()
+    with duckdb_over(odd_dir) as connection:
+        panel = connection.sql(definition("first_buyer_panel")).df().sort_values(PERSON)
+    snapshots = panel.snapshot_date.dt.date
+    (_, too_early), *later = replay.sort_values(PERSON).groupby("snapshot_date")
+    assert too_early.score.isna().all() and too_early.auc.isna().all() and not too_early.n_fit.any()
+
+    log = by_key(store.table("run_log").read(), "run_name", "key")
+    for version, (cutoff, scored) in enumerate(later, 1):
+        known, month = panel[snapshots + timedelta(90) <= cutoff], panel[snapshots == cutoff]
+        expected = brute_force.logistic_scores(known, month, PRODUCTION_FEATURES)
+        assert list(scored.score) == pytest.approx(list(expected), abs=1e-3)
+        assert set(zip(scored.n_fit, scored.n_fit_positive)) == {(len(known), known[LABEL].sum())}
+        auc = pytest.approx(brute_force.auc(scored[LABEL], scored.score))
+        assert log[str(cutoff), "auc"].number_value == scored.auc.iloc[0] == auc
+        saved = ModelRegistry(spark, store.path("walk_forward_models")).load(version)
+        assert saved.target["retrained_at"] == str(cutoff)

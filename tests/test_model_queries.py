@@ -28,9 +28,9 @@ def folder(spark, odd_dir, tmp_path_factory):
     """A store with the odd panel, relabelled so that buyers who were promised less repeat more."""
     store = Store(spark, str(tmp_path_factory.mktemp("panel")))
     chance = F.when(F.col("promised_lead_days") < 7, 0.8).otherwise(0.1)
-    panel = build_panel(ShopTables.at(spark, odd_dir))
-    relabelled = panel.withColumn(LABEL, (uniform(0, PERSON) < chance).cast("int"))
-    store.table(PANEL_TABLE).replace(relabelled, origin=store.origin(DEFAULT_TIMELINE))
+    tables = ShopTables.at(spark, odd_dir)
+    relabelled = build_panel(tables).withColumn(LABEL, (uniform(0, PERSON) < chance).cast("int"))
+    store.table(PANEL_TABLE).replace(relabelled, origin=tables.origin(DEFAULT_TIMELINE))
     return store.root
 
 
@@ -132,6 +132,18 @@ def test_trees_hold_up_on_later_months_and_the_comparison_says_so(run):
     assert table.auc[table.chosen].item() >= table.auc.max() - 0.01
 
 
+def test_monthly_aucs_are_those_of_each_validation_snapshot(spark, folder, panel, train):
+    monthly = modeling.candidate_monthly_auc(spark, folder).toPandas()
+    validation = panel[panel.split == "validation"]
+    assert len(monthly) == 3 * validation.snapshot_date.nunique()
+    assert np.allclose(monthly.auc_std, monthly.groupby("model").auc.transform("std"))
+    for line in monthly.query("model == 'logistic'").itertuples():
+        month = validation[validation.snapshot_date == line.snapshot_date]
+        scores = brute_force.logistic_scores(train, month, PRODUCTION_FEATURES)
+        assert (line.n, line.n_positive) == (len(month), month[LABEL].sum())
+        assert line.auc == pytest.approx(brute_force.auc(month[LABEL], scores), abs=0.01)
+
+
 def test_the_search_reports_the_true_validation_aucs(run, panel, train):
     trials = run(modeling.hyperparameter_search)
     best, validation = trials[trials.is_best].squeeze(), panel[panel.split == "validation"]

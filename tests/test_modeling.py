@@ -1,6 +1,7 @@
 """Preparation, learners, search and saved models, on a panel with a planted signal."""
 
 import random
+import re
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from secondcart.config import DEFAULT_TIMELINE, LABEL, PERSON, SNAPSHOT, Features
-from secondcart.modeling import kernels, learners, preparation
+from secondcart.modeling import kernels, sweep
 from secondcart.modeling.comparison import choose_model, compare_models
 from secondcart.modeling.learners import Boosting, Dummy, Forest, Logistic
 from secondcart.modeling.models import LinearModel
@@ -24,9 +25,11 @@ from secondcart.modeling.registry import (
 from secondcart.modeling.run_log import logged_run
 from secondcart.modeling.search import Tuning, cross_validate, prepare_folds, tune
 from secondcart.modeling.training_set import TrainingSet
+from secondcart.operators import vectors
+from secondcart.scoring.production import release_model
 from tests import brute_force
 from tests.made_up import MONTH_ENDS, PLANTED_FEATURES
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 SMALL_FOREST = Forest(n_trees=20)
 
@@ -51,10 +54,9 @@ def test_fills_scales_and_slots_by_hand(spark):
     assert np.allclose(columns, [[0, 2, 1, 0], [1.5, 0, 0, 1], [1.5, 0, 0, 0]])
 
 
-def test_an_identifier_is_refused_as_a_category(planted, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_LEVELS", 100)
+def test_an_identifier_is_refused_as_a_category(planted):
     with pytest.raises(ValueError, match="100 levels"):
-        learn_preparation(planted, Features(categorical=(PERSON,)))
+        learn_preparation(planted, Features(categorical=(PERSON,)), max_levels=100)
 
 
 def test_expressions_and_kernels_prepare_alike(training, train, validation):
@@ -98,23 +100,74 @@ def test_one_label_gives_an_undecided_model(planted):
     assert {row.score for row in SMALL_FOREST.fit(negatives).score(planted).collect()} == {0.5}
 
 
-def test_flat_forest_scores_equal_spark_ml(training):
-    model = SMALL_FOREST.fit(training)
-    theirs = by_key(model.ensemble.copy().transform(training.design), PERSON)
-    for row in model.score(training.rows).collect():
-        assert row.score == pytest.approx(theirs[row[PERSON]].probability[1], abs=1e-12)
+def test_a_fit_that_does_not_converge_raises_and_its_fold_counts_zero(training, monkeypatch):
+    folds = prepare_folds(training.rows, Features(("signal",)))
+    learner = Logistic(penalty="l1")
+    for limit in ("MAX_PASSES", "MAX_COORDINATE_SWEEPS"):
+        with monkeypatch.context() as patch:
+            patch.setattr(sweep, limit, 1)
+            with pytest.raises(sweep.NotConverged):
+                learner.fit(training)
+            assert cross_validate(training.rows, [learner], folds) == [0]
 
 
-def test_trials_cut_from_one_forest_equal_smaller_forests(training, validation, monkeypatch):
-    monkeypatch.setattr(learners, "SEARCH_TREE_SHARE", 1.0)
-    trials = [Forest(20, 6, 10), Forest(5, 6, 10), Forest(20, 0, 10), Forest(20, 6, 50)]
-    scored = Forest.score_trials(trials, training, validation).toPandas()
-    cut = [rows for _, rows in scored.groupby("trial")]
-    whole, coarse = (trials[i].fit(training).score_labelled(validation).toPandas() for i in (0, 3))
-    assert np.allclose(sorted(cut[0].score), sorted(whole.score))
-    assert 1 == cut[2].score.nunique() < cut[1].score.nunique() < cut[0].score.nunique()
-    own_fit = brute_force.auc(coarse.label, coarse.score)
-    assert brute_force.auc(cut[3].label, cut[3].score) == pytest.approx(own_fit, abs=0.02)
+def test_summing_in_two_steps_gives_the_same_fit(training, monkeypatch):
+    direct = Logistic().fit(training)
+    monkeypatch.setattr(vectors, "FAN_IN", 1)
+    assert Logistic().fit(training).coefficients == pytest.approx(direct.coefficients)
+
+
+def leaf_sizes(tree):
+    """The rows behind each leaf. A row that a forest drew twice for this tree counts twice."""
+
+    def below(node):
+        if node.subtreeDepth() == 0:
+            return [node.impurityStats().rawCount()]
+        return below(node.leftChild()) + below(node.rightChild())
+
+    return below(tree._java_obj.rootNode())
+
+
+def test_a_forest_is_fitted_as_stated_and_scored_without_python(training):
+    model = Forest(n_trees=30, min_leaf_rows=4).fit(training)
+    assert len(model.ensemble.trees) == 30 and max(t.depth for t in model.ensemble.trees) > 16
+    assert min(leaf_sizes(model.ensemble.trees[0])) == 4
+    assert {tree.depth for tree in Forest(5, max_depth=3).fit(training).ensemble.trees} == {3}
+    assert not re.search("Python|Arrow", plan_of(model.score(training.rows)))
+
+
+def test_boosting_is_fitted_as_stated_and_stops_only_after_its_patience(training):
+    noiseless = training.rows.withColumn(LABEL, (F.col("both") > 0).cast("int"))
+    learnable = TrainingSet.learn(noiseless, Features(("left", "right")))
+    slow = Boosting(max_trees=15, min_leaf_rows=30).fit(learnable).ensemble
+    assert len(slow.trees) == 15 and {tree.depth for tree in slow.trees} == {5}
+    assert min(size for tree in slow.trees for size in leaf_sizes(tree)) == 30
+
+    hasty = Boosting(learning_rate=0.9, max_leaves=33).fit(training).ensemble
+    losses = hasty.evaluateEachIteration(training.design.where("spare"))
+    assert np.argmin(losses) + 10 < len(hasty.trees) < 100 and hasty.trees[0].depth == 6
+
+
+def test_the_row_bound_limits_the_fit_but_not_the_scores(training):
+    learner = Forest(n_trees=5, min_leaf_rows=50, max_fit_rows=300)
+    sample, model = learner.rows_to_fit(training), learner.fit(training)
+    weights = dict(sample.design.groupBy("label").sum("weight").collect())
+    assert weights == pytest.approx({0: 150, 1: 150})
+    assert all(240 < sum(leaf_sizes(tree)) < 360 for tree in model.ensemble.trees)
+    assert model.score(training.rows).where("score >= 0").count() == training.balance.n_rows
+
+
+def test_a_tree_trial_is_scored_by_its_own_fit_of_each_fold(training):
+    rows, features = training.rows, PLANTED_FEATURES.only(["signal", "weak", "noise"])
+    trials = [Forest(12, 6, 10), Forest(25, 16, 45), Boosting(max_trees=4, learning_rate=0.3)]
+    aucs = []
+    for month in MONTH_ENDS[9:12]:
+        fold = TrainingSet.learn(rows.where(F.col(SNAPSHOT) < month), features)
+        held_out = rows.where(F.col(SNAPSHOT) == month)
+        scored = [trial.fit(fold).score(held_out).toPandas() for trial in trials]
+        aucs.append([brute_force.auc(one.is_repeat, one.score) for one in scored])
+    found = cross_validate(rows, trials, prepare_folds(rows, features))
+    assert found == pytest.approx(np.mean(aucs, axis=0))
 
 
 def test_every_family_beats_the_dummy_on_held_out_months(training, validation):
@@ -209,6 +262,15 @@ def test_verified_versions_stay_loadable(spark, planted, training, validation, s
         load_first(spark, [store.path("absent")])
 
 
+def test_a_constant_model_does_not_displace_a_saved_one(spark, planted, store):
+    registry = ModelRegistry(spark, store.path("model"))
+    settings = Features(("signal",)), Logistic(), DEFAULT_TIMELINE, registry
+    release_model(planted, *settings)
+    with pytest.raises(ValueError, match="only one label"):
+        release_model(planted.where(F.col(LABEL) == 0), *settings)
+    assert registry.latest() == 1
+
+
 def test_a_failed_run_is_logged_too(store):
     with pytest.raises(ZeroDivisionError), logged_run(store.table("log"), "doomed") as run:
         run.log_metrics(auc=1 / 0)
