@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import itertools
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.llm.batches import Kernel, derive, lists_of
-from secondcart.llm.chunks import STANDARD_CHUNKS, TEXT_KEY, Chunking, in_order, per_row, stitch
+from secondcart.llm.chunks import (
+    STANDARD_CHUNKS,
+    TEXT_KEY,
+    Chunking,
+    Scan,
+    in_order,
+    per_row,
+    stitch,
+)
 from secondcart.llm.corpus import whole_text
 from secondcart.llm.vocabularies import share_vocabulary
 
@@ -45,9 +53,9 @@ def encode(
     vocabulary = share_vocabulary(docs.sparkSession, ranks_path)
     splitter = regex.compile(pattern)
 
-    def pre_tokenise(text: str) -> tuple[Iterable[tuple[int, int]], int]:
-        matches = splitter.findall(text)
-        return zip(itertools.accumulate(map(len, matches)), itertools.count(1)), len(matches)
+    def pre_tokenise(texts: list[str], inner: range) -> Iterator[Scan]:
+        for matches in map(splitter.findall, texts):
+            yield zip(itertools.accumulate(map(len, matches)), itertools.count(1)), len(matches)
 
     def start_encoding() -> Kernel:
         tables = {"mergeable_ranks": _ranks(vocabulary.value), "special_tokens": {}}

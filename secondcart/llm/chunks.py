@@ -16,6 +16,7 @@ import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +29,12 @@ TEXT_KEY = ("doc_id", "text_hash", "n_rows")
 
 WIDENING = 4
 
-# From a text to its pre-token boundaries, each as its offset in code points and the number of units
-# before it, and the number of units in all. A unit is whatever the caller counts.
-Scanner = Callable[[str], tuple[Iterable[tuple[int, int]], int]]
+# A text's pre-token boundaries, each as its offset in code points and the number of units before
+# it, and the number of units in all. A unit is whatever the caller counts.
+Scan = tuple[Iterable[tuple[int, int]], int]
+
+# Scans chunks. It may leave out the boundaries in the given range, which lies between the overlaps.
+Scanner = Callable[[list[str], range], Iterable[Scan]]
 
 
 @dataclass(frozen=True)
@@ -111,20 +115,24 @@ def _cut(texts: DataFrame, chunking: Chunking) -> DataFrame:
 def _scan(chunks: DataFrame, start_scanner: Callable[[], Scanner], chunking: Chunking) -> DataFrame:
     """Add ``n_units``, and the firm boundaries in the ``head`` and in the ``tail`` overlap."""
     stride, zone = chunking.stride, range(chunking.margin + 1, chunking.overlap - chunking.margin)
+    inner = range(chunking.overlap, stride)
+
+    def in_overlaps(text: str, scan: Scan) -> tuple:
+        before, n_units = dict(scan[0]), scan[1]
+        head, tail = (
+            [(at, before[s + at]) for at in zone if s + at in before and _is_firm(text, s + at)]
+            for s in (0, stride)
+        )
+        return n_units, head, tail
 
     def start_kernel() -> Kernel:
         scanner = start_scanner()
 
-        def overlaps(text: str) -> tuple:
-            boundaries, n_units = scanner(text)
-            before = dict(boundaries)
-            head, tail = (
-                [(at, before[s + at]) for at in zone if s + at in before and _is_firm(text, s + at)]
-                for s in (0, stride)
-            )
-            return n_units, head, tail
+        def kernel(rows: pa.RecordBatch) -> list:
+            texts = rows["piece"].to_pylist()
+            return list(zip(*map(in_overlaps, texts, scanner(texts, inner))))
 
-        return lambda rows: list(zip(*map(overlaps, rows["piece"].to_pylist())))
+        return kernel
 
     schema = "n_units int, head map<int, int>, tail map<int, int>"
     return derive(chunks, chunks.columns, schema, start_kernel)

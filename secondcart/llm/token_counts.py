@@ -8,9 +8,9 @@ once, which would take a hundred times its size in memory.
 from __future__ import annotations
 
 import functools
-import json
+import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,20 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from secondcart.llm.batches import Kernel, derive, flat_bytes, offsets_of
-from secondcart.llm.chunks import STANDARD_CHUNKS, Chunking, per_row, stitch
+from secondcart.llm.chunks import STANDARD_CHUNKS, Chunking, Scan, per_row, stitch
 from secondcart.llm.corpus import whole_text
 from secondcart.llm.vocabularies import share_vocabulary
 
 # A task forgets the words it has counted once it knows this many.
 MAX_REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+TEXTS_PER_CALL = 1024
 SLICE_BYTES = 2**22
 
+WHOLE_WORDS = re.compile("(?<=[!-~]) .*[!-~](?= )", re.DOTALL)
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, chunking: Chunking = STANDARD_CHUNKS
@@ -59,61 +62,77 @@ def count_tokens(
 
 
 class TokenizersCounter:
-    """Counts with a tokenizer of the ``tokenizers`` library."""
+    """Counts with a tokenizer of the ``tokenizers`` library.
+
+    The byte-level pattern always starts afresh at a space after a visible ASCII character. With it,
+    the library is asked only once about each distinct word, the stretch between two such places.
+    """
 
     def __init__(self, definition: bytes) -> None:
-        tokenizer = tokenizers.Tokenizer.from_buffer(definition)
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._encode = functools.partial(tokenizer.encode, add_special_tokens=False)
         specials = tokenizer.get_added_tokens_decoder().values()
         self.longest_special = max((len(token.content) for token in specials), default=0)
 
-        splitter = json.loads(definition)["pre_tokenizer"] or {}
+        splitter = tokenizer.pre_tokenizer
         self._splits_at_spaces = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and not any(t.lstrip or t.rstrip or " " in t.content for t in specials)
         )
         self._word_counts: dict[str, int] = {}
 
-    def scan(self, text: str) -> tuple[Iterable[tuple[int, int]], int]:
-        """Where each pre-token starts and how many tokens precede it, and the number of tokens."""
-        encoding = self._encode(text)
-        offsets, firsts = encoding.offsets, np.flatnonzero(np.diff(encoding.word_ids)) + 1
-        return [(offsets[first][0], first) for first in firsts.tolist()], len(encoding)
+    def scan(self, texts: list[str], inner: range) -> Iterator[Scan]:
+        """Encode each chunk with offsets, but for the whole words that lie between its overlaps."""
+        cuts = [self._words_within(text, inner) for text in texts]
+        middles = pa.array([text[start:end] for text, (start, end) in zip(texts, cuts)])
+        for text, (start, end), n_middle in zip(texts, cuts, self.count(middles).tolist()):
+            head, n_head = self._with_offsets(text[:start], 0, 0)
+            tail, n_tokens = self._with_offsets(text[end:], end, n_head + n_middle)
+            yield head + tail, n_tokens
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The tokens of each text.
-
-        The byte-level pattern always starts afresh at a space after a visible ASCII character. With
-        it, the library is asked only once about each distinct stretch between such places.
-        """
+        """The tokens of each text."""
         if not self._splits_at_spaces:
-            return np.array([len(self._encode(text)) for text in texts.to_pylist()])
+            return np.array(self._lengths(texts.to_pylist()))
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         encoded = words.dictionary_encode()
         counts = self._count_words(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return np.diff(offsets_of(counts[encoded.indices])[np.searchsorted(cuts, bounds)])
+        return np.diff(offsets_of(counts[encoded.indices.to_numpy()])[cuts.searchsorted(bounds)])
+
+    def _words_within(self, text: str, span: range) -> tuple[int, int]:
+        found = self._splits_at_spaces and WHOLE_WORDS.search(text, span.start, span.stop)
+        return found.span() if found else (len(text), len(text))
+
+    def _with_offsets(self, part: str, offset: int, n_before: int) -> Scan:
+        encoding = self._tokenizer.encode(part, add_special_tokens=False)
+        spans, firsts = encoding.offsets, np.flatnonzero(np.diff(encoding.word_ids)) + 1
+        boundaries = [(offset + spans[first][0], n_before + first) for first in firsts.tolist()]
+        return boundaries, n_before + len(encoding)
 
     def _count_words(self, words: list[str]) -> np.ndarray:
         known = self._word_counts
         if len(known) > MAX_REMEMBERED_WORDS:
             known.clear()
         new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            owners = np.array(self._encode(some, is_pretokenized=True).word_ids, int)
-            known.update(zip(some, np.bincount(owners, minlength=len(some)).tolist()))
+        known.update(zip(new, self._lengths(new)))
         return np.fromiter(map(known.get, words), np.int64, len(words))
 
+    def _lengths(self, texts: list[str]) -> list[int]:
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        calls = (texts[i : i + TEXTS_PER_CALL] for i in range(0, len(texts), TEXTS_PER_CALL))
+        return [len(encoding) for some in calls for encoding in encode(some)]
+
 
 class PieceCounter:
     """Counts with a SentencePiece model, whose pre-tokens are its words."""
@@ -125,12 +144,13 @@ class PieceCounter:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         self._keeps_words_apart = not any(re.search("[^▁]▁", piece) for piece in pieces)
 
-    def scan(self, text: str) -> tuple[Iterable[tuple[int, int]], int]:
-        """Where each word starts and how many tokens precede it, and the number of tokens."""
-        encoding = self._model.encode(text, out_type="offset_mapping")
-        tokens = enumerate(zip(encoding["pieces"], encoding["offsets"]))
-        starts = [(start, before) for before, (piece, (start, _)) in tokens if piece[0] == "▁"]
-        return starts if self._keeps_words_apart else [], len(encoding["ids"])
+    def scan(self, texts: list[str], inner: range) -> Iterator[Scan]:
+        """Encode each chunk with offsets."""
+        for text in texts:
+            encoding = self._model.encode(text, out_type="offset_mapping")
+            tokens = enumerate(zip(encoding["pieces"], encoding["offsets"]))
+            starts = [(start, before) for before, (piece, (start, _)) in tokens if piece[0] == "▁"]
+            yield starts if self._keeps_words_apart else [], len(encoding["ids"])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The tokens of each text."""

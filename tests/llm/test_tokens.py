@@ -59,9 +59,10 @@ def test_spliced_counts_equal_the_count_of_the_whole_text(spark, name):
 
 
 def test_only_texts_that_fail_to_align_are_widened(spark):
-    def at_blanks(text):
-        blanks = [offset for offset, character in enumerate(text) if character == " "]
-        return zip(blanks, range(len(blanks))), len(blanks)
+    def at_blanks(texts, inner):
+        for text in texts:
+            blanks = [offset for offset, character in enumerate(text) if character == " "]
+            yield zip(blanks, range(len(blanks))), len(blanks)
 
     texts = ["word " * 2000, "word " * 900 + "z" * 300 + " word" * 1040]
     docs = documents(spark, enumerate(texts)).select("doc_id", "text")
