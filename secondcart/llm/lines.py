@@ -101,9 +101,8 @@ def _bitmaps(docs: DataFrame, min_key_chars: int) -> DataFrame:
 
 def _line_hashes(docs: DataFrame, min_key_chars: int) -> DataFrame:
     split = docs.select("doc_id", _lines(whole_text()).alias("lines"))
-    lines = split.select(
-        "doc_id", F.size("lines").alias("n_lines"), F.posexplode_outer("lines").alias("at", "line")
-    )
+    counted = split.withColumn("n_lines", F.size("lines"))
+    lines = counted.select("doc_id", "n_lines", F.posexplode_outer("lines").alias("at", "line"))
     stripped = F.btrim("line", F.lit(string.whitespace))
     keyed = lines.where(F.length(stripped) >= min_key_chars).withColumn("line", stripped)
     return keyed.withColumn("key", _lower_ascii(F.col("line"))).select(
