@@ -37,10 +37,18 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return named.groupBy(key).agg(chosen).select("row.*")
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store the side of a join that has few rows per key.
+
+    It is broadcast if its files prove small. Otherwise both sides are plain shuffles, in which
+    adaptive execution can split a hot key; it cannot where a side is still being aggregated.
+    """
+    return broadcast_if_small(materialize(rows, "lookup"), MAX_BROADCAST_ID_BYTES)
+
+
 def with_ids_in(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Join wide rows to one column of ids. They are not shuffled if the ids prove to be few."""
-    stored = broadcast_if_small(materialize(ids, "ids"), MAX_BROADCAST_ID_BYTES)
-    (key,) = ids.columns
+    stored, (key,) = stored_lookup(ids), ids.columns
     return docs.select(key, F.struct("*").alias("row")).join(stored, key, how).select("row.*")
 
 

@@ -5,6 +5,9 @@ what that member is connected with there. Most groups fit one tile. A larger gro
 blocks, and a few anchors are copied into all of them. Members that reach the commonest root are the
 group's core and need no comparing among each other. Only the rest is then compared with everyone,
 tile by tile. So a huge group of copies costs linear time, and no connection is ever missed.
+
+A group whose rest fills many blocks is a crowd. Its tiles would grow with the square of its size,
+so the caller may name another way to link it.
 """
 
 from __future__ import annotations
@@ -16,28 +19,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from secondcart.llm.corpus import stored_lookup
 from secondcart.sources.scratch import materialize
 
-# Anchors make up this share of a block.
+# Anchors make up this share of a block. A member whose id names its group is always one.
 ANCHOR_SHARE = 1 / 32
 
+# A group with more blocks than this outside its core is a crowd.
+MAX_LOOSE_BLOCKS = 4
+
 # From two arrays of payloads to the boolean matrix of which of them are linked.
 LinkTest = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    payloads: DataFrame,
+    test: LinkTest,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges ``(node, root)`` that connect exactly what the links within the groups connect.
 
     Args:
         members: a ``group``, a ``node`` in it, and the share of a block that the node ``fills``.
         payloads: each ``node`` once, with the ``payload`` that ``test`` compares.
+        link_crowds: gives the edges of crowds, from each ``node`` in one and that crowd's ``core``
+            node. Without it, crowds are compared tile by tile too.
     """
+    drawn = _one_of(F.ceil(F.col("n_blocks") / ANCHOR_SHARE)) == 0
     block = F.explode(F.when(F.col("anchor"), _up_to("n_blocks")).otherwise(F.array("home")))
     dealt = (
         members.join(_distinct_groups(members), "group")
         .join(payloads, "node")
         .withColumn("home", _one_of("n_blocks"))
-        .withColumn("anchor", _one_of(F.ceil(F.col("n_blocks") / ANCHOR_SHARE)) == 0)
+        .withColumn("anchor", drawn | (F.col("node") == F.col("group")))
         .withColumn("block", block)
         .withColumn("partner", F.col("block"))
     )
@@ -47,8 +62,13 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest) -> D
     split = placed.where((F.col("n_blocks") > 1) & (F.col("block") == F.col("home")))
     if split.isEmpty():
         return links
-    tiles = _remaining_tiles(split.select("group", "node", "fills", "root"), payloads)
-    return links.union(_with_roots(tiles, test).select("node", "root"))
+    layout = stored_lookup(_layout(split))
+    rest = split.select("group", "node", "fills", "root").join(layout, "group")
+    crowded = F.col("n_loose") > MAX_LOOSE_BLOCKS
+    if link_crowds and not layout.where(crowded).isEmpty():
+        links = links.union(link_crowds(rest.where(crowded).select("node", "core")))
+        rest = rest.where(~crowded)
+    return links.union(_with_roots(_remaining_tiles(rest, payloads), test).select("node", "root"))
 
 
 def _distinct_groups(members: DataFrame) -> DataFrame:
@@ -63,28 +83,29 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
     return alike.agg(F.min("group").alias("group"), F.ceil(F.max("fills")).alias("n_blocks"))
 
 
-def _remaining_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Deal core and loose members into blocks of their own, and pair loose blocks with all."""
+def _layout(members: DataFrame) -> DataFrame:
+    """Per group with loose members: the root of its ``core``, and the blocks in and outside it."""
     parts = members.groupBy("group", "root").agg(F.sum("fills").alias("fills"))
     layout = parts.groupBy("group").agg(
         F.max(F.struct("fills", "root"))["root"].alias("core"),
         F.ceil(F.max("fills")).alias("n_core"),
         F.ceil(F.sum("fills") - F.max("fills")).alias("n_loose"),
     )
+    return layout.where("n_loose > 0")
+
+
+def _remaining_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Deal core and loose members into blocks of their own, and pair loose blocks with all."""
     n_loose, in_core = F.col("n_loose"), F.col("root") == F.col("core")
     block = F.when(in_core, n_loose + _one_of("n_core")).otherwise(_one_of(n_loose))
     n_partners = F.when(in_core, n_loose).otherwise(n_loose + F.col("n_core"))
-    return (
-        members.join(materialize(layout.where(n_loose > 0), "layout"), "group")
-        .join(payloads, "node")
-        .select(
-            "group",
-            "node",
-            "payload",
-            in_core.alias("anchor"),
-            block.alias("block"),
-            F.explode(_up_to(n_partners)).alias("partner"),
-        )
+    return members.join(payloads, "node").select(
+        "group",
+        "node",
+        "payload",
+        in_core.alias("anchor"),
+        block.alias("block"),
+        F.explode(_up_to(n_partners)).alias("partner"),
     )
 
 

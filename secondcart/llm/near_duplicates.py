@@ -7,6 +7,10 @@
 4. Only suspects have their full sets built, and are linked by their exact similarity.
 5. Large-star and small-star turn the links into components.
 
+Pages that share a template fill a band's bucket without being near duplicates. Rather than compared
+each with each, such a crowd is suspected whole and then broken up by its rare shingles; see
+``crowds``.
+
 No text is shuffled for this, and no link is false. A true link is missed with a chance of at most
 ``MISS_CHANCE`` in the bands and as much in the signatures, and far less above the threshold.
 """
@@ -30,6 +34,7 @@ from secondcart.config import SEED
 from secondcart.llm.batches import Kernel, derive, flat_bytes, lists_of, offsets_of, sorted_set
 from secondcart.llm.components import connected_components
 from secondcart.llm.corpus import identified, whole_text, with_ids_in
+from secondcart.llm.crowds import possible_partners
 from secondcart.llm.linking import spanning_links
 from secondcart.sources.scratch import materialize
 
@@ -121,7 +126,7 @@ def _components(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _signature_links(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """Connect the sets that share a band and agree on enough minima."""
+    """Connect the sets that share a band and agree on enough minima, and all sets of a crowd."""
     needed, width = minhash.min_agreement, minhash.n_hashes
 
     def agree(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -130,7 +135,8 @@ def _signature_links(distinct: DataFrame, minhash: MinHash) -> DataFrame:
 
     fills = F.lit(1 / minhash.block_rows).alias("fills")
     buckets = distinct.select(F.explode("bands").alias("group"), "node", fills)
-    return spanning_links(buckets, distinct.selectExpr("node", "signature AS payload"), agree)
+    signatures = distinct.selectExpr("node", "signature AS payload")
+    return spanning_links(buckets, signatures, agree, link_crowds=lambda to_core: to_core)
 
 
 def _exact_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
@@ -150,8 +156,14 @@ def _exact_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) -> Dat
     shingled = derive(wanted, ["node"], "payload array<long>", lambda: full_sets)
     sets = materialize(shingled, "shingles")
     fills = F.ceil(F.size("payload") / TYPICAL_SHINGLES) / minhash.block_rows
-    members = suspects.join(sets.select("node", F.least(fills, F.lit(1)).alias("fills")), "node")
-    return spanning_links(members.withColumnRenamed("component", "group"), sets, similar)
+    sizes = sets.select("node", F.least(fills, F.lit(1)).alias("fills"))
+
+    def link_crowds(crowds: DataFrame) -> DataFrame:
+        regrouped = possible_partners(with_ids_in(sets, crowds.select("node")), bar)
+        return spanning_links(regrouped.join(sizes, "node"), sets, similar)
+
+    members = suspects.toDF("node", "group").join(sizes, "node")
+    return spanning_links(members, sets, similar, link_crowds)
 
 
 def _sketcher(minhash: MinHash) -> Kernel:

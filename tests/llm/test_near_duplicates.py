@@ -6,8 +6,9 @@ from fractions import Fraction
 
 import pytest
 
-from secondcart.llm import queries
+from secondcart.llm import linking, queries
 from secondcart.llm.components import connected_components
+from secondcart.llm.crowds import possible_partners
 from secondcart.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_components
 from secondcart.operators.reshape import report_table
 from secondcart.statements import definition
@@ -69,6 +70,47 @@ def test_a_hot_group_around_the_threshold_loses_no_link(spark, threshold, block_
     assert_same_rows(found.collect(), brute_force(enumerate(texts), threshold))
 
 
+def test_pages_of_a_template_lose_no_link_and_fill_few_tiles(spark, monkeypatch):
+    far = [f"{prose(1, 60)} {prose(i, 22)}" for i in range(1000, 1300)]
+    close = [f"{prose(2, 60)} {prose(i, 10)}" for i in range(2000, 2200)]
+    linked_only_to_the_template = [f"{prose(3, 60)} {prose(i, 12)}" for i in range(3000, 3150)]
+    texts = [*far, *close, *linked_only_to_the_template, prose(3, 60)]
+    texts += [f"{text} again" for text in texts[:500:25]]
+    random.Random(0).shuffle(texts)
+
+    tiled, remaining_tiles = [], linking._remaining_tiles
+
+    def recorded(members, payloads):
+        tiled.append(members)
+        return remaining_tiles(members, payloads)
+
+    monkeypatch.setattr(linking, "_remaining_tiles", recorded)
+    found = near_duplicate_components(documents(spark, enumerate(texts)), MinHash(block_rows=16))
+    assert_same_rows(found.collect(), brute_force(enumerate(texts), "0.8"))
+    assert all(rest.where(rest.n_loose > linking.MAX_LOOSE_BLOCKS).isEmpty() for rest in tiled)
+
+
+@pytest.mark.parametrize("threshold", [Fraction("0.6"), Fraction("0.85")])
+def test_breaking_up_a_crowd_parts_no_linked_sets(spark, threshold):
+    generator, sets = random.Random(2), []
+    for family in range(1, 200):
+        own = range(100 * family, 100 * family + generator.randrange(12, 30))
+        whole = [*range(generator.randrange(20)), *own]
+        sizes = generator.choices(range(len(whole) // 2, len(whole) + 1), k=1 + family % 3)
+        sets += [set(generator.sample(whole, size)) for size in sizes]
+    sets += [set(range(-100, 0)), set(range(-int(100 * threshold), 0))]
+    given = report_table(spark, enumerate(map(list, sets)), "node long, payload array<long>")
+    groups = dict(possible_partners(given, threshold).collect())
+
+    likeness = {
+        (a, b): Fraction(len(one & other), len(one | other))
+        for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
+    }
+    assert threshold in likeness.values()
+    assert all(groups[a] == groups[b] for (a, b), value in likeness.items() if value >= threshold)
+    assert len(groups) < len(sets) and len(groups) <= 3 * len(set(groups.values()))
+
+
 def test_awkward_texts_and_a_tie_with_the_threshold(spark):
     at, below = prose(5, 104).split(), prose(6, 104).split()
     texts = [" ".join(words) for words in (at, at[:89], below, below[:88])]
