@@ -6,9 +6,10 @@ works alike on tables and streams and needs no join.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter, defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,6 +28,8 @@ MIN_LEVEL_ROWS = 200
 # A model carries its levels with it. A column with more is an identifier, and is refused.
 MAX_LEVELS = 100_000
 
+_PART = "_part"
+
 
 @dataclass(frozen=True)
 class NumericScale:
@@ -170,35 +173,40 @@ def learn_preparation(
     The preparation lists every level, to tell rare ones from unseen ones. If the categories have
     more than ``max_levels`` on average, ``ValueError`` is raised; no level is ever dropped.
     """
-    whole = rows.withColumn("_all", F.lit(0))
-    return learn_preparations(whole, features, "_all", [0], min_level_rows, max_levels)[0]
+    return learn_preparations(rows, features, [F.lit(True)], min_level_rows, max_levels)[0]
 
 
 def learn_preparations(
     rows: DataFrame,
     features: Features,
-    by: str,
-    parts: Sequence[Hashable],
+    parts: Sequence[Column],
     min_level_rows: int = MIN_LEVEL_ROWS,
     max_levels: int = MAX_LEVELS,
-) -> dict[Hashable, Preparation]:
-    """Learn one preparation for each of the ``parts`` named in column ``by``, in shared passes."""
+) -> list[Preparation]:
+    """Learn one preparation for each of ``parts``: conditions that each imply the next.
+
+    Moments and level counts are taken once, of the rows that a part adds, and then accumulated.
+    Only for the medians is a row copied into every part that holds it.
+    """
     numbers = {name: finite(name) for name in features.numeric}
     levels = {name: F.col(name).cast("string") for name in features.categorical}
+    first_part = F.coalesce(*[F.when(holds, part) for part, holds in enumerate(parts)])
+    added = rows.where(parts[-1]).withColumn(_PART, first_part)
 
     def by_part_and_feature(summary: DataFrame) -> dict[tuple, Row]:
-        return {(row[by], row["feature"]): row for row in summary.collect()}
+        return {(row[_PART], row["feature"]): row for row in summary.collect()}
 
     def learn_medians() -> dict[tuple, Row]:
-        values = melt(rows, numbers, "feature", keep=[by])
-        return by_part_and_feature(exact_quantiles(values, [by, "feature"], MEDIAN))
+        copies = added.withColumn(_PART, F.explode(F.sequence(_PART, F.lit(len(parts) - 1))))
+        values = melt(copies, numbers, "feature", keep=[_PART])
+        return by_part_and_feature(exact_quantiles(values, [_PART, "feature"], MEDIAN))
 
     def learn_moments() -> dict[tuple, Row]:
-        return by_part_and_feature(_moments(melt(rows, numbers, "feature", keep=[by]), by))
+        return by_part_and_feature(_moments(melt(added, numbers, "feature", keep=[_PART])))
 
     def learn_levels() -> dict[tuple, Counter]:
-        values = melt(rows, levels, "feature", keep=[by])
-        return _level_counts(values, by, max_levels, len(levels) * len(parts))
+        values = melt(added, levels, "feature", keep=[_PART])
+        return _level_counts(values, features.categorical, len(parts), max_levels)
 
     medians, moments, counts = together(
         rows.sparkSession,
@@ -207,48 +215,57 @@ def learn_preparations(
         learn_levels if levels else dict,
     )
 
-    def scale(part: Hashable, name: str) -> NumericScale:
+    def scale(part: int, name: str) -> NumericScale:
         if (part, name) not in medians:
             return NumericScale(name)
-        return _numeric_scale(name, medians[part, name]["median"], moments[part, name])
+        so_far = [moments[step, name] for step in range(part + 1) if (step, name) in moments]
+        return _numeric_scale(name, medians[part, name]["median"], so_far)
 
-    def slots(part: Hashable, name: str) -> CategorySlots:
-        return _category_slots(name, counts.get((part, name), Counter()), min_level_rows)
+    def slots(part: int, name: str) -> CategorySlots:
+        return _category_slots(name, counts[part, name], min_level_rows)
 
-    return {
-        part: Preparation([scale(part, n) for n in numbers], [slots(part, n) for n in levels])
-        for part in parts
-    }
+    return [
+        Preparation([scale(part, n) for n in numbers], [slots(part, n) for n in levels])
+        for part in range(len(parts))
+    ]
 
 
-def _moments(values: DataFrame, by: str) -> DataFrame:
-    return values.groupBy(by, "feature").agg(
-        (F.count("value") / F.count("*")).alias("share_known"),
+def _moments(values: DataFrame) -> DataFrame:
+    return values.groupBy(_PART, "feature").agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_known"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
-        (F.min("value") < F.max("value")).alias("varies"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
 
 
-def _numeric_scale(name: str, median: float, known: Row) -> NumericScale:
-    """The filled column mixes the known values with a constant, so its moments follow directly."""
-    if not known.varies:
+def _numeric_scale(name: str, median: float, groups: Sequence[Row]) -> NumericScale:
+    """The filled column mixes groups of known values with a constant, so its moments follow."""
+    known = [group for group in groups if group.n_known]
+    if all(group.lowest == median == group.highest for group in known):
         return NumericScale(name, median, median)
-    share, offset = known.share_known, known.mean - median
-    variance = share * known.variance + share * (1 - share) * offset**2
-    return NumericScale(name, median, median + share * offset, math.sqrt(variance))
+    n_rows = sum(group.n_rows for group in groups)
+    mean = median + sum(group.n_known / n_rows * (group.mean - median) for group in known)
+    squares = sum(group.n_known * (group.variance + (group.mean - mean) ** 2) for group in known)
+    squares += (n_rows - sum(group.n_known for group in known)) * (median - mean) ** 2
+    return NumericScale(name, median, mean, math.sqrt(squares / n_rows))
 
 
 def _level_counts(
-    values: DataFrame, by: str, max_levels: int, n_categories: int
+    values: DataFrame, names: Sequence[str], n_parts: int, max_levels: int
 ) -> dict[tuple, Counter]:
-    max_rows = max_levels * n_categories
-    found = values.groupBy(by, "feature", "value").count().take(max_rows + 1)
-    if len(found) > max_rows:
-        raise ValueError(f"categorical features may have {max_levels} levels each, no more")
-    counts = defaultdict(Counter)
+    """Per part and feature, the rows of each level, from the values that each part adds."""
+    max_rows = max_levels * len(names) * n_parts
+    found = values.groupBy(_PART, "feature", "value").count().take(max_rows + 1)
+    counts = {key: Counter() for key in itertools.product(range(n_parts), names)}
     for part, feature, level, n_rows in found:
         counts[part, feature][level] = n_rows
+    for (part, feature), own in counts.items():
+        own.update(counts.get((part - 1, feature)))
+    if sum(map(len, counts.values())) > max_rows:
+        raise ValueError(f"categorical features may have {max_levels} levels each, no more")
     return counts
 
 
