@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from secondcart.config import SEED
 from secondcart.functions.lookups import look_up
 from secondcart.functions.numbers import or_zero
-from secondcart.llm.corpus import identified, with_ids_in
+from secondcart.llm.corpus import identified, stored_lookup, with_ids_in
 from secondcart.operators.sampling import uniform
 from secondcart.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ def _draw(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """
     last_place = uniform(seed, "full_epochs", "doc_id")
     placed = (
-        sized.join(budgets.where("budget > 0"), "leaf")
+        sized.join(stored_lookup(budgets.where("budget > 0")), "leaf")
         .withColumn("full_epochs", F.expr("budget div supply"))
         .withColumn("bucket", F.floor(last_place * F.ceil(F.sqrt("n_docs"))))
     )

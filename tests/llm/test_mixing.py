@@ -11,7 +11,7 @@ from secondcart.llm.corpus import read_corpus_table
 from secondcart.llm.mixing import Recipe, mix, mixed_documents
 from secondcart.operators.sampling import uniform
 from tests.llm.made_up import awkward_rows, table
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows, plan_of, sample_dir, settings
 
 SIZED = "doc_id long, lang string, source string, size long"
 TEXTS = "doc_id long, text string, lang string, source string"
@@ -63,6 +63,12 @@ def test_each_leaf_takes_exactly_the_prefix_of_its_seeded_epochs(spark):
     assert all(plan.budget <= 2.5 * plan.supply for plan in budgets)
 
 
+def test_a_leaf_is_not_gathered_to_meet_its_budget_without_automatic_broadcasts(spark):
+    docs = table(spark, [(i, "en", "hot", 3) for i in range(50)], SIZED)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin [leaf" in plan_of(mix(docs, Recipe(), F.col("size")).draws)
+
+
 def test_documents_come_whole_once_per_epoch(spark):
     docs = table(spark, [(*row, None, None) for row in awkward_rows()], TEXTS)
     worded = {row for row in docs.collect() if row.doc_id is not None and (row.text or "").strip()}
