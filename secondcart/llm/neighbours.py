@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from secondcart.config import SEED
@@ -29,6 +29,7 @@ from secondcart.llm.batches import derive, offsets_of, ranges
 from secondcart.llm.corpus import bounded_sample, identified
 from secondcart.operators.reshape import stack
 from secondcart.sources.scratch import materialize
+from secondcart.sources.stored import StoredTable
 
 CODE_BITS = 64
 ROTATION_STEPS = 30
@@ -120,6 +121,20 @@ class HammingIndex:
         coder = BinaryCoder.learn(as_matrix(sample, width or 1), seed)
         return cls(coder, _coded(usable, coder), max(1, math.ceil(n_rows / shard_rows)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> HammingIndex:
+        """Open the index that was last saved in a folder."""
+        table = StoredTable(spark, path)
+        saved = table.manifest()["origin"]
+        coder = BinaryCoder(np.array(saved["centre"]), np.array(saved["rotation"]))
+        return cls(coder, table.read(), saved["n_shards"])
+
+    def save(self, path: str) -> None:
+        """Store the rows and their coder together, as a new version that outlasts the run."""
+        coder = {name: part.tolist() for name, part in vars(self.coder).items()}
+        table = StoredTable(self.rows.sparkSession, path)
+        table.replace(self.rows, origin=coder | {"n_shards": self.n_shards})
+
     def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """Each query's ``k`` best rows among those whose codes lie within ``radius`` of its own.
 

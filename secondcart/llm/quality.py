@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.config import SEED
 from secondcart.llm.batches import derive, flat_bytes, offsets_of
 from secondcart.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_into_chunks
 from secondcart.llm.corpus import bounded_sample, identified, whole_text
+from secondcart.sources import files
 from secondcart.sources.scratch import materialize
 
 MIN_GOOD_SCORE = 0.7
@@ -58,6 +59,17 @@ def fit_quality_model(
     return ByteNetwork.fit(data.reshape(-1, CHUNK_BYTES), counts, targets, n_steps, seed)
 
 
+def save_quality_model(spark: SparkSession, model: ByteNetwork, path: str) -> None:
+    """Write the weights to a new JSON file, so that later deliveries are judged alike."""
+    files.write_json(spark, path, {name: part.tolist() for name, part in model._asdict().items()})
+
+
+def load_quality_model(spark: SparkSession, path: str) -> ByteNetwork:
+    """Read a saved model. It gives exactly the scores that it gave before."""
+    saved = {name: np.array(part) for name, part in files.read_json(spark, path).items()}
+    return ByteNetwork(**saved | {"filters": saved["filters"].astype(np.float32)})
+
+
 def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     """Per row, whatever its id: ``doc_id`` and the ``score`` of its whole text, from 0 to 1.
 

@@ -14,7 +14,14 @@ from secondcart.llm.lines import MIN_KEY_CHARS, deduplicate_lines
 from secondcart.llm.mixing import Recipe, mix
 from secondcart.llm.near_duplicates import MinHash, near_duplicate_components
 from secondcart.llm.neighbours import nearest_neighbours
-from secondcart.llm.quality import MAX_FIT_DOCS, MIN_GOOD_SCORE, fit_quality_model, score_quality
+from secondcart.llm.quality import (
+    MAX_FIT_DOCS,
+    MIN_GOOD_SCORE,
+    fit_quality_model,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from secondcart.llm.token_counts import count_tokens
 from secondcart.llm.vocabularies import vocabulary_path
 
@@ -86,12 +93,26 @@ def chat_perspectives(spark: SparkSession, data_dir: str, *, speaker: str = "rol
 
 
 def quality_scores(
-    spark: SparkSession, data_dir: str, *, max_fit_docs: int = MAX_FIT_DOCS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_fit_docs: int = MAX_FIT_DOCS,
+    load_model: str | None = None,
+    save_model: str | None = None,
 ) -> DataFrame:
-    """Learn quality from three quarters of the labels, and score every document."""
-    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    """Learn quality from three quarters of the labels, and score every document.
+
+    ``save_model`` names a new file for the model. With ``load_model``, no labels are needed.
+    """
+    docs = read_corpus_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit_quality_model(docs, labels.where(~held_out), max_fit_docs=max_fit_docs)
+    if load_model:
+        model = load_quality_model(spark, load_model)
+    else:
+        labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+        model = fit_quality_model(docs, labels, max_fit_docs=max_fit_docs)
+    if save_model:
+        save_quality_model(spark, model, save_model)
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -74,6 +74,15 @@ def test_unusable_vectors_take_no_part_and_short_lists_are_widened(spark):
     assert_same_rows(found.drop("hamming").collect(), brute_force(good, good, 20))
 
 
+def test_a_saved_index_answers_as_the_built_one(spark, tmp_path):
+    rows = table(spark, enumerate(np.random.default_rng(2).normal(size=(200, 8)).tolist()), SCHEMA)
+    built = HammingIndex.build(rows, shard_rows=80)
+    built.save(str(tmp_path))
+    loaded, asked = HammingIndex.load(spark, str(tmp_path)), rows.where("vec_id < 20")
+    assert loaded.n_shards == 3
+    assert_same_rows(loaded.search(asked, 3, 24).collect(), built.search(asked, 3, 24).collect())
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     rows = table(spark, [], SCHEMA)
     assert neighbours.nearest_neighbours(rows, rows, 5).collect() == []

@@ -79,6 +79,14 @@ def test_without_both_labels_the_score_is_constant(spark, labels, score):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_a_saved_model_scores_an_unlabelled_delivery_alike(spark, tmp_path):
+    data_dir, path = sample_dir("sf0.001"), f"{tmp_path}/quality.json"
+    read_corpus_table(spark, data_dir).write.parquet(f"{tmp_path}/documents.parquet")
+    fitted = queries.quality_scores(spark, data_dir, save_model=path)
+    loaded = queries.quality_scores(spark, tmp_path, load_model=path)
+    assert sorted(loaded.collect()) == sorted(fitted.collect())
+
+
 def test_held_out_documents_are_classified_well_and_their_labels_are_unused(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     labels = read_corpus_table(spark, data_dir, "labels")
