@@ -36,8 +36,8 @@ from secondcart.sources.scratch import materialize
 MIN_CONTAINMENT = 0.9
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-# The index of the templates is broadcast, and may hold this many words.
-MAX_INDEX_WORDS = 4_000_000
+# The index of the templates is broadcast if it holds at most this many words, and else shuffled.
+MAX_BROADCAST_WORDS = 4_000_000
 
 FINDINGS = (
     "n_words long, terms array<int>, places array<struct<word long, phrase int>>, "
@@ -130,10 +130,9 @@ def _containment_join(
         ordered, needed = sorted({ranks[t] for t in template.terms}), template.needed(containment)
         for token in ordered[: len(ordered) - needed + 1]:
             entries.append((template.stride, token, number, template.label, needed, ordered))
-    if sum(len(entry[-1]) for entry in entries) > MAX_INDEX_WORDS:
-        raise ValueError("the templates are too many or too long for one scan")
     schema = "stride int, token int, template int, label string, needed int, wanted array<int>"
-    prefixes = F.broadcast(report_table(findings.sparkSession, entries, schema))
+    is_small = sum(len(entry[-1]) for entry in entries) <= MAX_BROADCAST_WORDS
+    prefixes = report_table(findings.sparkSession, entries, schema)
 
     tokens = F.sort_array(F.transform("terms", lambda term: F.lit(np.int32(ranks))[term]))
     blocks = findings.select("row", F.inline("blocks")).withColumn("tokens", tokens)
@@ -150,7 +149,7 @@ def _containment_join(
     )
     return (
         blocks.select("*", F.posexplode("tokens").alias("position", "token"))
-        .join(prefixes, ["stride", "token"])
+        .join(prefixes.hint("broadcast" if is_small else "merge"), ["stride", "token"])
         .where(long_enough & enough_left)
         .withColumn("common", F.array_intersect("tokens", "wanted"))
         .where(verified)

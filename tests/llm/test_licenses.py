@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from secondcart.llm import queries
+from secondcart.llm import licenses, queries
 from secondcart.llm.corpus import read_corpus_table
 from secondcart.llm.license_texts import PHRASES, TEMPLATES
 from secondcart.llm.licenses import scan_licenses
@@ -74,6 +74,13 @@ def test_templates_find_what_phrases_miss(spark):
     assert [(found[i].labels, found[i].score) for i in range(4)] == expected
 
 
+def test_an_index_too_large_to_broadcast_gives_the_same_findings(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_WORDS", 0)
+    rows = [(i, f"{prose(i, i)} {template}") for i, (_, template) in enumerate(TEMPLATES)]
+    found = scan_licenses(documents(spark, rows))
+    assert_same_rows(plain(found), [brute_force(*row, "0.9") for row in rows])
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
