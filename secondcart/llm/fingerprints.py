@@ -18,9 +18,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from secondcart.llm.batches import derive, lists_of, offsets_of, ranges
-from secondcart.llm.corpus import identified, whole_text
+from secondcart.llm.corpus import identified, stored_lookup, whole_text
+from secondcart.sources.scratch import materialize
 
 MODULI = np.array([[2_147_483_647], [2_147_483_629]], np.uint64)
 BASES = np.array([[742_938_285], [1_343_714_438]], np.uint64)
@@ -28,6 +30,10 @@ BASES = np.array([[742_938_285], [1_343_714_438]], np.uint64)
 # This many terms of the polynomial can be added up in 64 bits before they must be reduced.
 TILE = 4096
 
+PROBE = ("left_id", "left_start", "right_id", "right_start", "length")
+SPAN = ("left_start", "right_start", "length")
+BUNDLE_PROBES = 4096
+
 
 def fingerprint_documents(docs: DataFrame, prefix_arrays: bool = False) -> DataFrame:
     """Give ``doc_id``, ``n_chars`` and a ``fingerprint`` that is equal for equal texts.
@@ -82,34 +88,58 @@ def compare_texts(
     return derive(texts, keep, schema, lambda: kernel, slice_bytes=2**22)
 
 
-def match_spans(docs: DataFrame, probes: DataFrame) -> DataFrame:
+def match_spans(
+    docs: DataFrame, probes: DataFrame, bundle_probes: int = BUNDLE_PROBES
+) -> DataFrame:
     """Answer probes ``(left_id, left_start, right_id, right_start, length)`` about documents.
 
     ``equal`` says whether both spans exist and hold the same text, and ``extension`` for how many
     code points the documents agree from the two starts, which count from 0. An unknown document is
-    empty. A start that is null or outside its text matches nothing, nor does a null length.
+    empty. A start that is null or outside its text matches nothing, nor does a null length. A
+    repeated probe is answered as often as it is asked.
+
+    Two texts are shuffled and hashed once for about ``bundle_probes`` probes about them.
     """
-    asked = ["left_id", "left_start", "right_id", "right_start", "length"]
-    texts = identified(docs.select("doc_id", "text"))
-    rows = probes.select(*asked)
+    texts, bundles = identified(docs.select("doc_id", "text")), _bundled(probes, bundle_probes)
     for side in ("left", "right"):
-        rows = rows.join(texts.toDF(f"{side}_id", side), f"{side}_id", "left")
+        bundles = bundles.join(texts.toDF(f"{side}_id", side), f"{side}_id", "left")
 
     def kernel(batch: pa.RecordBatch) -> list:
         hashes = PrefixHashes(batch["left"], batch["right"])
-        *starts, length = (
-            batch[name].fill_null(-1).to_numpy() for name in ("left_start", "right_start", "length")
-        )
-        within = np.clip(starts, 0, hashes.lengths)
+        spans, counts = batch["spans"].flatten(), batch["spans"].value_lengths().to_numpy()
+        *starts, length = (spans.field(name).fill_null(-1).to_numpy() for name in SPAN)
+        text_starts, text_lengths = np.repeat([hashes.starts, hashes.lengths], counts, axis=2)
+        within = np.clip(starts, 0, text_lengths)
         exists = (within == starts).all(axis=0)
-        left, right = hashes.starts + within
-        room = (hashes.lengths - within).min(axis=0) * exists
+        left, right = text_starts + within
+        room = (text_lengths - within).min(axis=0) * exists
         fitting = np.clip(length, 0, room)
         same = hashes.of(left, fitting) == hashes.of(right, fitting)
-        return [exists & (fitting == length) & same, hashes.extension(left, right, room)]
-
-    rows = rows.select(*asked, whole_text("left"), whole_text("right"))
-    return derive(rows, asked, "equal boolean, extension long", lambda: kernel)
+        answers = exists & (fitting == length) & same, hashes.extension(left, right, room)
+        return [lists_of(counts, answer) for answer in answers]
+
+    keep, schema = ["left_id", "right_id", "spans"], "equal array<boolean>, extension array<long>"
+    rows = bundles.select(*keep, whole_text("left"), whole_text("right"))
+    return (
+        derive(rows, keep, schema, lambda: kernel)
+        .select("left_id", "right_id", F.inline(F.arrays_zip("spans", "equal", "extension")))
+        .select("*", "spans.*", F.explode(F.sequence(F.lit(1), "spans.count")))
+        .select(*PROBE, "equal", "extension")
+    )
+
+
+def _bundled(probes: DataFrame, bundle_probes: int) -> DataFrame:
+    """The distinct ``spans`` asked of a pair of documents, in as many rows as they need."""
+    counted = materialize(probes.groupBy(*PROBE).count(), "probes").select(
+        F.struct("left_id", "right_id").alias("pair"), F.struct(*SPAN, "count").alias("span")
+    )
+    sizes = counted.groupBy("pair").agg(F.ceil(F.count("*") / bundle_probes).alias("n_bundles"))
+    return (
+        counted.join(stored_lookup(sizes), "pair")
+        .groupBy("pair", F.pmod(F.xxhash64("span"), "n_bundles"))
+        .agg(F.collect_list("span").alias("spans"))
+        .select("pair.*", "spans")
+    )
 
 
 class PrefixHashes:

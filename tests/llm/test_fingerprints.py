@@ -8,6 +8,8 @@ from secondcart.llm.fingerprints import compare_texts, fingerprint_documents, ma
 from tests.llm.made_up import awkward_rows, documents, jumble, table
 from tests.support import assert_same_rows, by_key
 
+PROBE_SCHEMA = "left_id long, left_start long, right_id long, right_start long, length long"
+
 
 def plain_prefix_hashes(text):
     halves = []
@@ -63,10 +65,22 @@ def test_spans_and_extensions_equal_slicing(spark):
             return False, 0
         return length in range(len(commonprefix(rests)) + 1), len(commonprefix(rests))
 
-    schema = "left_id long, left_start long, right_id long, right_start long, length long"
-    found = match_spans(documents(spark, texts.items()), table(spark, probes, schema))
+    found = match_spans(documents(spark, texts.items()), table(spark, probes, PROBE_SCHEMA))
     assert_same_rows(found.collect(), [(*probe, *answer(*probe)) for probe in probes])
 
 
+def test_many_probes_about_one_pair_are_answered_in_bounded_bundles(spark):
+    text = "abc" * 400
+    asked = [(1, 0, 1, start, 3) for start in range(1000)] + [(1, 0, 1, 3, 3)] * 500
+    probes = table(spark, asked, PROBE_SCHEMA)
+    sizes = [len(row.spans) for row in fingerprints._bundled(probes, 100).collect()]
+    assert len(sizes) == 10 and max(sizes) < 150
+
+    found = match_spans(documents(spark, [(1, text)]), probes, bundle_probes=100)
+    shared = [len(commonprefix([text, text[probe[3] :]])) for probe in asked]
+    assert_same_rows(found.collect(), [(*probe, n >= 3, n) for probe, n in zip(asked, shared)])
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+    assert match_spans(documents(spark, []), table(spark, [], PROBE_SCHEMA)).collect() == []
