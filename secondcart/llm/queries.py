@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.llm import byte_bpe
 from secondcart.llm.chat import rotate_perspectives
-from secondcart.llm.corpus import read_corpus_table
+from secondcart.llm.corpus import identified, read_corpus_table
 from secondcart.llm.fingerprints import fingerprint_documents
 from secondcart.llm.licenses import MIN_CONTAINMENT, scan_licenses
 from secondcart.llm.lines import MIN_KEY_CHARS, deduplicate_lines
@@ -24,6 +26,7 @@ from secondcart.llm.quality import (
 )
 from secondcart.llm.token_counts import count_tokens
 from secondcart.llm.vocabularies import vocabulary_path
+from secondcart.sources.scratch import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -143,9 +146,27 @@ def license_findings(
     return scan_licenses(read_corpus_table(spark, data_dir), min_containment=min_containment)
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the training mix: which documents each epoch reads, and how many of their tokens."""
-    return mix(read_corpus_table(spark, data_dir), TRAINING_MIX).draws
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    total_tokens: int | None = None,
+    tokenizer: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Draw the training mix: which documents each epoch reads, and how many of their tokens.
+
+    The budget is ``total_tokens``, by default the corpus's own size. Tokens are those of the
+    ``tokenizer`` file if one is named, and else words.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    recipe = replace(TRAINING_MIX, total_tokens=total_tokens)
+    if not tokenizer:
+        return mix(docs, recipe).draws
+    docs = identified(docs)
+    counts = count_tokens(docs, vocabulary_path(tokenizer, tokenizer_dir))
+    counted = materialize(docs.select("doc_id", "lang", "source").join(counts, "doc_id"), "tokens")
+    return mix(counted, recipe, F.col("n_tokens")).draws
 
 
 def _sha256(value: str | Column, name: str) -> Column:

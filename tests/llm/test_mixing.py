@@ -5,10 +5,12 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from secondcart.llm import queries
 from secondcart.llm.corpus import read_corpus_table
 from secondcart.llm.mixing import Recipe, mix, mixed_documents
+from secondcart.llm.vocabularies import vocabulary_path
 from secondcart.operators.sampling import uniform
 from tests.llm.made_up import awkward_rows, table
 from tests.support import assert_same_rows, plan_of, sample_dir, settings
@@ -86,3 +88,13 @@ def test_the_query_meets_the_weights_of_the_domains(spark):
     taken = dict(queries.source_mixture(spark, data_dir).groupBy("domain").sum("n_taken").collect())
     shares = {"web": 0.55, "reference": 0.2, "books": 0.15, "forums": 0.1}
     assert taken == pytest.approx({name: n_words * share for name, share in shares.items()}, abs=1)
+
+
+def test_the_query_meets_a_budget_in_the_tokens_of_a_tokenizer(spark):
+    data_dir, name = sample_dir("sf0.001"), queries.COUNTING_TOKENIZER
+    draws = queries.source_mixture(spark, data_dir, total_tokens=50_000, tokenizer=name).collect()
+    assert sum(row.n_taken for row in draws) == 50_000
+    texts = dict(read_corpus_table(spark, data_dir)["doc_id", "text"].collect())
+    tokenizer = Tokenizer.from_file(vocabulary_path(name))
+    for row in draws:
+        assert row.n_tokens == len(tokenizer.encode(texts[row.doc_id], add_special_tokens=False))
