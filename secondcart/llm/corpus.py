@@ -13,9 +13,14 @@ from secondcart.sources.scratch import materialize
 MAX_BROADCAST_ID_BYTES = 4 * 2**20
 
 
+def corpus_table_path(data_dir: str, name: str) -> str:
+    """Where a table of the data folder lies."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a folder on any file system that Spark can read."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(corpus_table_path(data_dir, name))
 
 
 def whole_text(name: str = "text") -> Column:
