@@ -4,7 +4,7 @@ Each stage takes what the one before it kept. All but the last return the column
 Rows without a ``doc_id`` and repeats of one go at the second stage, and texts without words at the
 fourth. An empty table passes through every stage.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR [STORE]
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from secondcart.llm.mixing import mixed_documents
 from secondcart.llm.near_duplicates import drop_near_duplicates
 from secondcart.llm.quality import drop_low_quality, fit_quality_model
 from secondcart.llm.queries import ENCODING_RANKS, TRAINING_MIX
+from secondcart.llm.stages import resume_stages
 from secondcart.llm.vocabularies import vocabulary_path
 from secondcart.session import build_session
 from secondcart.sources.scratch import materialize
+from secondcart.sources.stored import Store
 
 # One epoch repeats no document that was just deduplicated. Leaving out a fifth of the tokens is
 # what lets the weights take effect.
@@ -67,8 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the folder's documents, each through Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Run all stages on the folder's documents, each through Parquet in the shared folder.
+
+    With a ``store``, their results are kept there instead, and a later run on the same files
+    resumes after the last stage that finished.
+    """
+    if store:
+        settings = SINGLE_EPOCH_MIX, vocabulary_path(ENCODING_RANKS)
+        return resume_stages(Store(spark, store), sf_dir, STAGES, settings)
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
@@ -76,5 +85,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    data_dir, output_dir = sys.argv[1:]
-    run(build_session(), data_dir).write.parquet(output_dir)
+    data_dir, output_dir, *optional_store = sys.argv[1:]
+    run(build_session(), data_dir, *optional_store).write.parquet(output_dir)
