@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage, on the sample with cases planted in it."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +54,26 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
         empty.write.parquet(f"{tmp_path}/{name}.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.columns == ["doc_id", "ids", "n_tokens"] and encoded.isEmpty()
+
+
+def test_lost_shuffle_output_and_a_restart_change_no_result(spark, store):
+    """Spark is made to forget all shuffle output again and again, as when executors are lost."""
+    data_dir, status = sample_dir("sf0.001"), spark.sparkContext.statusTracker()
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def encoded(*optional_store):
+        return by_key(corpus_pipeline.run(spark, data_dir, *optional_store), "doc_id")
+
+    struck = set()
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(encoded, store.root)
+        while not disturbed.done():
+            if due := {job for job in status.getActiveJobsIds() if job % 3 == 0} - struck:
+                shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                struck |= due
+            time.sleep(0.005)
+    stages = [status.getStageInfo(i) for job in struck for i in status.getJobInfo(job).stageIds]
+    assert any(stage.currentAttemptId > 0 for stage in stages if stage)
+
+    assert disturbed.result() == encoded() == encoded(store.root)
+    assert {store.table(name).latest() for name, _ in corpus_pipeline.STAGES} == {1}
