@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from secondcart.config import LABEL
 from secondcart.evaluation import kernels, many_aucs
 from secondcart.evaluation.metrics import ranking_metrics
-from secondcart.modeling.learners import Forest
+from secondcart.modeling.learners import Forest, Logistic
 from secondcart.selection import permutation
+from tests.made_up import PLANTED_FEATURES
 
 
 def assert_shuffles_need_no_copies(model, rows, monkeypatch):
@@ -27,6 +28,15 @@ def test_a_forest_is_explained_without_a_row_per_copy(training, validation, monk
     assert_shuffles_need_no_copies(model, partly_labelled, monkeypatch)
 
 
+@pytest.mark.parametrize("names", [PLANTED_FEATURES.names, ("flat", "customer_state", "kind")])
+def test_a_logistic_model_is_explained_without_a_row_per_copy(
+    training, validation, monkeypatch, names
+):
+    model = Logistic().fit(training.only(PLANTED_FEATURES.only(names)))
+    kind = F.when(F.col("left") > 1, "unseen").otherwise(F.col("kind"))
+    assert_shuffles_need_no_copies(model, validation.withColumn("kind", kind), monkeypatch)
+
+
 def test_slices_and_ties_leave_the_aucs_exact(spark, monkeypatch):
     monkeypatch.setattr(many_aucs, "SLICE_ROWS", 4_000)
     monkeypatch.setattr(kernels, "HELD_SCORES", 1)
