@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from secondcart.config import LABEL
+from secondcart.config import LABEL, SNAPSHOT
 from secondcart.evaluation import kernels, many_aucs
 from secondcart.evaluation.metrics import ranking_metrics
+from secondcart.modeling.comparison import compare_models
 from secondcart.modeling.learners import Forest, Logistic
+from secondcart.modeling.models import ForestModel
 from secondcart.selection import permutation
 from tests.made_up import PLANTED_FEATURES
 
@@ -53,3 +55,13 @@ def test_slices_and_ties_leave_the_aucs_exact(spark, monkeypatch):
     stacked = rows.select("label", F.posexplode(F.array(rows.columns[1:])).alias("i", "score"))
     expected = dict(ranking_metrics(stacked, ["i"]).select("i", "auc").collect())
     assert many_aucs.exact_aucs(rows, lambda part: part, scorer) == expected
+
+
+def test_a_compared_forest_is_scored_in_batches_as_spark_ml_would(
+    training, validation, monkeypatch
+):
+    forest = Forest(n_trees=6, min_leaf_rows=5)
+    expected = forest.fit(training).score(validation).select(SNAPSHOT, LABEL, "score").collect()
+    monkeypatch.setattr(ForestModel, "_score", None)
+    scores = compare_models([forest], training, validation).scores
+    assert sorted(scores.drop("model").collect()) == sorted(expected)
