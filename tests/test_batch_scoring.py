@@ -1,14 +1,16 @@
 """Scoring and measuring whole batches inside tasks gives what scoring row by row gives."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from secondcart.config import LABEL, SNAPSHOT
-from secondcart.evaluation import kernels, many_aucs
+from secondcart.evaluation import kernels, many_aucs, metrics
 from secondcart.evaluation.metrics import ranking_metrics
 from secondcart.modeling.comparison import compare_models
 from secondcart.modeling.learners import Forest, Logistic
-from secondcart.modeling.models import ForestModel
+from secondcart.modeling.models import ForestModel, LinearModel
+from secondcart.modeling.sweep import Subset, held_out_aucs
 from secondcart.selection import permutation
 from tests.made_up import PLANTED_FEATURES
 
@@ -65,3 +67,15 @@ def test_a_compared_forest_is_scored_in_batches_as_spark_ml_would(
     monkeypatch.setattr(ForestModel, "_score", None)
     scores = compare_models([forest], training, validation).scores
     assert sorted(scores.drop("model").collect()) == sorted(expected)
+
+
+def test_held_out_scores_are_ranked_without_an_ordered_window(training, validation, monkeypatch):
+    preparation = training.preparation
+    solutions = np.random.default_rng(0).normal(size=(3, 2, len(preparation.column_owners) + 1))
+    conditions = F.col(LABEL) == 0, F.lit(False), F.col("left") > 0
+    models = [LinearModel(preparation, line[:-1].tolist(), 0.0) for line in solutions[2]]
+    scored = [model.score_labelled(validation.where(conditions[2])) for model in models]
+    expected = [ranking_metrics(rows).first().auc for rows in scored]
+    monkeypatch.delattr(metrics, "running_sums")
+    aucs = held_out_aucs(validation, [Subset(c, preparation) for c in conditions], solutions)
+    assert np.isnan(aucs[:2]).all() and list(aucs[2]) == pytest.approx(expected)
