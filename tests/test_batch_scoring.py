@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from secondcart.config import LABEL, SNAPSHOT
 from secondcart.evaluation import kernels, many_aucs, metrics
 from secondcart.evaluation.metrics import ranking_metrics
+from secondcart.modeling import queries
 from secondcart.modeling.comparison import compare_models
 from secondcart.modeling.learners import Forest, Logistic
 from secondcart.modeling.models import ForestModel, LinearModel
@@ -79,3 +80,9 @@ def test_held_out_scores_are_ranked_without_an_ordered_window(training, validati
     monkeypatch.delattr(metrics, "running_sums")
     aucs = held_out_aucs(validation, [Subset(c, preparation) for c in conditions], solutions)
     assert np.isnan(aucs[:2]).all() and list(aucs[2]) == pytest.approx(expected)
+
+
+def test_the_whole_panel_goes_through_the_forest_in_batches(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ForestModel, "_score", None)
+    scores = [row.score for row in queries.forest_propensity(spark, odd_dir).collect()]
+    assert len(set(scores)) > 1 and all(0 <= score <= 1 for score in scores)
