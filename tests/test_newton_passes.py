@@ -5,8 +5,11 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from secondcart.modeling import kernels
+from secondcart.config import Features
+from secondcart.modeling import kernels, sweep
+from secondcart.modeling.learners import Logistic
 from secondcart.modeling.preparation import CategorySlots, NumericScale, Preparation
 
 
@@ -45,3 +48,19 @@ def test_the_sums_are_those_of_the_full_matrix_which_is_never_built():
         curvature = (x * weight * score * (1 - score)) @ x.T
         expected = [loss, *x @ (weight * (score - y)), *curvature[np.triu_indices(size)]]
         assert np.allclose(sums, expected)
+
+
+def test_inputs_without_an_allowed_column_are_not_read(training, monkeypatch):
+    kept, read, add_up = Features(("signal",), ("kind",)), set(), sweep.sum_over_partitions
+    expected = Logistic().fit(training.only(kept)).coefficients
+
+    def recording(rows, *further):
+        read.update(rows.columns)
+        return add_up(rows, *further)
+
+    monkeypatch.setattr(sweep, "sum_over_partitions", recording)
+    everything = sweep.Subset(F.lit(True), training.preparation)
+    allowed = np.isin(training.preparation.column_owners, kept.names)
+    fits = sweep.LogisticSweep(training.rows, [everything], [training.balance], [(1.0, "l2")])
+    assert np.allclose(fits.fit(allowed)[0, 0, :-1][allowed], expected)
+    assert read == {"label", "in_0", *kept.names}
