@@ -108,3 +108,7 @@ def test_a_hot_product_or_seller_is_split_across_tasks(spark, odd_rows, tmp_path
         summary = summarise(ShopTables.at(spark, str(tmp_path)))
         summary.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(summary)
+
+
+def test_payments_are_summarised_in_one_shuffle(tables):
+    assert plan_of(order_parts.payment_summaries(tables)).count("Exchange hashpartitioning") == 1
