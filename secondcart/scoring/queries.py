@@ -28,7 +28,7 @@ from secondcart.modeling.training_set import in_splits
 from secondcart.operators.reshape import report_table
 from secondcart.plans.panel import cutoffs_of
 from secondcart.scoring import rankings
-from secondcart.scoring.production import release_production_model, saved_model
+from secondcart.scoring.production import release_production_model, saved_model, scoring_tables
 from secondcart.selection.permutation import FINAL_SHUFFLES, auc_drops
 from secondcart.sources.scratch import materialize
 from secondcart.sources.stored import Store, VersionedFolder
@@ -78,7 +78,8 @@ def monthly_inference(
     store: str | None = None,
 ) -> DataFrame:
     """Rank every first-time buyer at a cutoff, replacing that cutoff's stored ranking."""
-    tables, target = ShopTables.at(spark, data_dir), Store(spark, store)
+    target = Store(spark, store)
+    tables = scoring_tables(ShopTables.at(spark, data_dir), target, model_paths)
     ranking = rankings.rank_first_buyers(tables, saved_model(tables, target, model_paths), cutoff)
     stored = target.table("monthly_rankings")
     stored.replace_partitions(ranking, SNAPSHOT, [cutoff])
