@@ -95,8 +95,9 @@ def rolling_backtest(
     store: str | None = None,
 ) -> DataFrame:
     """Replay a year's monthly scoring with one frozen model, to watch AUC and base rate drift."""
-    tables = ShopTables.at(spark, data_dir)
-    artifact = saved_model(tables, Store(spark, store), model_paths)
+    target = Store(spark, store)
+    tables = scoring_tables(ShopTables.at(spark, data_dir), target, model_paths)
+    artifact = saved_model(tables, target, model_paths)
     observable = Timeline(artifact.timeline.horizon_days, first_cutoff=date(year, 1, 31))
     cutoffs = [cutoff for cutoff in cutoffs_of(tables, observable) if cutoff.year == year]
     return rankings.replay(tables, artifact, cutoffs)
