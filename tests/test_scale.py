@@ -112,3 +112,7 @@ def test_a_hot_product_or_seller_is_split_across_tasks(spark, odd_rows, tmp_path
 
 def test_payments_are_summarised_in_one_shuffle(tables):
     assert plan_of(order_parts.payment_summaries(tables)).count("Exchange hashpartitioning") == 1
+
+
+def test_the_origins_of_an_order_are_collected_once(tables):
+    assert plan_of(order_parts.shipment_summaries(tables)).count("partial_collect_list") == 1
