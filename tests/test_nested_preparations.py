@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from secondcart.config import Features
 from secondcart.modeling.preparation import NumericScale, learn_preparations
+from secondcart.operators.quantiles import exact_quantiles
 from secondcart.operators.reshape import report_table
 
 SCHEMA = "month int, drifting double, late double, stepping double, kind string"
@@ -54,3 +55,26 @@ def test_levels_that_pile_up_over_the_parts_are_refused(spark):
     parts = [F.col("month") <= month for month in range(4)]
     with pytest.raises(ValueError, match="levels"):
         learn_preparations(rows, Features((), ("kind",)), parts, max_levels=4)
+
+
+def test_medians_are_exact_without_a_copy_of_each_row_per_part(spark, monkeypatch):
+    generator, sizes, n_values = random.Random(0), [3, 4000, 0, 1501, 9000, 700], []
+    rows = [
+        (month, generator.gauss((-2) ** month, 1), generator.random(), float(number % 2))
+        for month, size in enumerate(sizes)
+        for number in range(size)
+    ]
+
+    def recording(values, *further, **options):
+        n_values.append(values.count())
+        return exact_quantiles(values, *further, **options)
+
+    monkeypatch.setattr("secondcart.modeling.preparation.exact_quantiles", recording)
+    table = report_table(spark, [(*row, None) for row in rows], SCHEMA).repartition(4)
+    parts = [F.col("month") <= month for month in range(len(sizes))]
+    learned = learn_preparations(table, Features(FEATURES.numeric), parts)
+
+    for month, preparation in enumerate(learned):
+        _, *numbers = zip(*[row for row in rows if row[0] <= month])
+        assert [one.fill for one in preparation.numeric] == list(map(statistics.median, numbers))
+    assert n_values == [len(rows) * len(FEATURES.numeric)]

@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from secondcart.config import Features
@@ -64,3 +65,34 @@ def test_inputs_without_an_allowed_column_are_not_read(training, monkeypatch):
     fits = sweep.LogisticSweep(training.rows, [everything], [training.balance], [(1.0, "l2")])
     assert np.allclose(fits.fit(allowed)[0, 0, :-1][allowed], expected)
     assert read == {"label", "in_0", *kept.names}
+
+
+@pytest.mark.parametrize("n_rows", [1e4, 1e6, 1e7])
+def test_the_sweeps_of_an_l1_step_do_not_grow_with_the_rows(n_rows, monkeypatch):
+    chance, shares = np.random.default_rng(0), 1 / np.arange(1, 32)
+    numbers = chance.normal(size=(3000, 3))
+    slots = [np.eye(31)[chance.choice(31, 3000, p=shares / shares.sum())] for _ in range(2)]
+    square = n_rows * np.cov(np.hstack([numbers, numbers[:, :1], *slots]).T)
+    linear = chance.normal(0.2, 0.3, (4, len(square))) @ square
+
+    monkeypatch.setattr(sweep, "MAX_COORDINATE_SWEEPS", 200)
+    slopes = sweep._lasso(np.array([square] * 4), linear, np.zeros_like(linear), np.full(4, 1e-14))
+    pull = linear - slopes @ square
+    assert np.abs(pull).max() <= 1.001
+    assert pull[slopes != 0] == pytest.approx(np.sign(slopes[slopes != 0]), abs=0.001)
+
+
+def test_fits_that_stand_at_one_point_are_measured_once(training, monkeypatch):
+    settings = [(0.01, "l1"), (0.1, "l2"), (5.0, "l1")]
+    n_points, add_up = [], sweep.sum_over_partitions
+    expected = [Logistic(*setting).fit(training).coefficients for setting in settings]
+
+    def recording(rows, kernel, shape):
+        n_points.append(shape[0])
+        return add_up(rows, kernel, shape)
+
+    monkeypatch.setattr(sweep, "sum_over_partitions", recording)
+    everything = sweep.Subset(F.lit(True), training.preparation)
+    fits = sweep.LogisticSweep(training.rows, [everything], [training.balance], settings)
+    assert np.allclose(fits.fit()[0, :, :-1], expected, atol=1e-4)
+    assert n_points[:2] == [1, 3]
